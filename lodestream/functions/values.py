@@ -106,3 +106,34 @@ def as_time(value) -> Column:
         F.when(schema == F.lit("STRING"), iso_time(F.try_variant_get(v, "$", "string")))
         .when(schema.isin(*_INTEGER_SCHEMAS), F.timestamp_millis(F.try_variant_get(v, "$", "bigint")))
     )
+
+
+def _path_of(name: str) -> str:
+    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
+    return f"$['{escaped}']"
+
+
+def typed_fields(value, schema) -> list:
+    """Top-level fields of a VARIANT object read against a declared StructType.
+
+    A field keeps its value only when the JSON type fits the declared type
+    (strings for STRING, integers for INT/BIGINT); anything else is null.
+    Undeclared fields are dropped.
+    """
+    from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
+    v = _col(value)
+    out = []
+    for f in schema.fields:
+        item = field(v, _path_of(f.name))
+        if isinstance(f.dataType, StringType):
+            c = as_string(item)
+        elif isinstance(f.dataType, IntegerType):
+            c = as_int(item)
+        elif isinstance(f.dataType, LongType):
+            c = as_long(item)
+        elif isinstance(f.dataType, TimestampType):
+            c = as_time(item)
+        else:
+            c = F.try_variant_get(item, "$", f.dataType.simpleString())
+        out.append(c.alias(f.name))
+    return out
