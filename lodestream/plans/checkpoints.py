@@ -85,3 +85,43 @@ def start_position_filter(spark: SparkSession, root: str, hub_name: str = "lad",
     if start not in (None, "-1", -1):
         msgs = hub.from_enqueued_time(msgs, start)
     return hub.distinct_positions(msgs).select("partition", "sequence_number", "enqueued_time", "body")
+
+
+# Reference results as DuckDB SQL over the landed tables (views named like the tables).
+LATEST_CHECKPOINT_PER_PARTITION_SQL = """
+SELECT hub, consumer_group, "partition", "offset", sequence_number, updated_time FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY hub, consumer_group, "partition"
+    ORDER BY updated_time DESC, sequence_number DESC, TRY_CAST("offset" AS HUGEINT) DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM consumer_checkpoints)) AS ranked
+WHERE rn = 1
+"""
+
+CHECKPOINT_REGRESSIONS_SQL = """
+SELECT hub, consumer_group, "partition", updated_time, sequence_number, previous_sequence FROM (
+  SELECT *, lag(sequence_number) OVER (
+    PARTITION BY hub, consumer_group, "partition" ORDER BY updated_time, sequence_number) AS previous_sequence
+  FROM (SELECT DISTINCT * FROM consumer_checkpoints)) AS ordered
+WHERE sequence_number < previous_sequence
+"""
+
+CONSUMER_LAG_BY_PARTITION_SQL = """
+WITH latest AS (
+  SELECT hub, consumer_group, "partition", sequence_number AS checkpoint_sequence FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY hub, consumer_group, "partition"
+      ORDER BY updated_time DESC, sequence_number DESC, TRY_CAST("offset" AS HUGEINT) DESC NULLS LAST) AS rn
+    FROM (SELECT DISTINCT * FROM consumer_checkpoints)) AS ranked
+  WHERE rn = 1),
+pos AS (SELECT DISTINCT hub, "partition", sequence_number FROM hub_messages),
+tops AS (SELECT hub, "partition", max(sequence_number) AS last_sequence FROM pos GROUP BY hub, "partition")
+SELECT l.hub, l.consumer_group, l."partition", l.checkpoint_sequence, t.last_sequence,
+       (SELECT count(*) FROM pos p WHERE p.hub = l.hub AND p."partition" = l."partition"
+          AND p.sequence_number > l.checkpoint_sequence) AS behind
+FROM latest l LEFT JOIN tops t ON t.hub = l.hub AND t."partition" = l."partition"
+"""
+
+START_POSITION_FILTER_SQL = """
+SELECT DISTINCT "partition", sequence_number, enqueued_time, body FROM hub_messages
+WHERE hub = 'lad' AND enqueued_time >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+"""

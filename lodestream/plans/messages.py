@@ -272,3 +272,33 @@ def schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     days = f.dropDuplicates(["hub", "field", "day"])
     return days.groupBy("hub", "field").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
                                             F.count(F.lit(1)).cast("int").alias("days"))
+
+
+# Reference results as DuckDB SQL over the landed tables (views named like the tables).
+DEDUPE_REPLAYED_MESSAGES_SQL = """
+SELECT hub, "partition", sequence_number, any_value(enqueued_time) AS enqueued_time,
+       count(*) AS copies, any_value(body) AS body
+FROM hub_messages GROUP BY hub, "partition", sequence_number
+"""
+
+MESSAGE_COUNTS_BY_PARTITION_SQL = """
+WITH pos AS (
+  SELECT hub, "partition", sequence_number, any_value(enqueued_time) AS enqueued_time,
+         any_value(coalesce(octet_length(body), 0)) AS size
+  FROM hub_messages GROUP BY hub, "partition", sequence_number)
+SELECT hub, "partition", count(*) AS messages, sum(size)::BIGINT AS body_bytes,
+       min(sequence_number) AS min_sequence, max(sequence_number) AS max_sequence,
+       min(enqueued_time) AS first_enqueued, max(enqueued_time) AS last_enqueued,
+       count(*) / sum(count(*)) OVER (PARTITION BY hub) AS share
+FROM pos GROUP BY hub, "partition"
+"""
+
+TOP_PARTITION_KEYS_SQL = """
+WITH pos AS (SELECT DISTINCT hub, "partition", sequence_number, partition_key FROM hub_messages),
+counts AS (SELECT hub, partition_key, count(*) AS messages FROM pos GROUP BY hub, partition_key),
+ranked AS (
+  SELECT hub, row_number() OVER (PARTITION BY hub ORDER BY messages DESC, partition_key ASC NULLS FIRST) AS rank,
+         partition_key, messages, messages / sum(messages) OVER (PARTITION BY hub) AS share
+  FROM counts)
+SELECT hub, CAST(rank AS INTEGER) AS rank, partition_key, messages, share FROM ranked WHERE rank <= 20
+"""

@@ -8,10 +8,17 @@ or written twice, leaves one copy of each document.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def catalog_name(name: str) -> str:
+    """A target name as a catalog identifier (letters, digits and underscores)."""
+    return re.sub(r"[^0-9A-Za-z_]", "_", name)
+
+
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
 
@@ -37,7 +44,7 @@ def write_batch_partition(df: DataFrame, path: str, writer: str, batch_id: int)
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog_name(database)}`")
 
 
 def ensure_collection(spark: SparkSession, database: str, collection: str, location: str,
@@ -46,8 +53,8 @@ def ensure_collection(spark: SparkSession, database: str, collection: str, locat
 
     An existing table and its files are left untouched.  Returns the table name.
     """
-    ensure_database(spark, database)
-    name = f"`{database}`.`{collection}`"
+    ensure_database(spark, catalog_name(database))
+    name = f"`{catalog_name(database)}`.`{catalog_name(collection)}`"
     parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet{parts} "
               f"LOCATION '{location}'")
