@@ -43,6 +43,8 @@ CHECKPOINT_SCHEMA = StructType([
 ])
 
 BEGINNING = -1
+# Start positions are one row per stream partition; broadcast them up to this many.
+MAX_START_ROWS = 100_000
 
 
 def messages(spark: SparkSession, root: str, schema: StructType = MESSAGE_SCHEMA) -> DataFrame:
@@ -66,6 +68,21 @@ def distinct_positions(df: DataFrame, extra_keys=()) -> DataFrame:
     return df.dropDuplicates(POSITION + list(extra_keys))
 
 
+def spread_positions(df: DataFrame) -> DataFrame:
+    """Hash-partition a narrow scan by position before per-message work.
+
+    A scan with fewer partitions than the cluster has task slots (a single
+    large file, one row group) would parse every body in a few tasks.  Hash
+    partitioning on the position spreads that work, and the later dedupe by
+    position is already clustered on those keys, so it adds no second
+    exchange.  Wide scans are left alone: they parse where the data lands.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(max(slots, 1), *POSITION)
+
+
 def checkpoints(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "consumer_checkpoints"), CHECKPOINT_SCHEMA)
 
@@ -95,10 +112,12 @@ def after_positions(df: DataFrame, starts: DataFrame) -> DataFrame:
 
     ``starts`` has (hub, partition, start_sequence); a partition missing from it
     or with start -1 is read from the beginning.  ``starts`` holds one row per
-    stream partition, a set bounded by the hubs' partition counts, so it is
-    broadcast.
+    stream partition; it is broadcast when its row count is within
+    ``MAX_START_ROWS``, otherwise joined with a shuffle.
     """
-    s = F.broadcast(starts.select("hub", "partition", "start_sequence"))
+    s = starts.select("hub", "partition", "start_sequence")
+    if s.limit(MAX_START_ROWS + 1).count() <= MAX_START_ROWS:
+        s = F.broadcast(s)
     joined = df.join(s, ["hub", "partition"], "left")
     return (joined
             .filter(F.col("start_sequence").isNull()
