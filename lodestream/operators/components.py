@@ -1,9 +1,11 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every vertex starts labelled with itself and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes.  Each round is a join and a partially aggregated group-by; labels are
-checkpointed to the shared checkpoint folder every round so lineage stays
+Alternating large-star and small-star rounds (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014): each round rewires every edge
+towards the smallest vertex seen in a neighbourhood, so components collapse
+into stars around their smallest vertex in a logarithmic number of rounds.
+Each step is a partially aggregated group-by and a join; the edge set is
+checkpointed to the shared checkpoint folder every round, so lineage stays
 short and a lost executor recomputes one round at most.
 """
 
@@ -29,6 +31,26 @@ def ipv4_order(c: Column) -> Column:
     return F.struct(F.when(valid, number).otherwise(F.lit(1 << 40)).alias("n"), c.alias("t"))
 
 
+def _symmetric(e: DataFrame) -> DataFrame:
+    both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.filter(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Link each larger neighbour of u to the smallest vertex of u's neighbourhood."""
+    low = e.groupBy("u").agg(F.min("v").alias("m"))
+    return (e.join(low, "u").filter(F.col("v") > F.col("u"))
+             .select(F.col("v").alias("u"), F.least("m", "u").alias("v")))
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the smallest of them."""
+    smaller = e.filter(F.col("v") < F.col("u"))
+    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    moved = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(low.select("u", F.col("m").alias("v")))
+
+
 def connected_components(edges: DataFrame, order_key=ipv4_order, max_rounds: int = 200) -> DataFrame:
     """Label each vertex with the smallest vertex of its component.
 
@@ -36,19 +58,18 @@ def connected_components(edges: DataFrame, order_key=ipv4_order, max_rounds: int
     """
     spark = edges.sparkSession
     session.workspace(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) \
-        .filter(F.col("a") != F.col("b")).distinct()
-    both = both.checkpoint()
-    vertices = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
-    labels = vertices.select("id", order_key(F.col("id")).alias("label")).checkpoint()
+    keyed = edges.select(order_key(F.col("a")).alias("u"), order_key(F.col("b")).alias("v"))
+    vertices = keyed.select(F.col("u").alias("id")).unionByName(keyed.select(F.col("v").alias("id"))) \
+        .distinct().checkpoint()
+    e = _symmetric(keyed).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.alias("n").join(labels.alias("o"), "id") \
-            .filter(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = updated
+        nxt = _symmetric(_small_star(_symmetric(_large_star(e)))).checkpoint()
+        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        e = nxt
         if changed == 0:
             break
+    roots = e.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("id"), F.least("m", "u").alias("label"))
+    labels = vertices.join(roots, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("ip"), F.col("label.t").alias("component"),
+    return labels.join(sizes, "label").select(F.col("id.t").alias("ip"), F.col("label.t").alias("component"),
                                               F.col("size").cast("bigint"))
