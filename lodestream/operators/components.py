@@ -68,6 +68,8 @@ def connected_components(edges: DataFrame, order_key=ipv4_order, max_rounds: int
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("id"), F.least("m", "u").alias("label"))
     labels = vertices.join(roots, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

@@ -65,3 +65,23 @@ def activity_caller_summary(spark: SparkSession, root: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("operation").alias("operations"),
                      F.count_if(F.col("result_type") == "Failure").alias("failures"),
                      F.countDistinct("upn").alias("identities")))
+
+
+def syslog_severity_by_host_day(spark: SparkSession, root: str) -> DataFrame:
+    """Linux syslog messages per host, UTC day and severity.
+
+    Host and severity are the exact strings of ``properties.Host`` and
+    ``properties.Severity``; the day comes from the top-level ISO-8601 time.
+    Messages missing any of the three are left out.  The extracted columns are
+    deduplicated by position, then counted with a partial (map-side) aggregate.
+    """
+    docs = object_documents(spark, root, ["lad"], keep=())
+    d = F.col("doc")
+    rows = hub.distinct_positions(docs.select(
+        *POS,
+        V.as_string(V.field(d, "$.properties.Host")).alias("host"),
+        F.to_date(V.as_iso_time(V.field(d, "$.time"))).alias("day"),
+        V.as_string(V.field(d, "$.properties.Severity")).alias("severity")))
+    return (rows.filter(F.col("host").isNotNull() & F.col("day").isNotNull() & F.col("severity").isNotNull())
+                .groupBy("host", "day", "severity")
+                .agg(F.count(F.lit(1)).alias("messages")))
