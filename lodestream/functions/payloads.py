@@ -99,3 +99,24 @@ def with_classification(df, body="body", shape=OBJECT, text="text", value="doc",
         value, F.when(F.col(reason).isNull() & (F.col("__shape") != F.lit(RAW)), F.col("__value"))
     )
     return staged.drop("__shape", "__value")
+
+
+def keep_good(df, value="doc", reason="reason"):
+    """Rows of a classified frame that have no bad-record reason.
+
+    A plain filter on the reason would be pushed by the optimizer below the
+    projection that parses the payload, and each body would then be parsed
+    twice: once for the filter and once for the value.  Emitting the value
+    through a generator (one element for a good row, none for a bad one)
+    keeps the test after the parse.
+    """
+    others = [c for c in df.columns if c != value]
+    keep = F.when(F.col(reason).isNull(), F.array(F.col(value)))
+    return df.select(*others, F.explode(keep).alias(value))
+
+
+def keep_bad(df, reason="reason"):
+    """Rows of a classified frame that have a bad-record reason (see :func:`keep_good`)."""
+    others = [c for c in df.columns if c != reason]
+    keep = F.when(F.col(reason).isNotNull(), F.array(F.col(reason)))
+    return df.select(*others, F.explode(keep).alias(reason))

@@ -20,7 +20,7 @@ def classified(df: DataFrame, shape=payloads.OBJECT) -> DataFrame:
 
 def good_documents(df: DataFrame, shape=payloads.OBJECT) -> DataFrame:
     """Rows whose body is good for ``shape``, with the parsed value in ``doc``."""
-    return classified(df, shape).filter(F.col("reason").isNull())
+    return payloads.keep_good(classified(df, shape))
 
 
 def array_elements(df: DataFrame, value: str = "doc") -> DataFrame:
@@ -38,8 +38,7 @@ def shaped_documents(df: DataFrame, shapes: dict) -> DataFrame:
     shape_col = F.lit(None).cast("string")
     for hub, shape in shapes.items():
         shape_col = F.when(F.col("hub") == F.lit(hub), F.lit(shape)).otherwise(shape_col)
-    good = payloads.with_classification(df.filter(F.col("hub").isin(*shapes)), shape=shape_col) \
-        .filter(F.col("reason").isNull())
+    good = payloads.keep_good(payloads.with_classification(df.filter(F.col("hub").isin(*shapes)), shape=shape_col))
     arr = F.col("doc").try_cast("array<variant>")
     wrapped = F.when(arr.isNotNull(), arr).otherwise(F.array(F.col("doc")))
     return good.select("*", F.posexplode(wrapped).alias("element_pos", "document")).drop("doc")

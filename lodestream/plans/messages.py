@@ -61,7 +61,7 @@ def validate_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Bad messages with position, enqueue time, reason and raw bytes."""
-    c = _classified(spark, root, keep=("enqueued_time",)).filter(F.col("reason").isNotNull())
+    c = payloads.keep_bad(_classified(spark, root, keep=("enqueued_time",)))
     return hub.distinct_positions(c.select(*POS, "enqueued_time", "reason", "body"))
 
 
@@ -119,15 +119,20 @@ def message_counts_by_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_partition_keys(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
-    """Per feed, the producer keys sending the most messages."""
+    """Per feed, the producer keys sending the most messages.
+
+    The ranking filter lets Spark keep only the top rows of each hub in every
+    task before the shuffle (a partial group limit), and the hub totals come
+    from a separate small aggregation, so no task receives a hub's every key.
+    """
     df = hub_messages(spark, root, None, POS + ["partition_key"])
     counts = hub.distinct_positions(df).groupBy("hub", "partition_key").agg(F.count(F.lit(1)).alias("messages"))
-    total = F.sum("messages").over(Window.partitionBy("hub"))
-    ranked = counts.withColumn("share", (F.col("messages") / total).cast("double")) \
-        .withColumn("rank", F.row_number().over(
-            Window.partitionBy("hub").orderBy(F.desc("messages"), F.asc_nulls_first("partition_key"))))
-    return ranked.filter(F.col("rank") <= top) \
-        .select("hub", F.col("rank").cast("int"), "partition_key", "messages", "share")
+    totals = counts.groupBy("hub").agg(F.sum("messages").alias("total"))
+    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("messages"), F.asc_nulls_first("partition_key")))
+    ranked = counts.withColumn("rank", rank).filter(F.col("rank") <= top)
+    return ranked.join(totals, "hub").select(
+        "hub", F.col("rank").cast("int"), "partition_key", "messages",
+        (F.col("messages") / F.col("total")).cast("double").alias("share"))
 
 
 def ingestion_lag_by_hub_hour(spark: SparkSession, root: str, late_after: int = 3600) -> DataFrame:

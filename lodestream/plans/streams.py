@@ -78,7 +78,7 @@ def windowed_record_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     folder = session.run_folder(spark, "record-windows")
     stream = ingest.deduplicated(hub.message_stream(spark, root).filter(F.col("hub") == "wad"))
-    good = payloads.with_classification(stream, shape=payloads.OBJECT).filter(F.col("reason").isNull())
+    good = payloads.keep_good(payloads.with_classification(stream, shape=payloads.OBJECT))
     recs = R.with_record_columns(R.explode_records(good.select("doc")), ["record_time", "level"])
     counts = (recs.filter(F.col("record_time").isNotNull())
                   .groupBy(F.window("record_time", WINDOW), "level").agg(F.count(F.lit(1)).alias("records")))

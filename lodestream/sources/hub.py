@@ -58,13 +58,23 @@ def message_stream(spark: SparkSession, root: str, schema: StructType = ENVELOPE
     return stream_table(spark, table_path(root, "hub_messages"), schema, max_files_per_trigger)
 
 
+def _groupable(dtype) -> bool:
+    text = dtype.simpleString()
+    return "variant" not in text and "map<" not in text
+
+
 def distinct_positions(df: DataFrame, extra_keys=()) -> DataFrame:
     """Keep one row per position (and per ``extra_keys``, e.g. an element index).
 
-    Copies of a position are identical, so any one is kept.  Project the rows
-    down to what the job needs before calling this: only those columns cross
-    the shuffle, and map-side partial aggregation drops copies early.
+    Copies of a position are whole-row copies, so whatever a job extracts
+    from them is equal too.  Project the rows down to what the job needs
+    before calling this: only those columns cross the shuffle, and map-side
+    partial aggregation drops copies early.  When every column can be a
+    grouping key this is a hash ``distinct`` over the row; a VARIANT column
+    cannot, so then one row per key is kept with ``dropDuplicates``.
     """
+    if all(_groupable(f.dataType) for f in df.schema.fields):
+        return df.distinct()
     return df.dropDuplicates(POSITION + list(extra_keys))
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -112,7 +112,7 @@ class FeedFolders:
 
 def documents(classified: DataFrame, feed: Feed) -> DataFrame:
     """Stamped documents of the good rows of a classified batch."""
-    good = classified.filter(F.col("reason").isNull())
+    good = payloads.keep_good(classified)
     if feed.shape == payloads.ARRAY:
         good = good.select("*", F.posexplode(F.col("doc").try_cast("array<variant>"))
                            .alias("element_pos", "element")).drop("doc").withColumnRenamed("element", "doc")
@@ -128,12 +128,12 @@ def documents(classified: DataFrame, feed: Feed) -> DataFrame:
 
 def raw_rows(classified: DataFrame) -> DataFrame:
     """Rows of a raw feed: the decoded text of every decodable body, untouched."""
-    return classified.filter(F.col("reason").isNull()).select(
+    return payloads.keep_good(classified).select(
         "hub", "partition", "sequence_number", F.col("text").alias("decoded_field"))
 
 
 def bad_rows(classified: DataFrame) -> DataFrame:
-    return classified.filter(F.col("reason").isNotNull()).select(
+    return payloads.keep_bad(classified).select(
         "hub", "partition", "sequence_number", "enqueued_time", "reason", "body")
 
 
@@ -142,33 +142,35 @@ def classify(batch: DataFrame, feed: Feed) -> DataFrame:
 
 
 def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFolders, after_write=None) -> None:
-    """Write one micro-batch to the collection, quarantine, batch log and snapshot."""
+    """Write one micro-batch to the collection, quarantine, batch log and snapshot.
+
+    The batch is classified once and kept for the two writes.  Message,
+    document and bad counts are observed on the writes themselves, so the
+    batch log costs no extra pass over the data.
+    """
     spark = batch.sparkSession
     session.prepare(spark)
-    cached = batch.persist()
+    cached = classify(batch, feed).persist()
     try:
-        c = classify(cached, feed)
+        seen, docs_n, bad_n = Observation(), Observation(), Observation()
+        c = cached.observe(seen, F.count(F.lit(1)).alias("n"))
         writer = folders.writer
-        if feed.shape == payloads.RAW:
-            out = raw_rows(c)
-        else:
-            out = documents(c, feed)
-        sinks.write_batch_partition(out, folders.collection, writer, batch_id)
-        sinks.write_batch_partition(bad_rows(c), folders.quarantine, writer, batch_id)
-        mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
-        target_schema = RAW_SCHEMA if feed.shape == payloads.RAW else DOCUMENT_SCHEMA
-        written = sinks.read_back(spark, folders.collection, target_schema).filter(mine)
-        quarantined = sinks.read_back(spark, folders.quarantine, QUARANTINE_SCHEMA).filter(mine)
+        out = raw_rows(c) if feed.shape == payloads.RAW else documents(c, feed)
+        sinks.write_batch_partition(out.observe(docs_n, F.count(F.lit(1)).alias("n")),
+                                    folders.collection, writer, batch_id)
+        sinks.write_batch_partition(bad_rows(cached).observe(bad_n, F.count(F.lit(1)).alias("n")),
+                                    folders.quarantine, writer, batch_id)
         counts = spark.createDataFrame(
-            [(cached.count(), written.count(), quarantined.count())],
-            "messages bigint, documents bigint, bad bigint")
+            [(seen.get["n"], docs_n.get["n"], bad_n.get["n"])], "messages bigint, documents bigint, bad bigint")
         sinks.write_batch_partition(counts, folders.batches, writer, batch_id)
         if feed.snapshot:
             if feed.shape == payloads.ARRAY:
-                snap = written.drop("writer", "batch_id")
+                mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
+                snap = sinks.read_back(spark, folders.collection, DOCUMENT_SCHEMA).filter(mine) \
+                    .drop("writer", "batch_id")
             else:
-                snap = c.filter(F.col("text").isNotNull()).select("hub", "partition", "sequence_number",
-                                                                  F.col("text").alias("payload"))
+                snap = cached.filter(F.col("text").isNotNull()).select("hub", "partition", "sequence_number",
+                                                                       F.col("text").alias("payload"))
             sinks.overwrite_snapshot(snap, folders.snapshot)
         if after_write is not None:
             after_write(batch_id)
