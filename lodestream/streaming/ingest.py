@@ -78,6 +78,9 @@ class Feed:
     clock: str | None = None
     snapshot: bool = True
     max_files_per_trigger: int | None = None
+    # Further targets, each called as sink(documents, batch_id) with the batch's
+    # written documents, e.g. a document store or search index writer.
+    extra_sinks: tuple = ()
 
     def validate(self) -> None:
         problems = [n for n, v in (("name", self.name), ("hub", self.hub), ("target", self.target)) if not v]
@@ -163,6 +166,12 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
         counts = spark.createDataFrame(
             [(seen.get["n"], docs_n.get["n"], bad_n.get["n"])], "messages bigint, documents bigint, bad bigint")
         sinks.write_batch_partition(counts, folders.batches, writer, batch_id)
+        if feed.extra_sinks:
+            mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
+            target_schema = RAW_SCHEMA if feed.shape == payloads.RAW else DOCUMENT_SCHEMA
+            written = sinks.read_back(spark, folders.collection, target_schema).filter(mine)
+            for extra in feed.extra_sinks:
+                extra(written.drop("writer", "batch_id"), batch_id)
         if feed.snapshot:
             if feed.shape == payloads.ARRAY:
                 mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)

@@ -130,3 +130,14 @@ def test_feed_settings_are_validated():
         ingest.Feed("x", "", payloads.OBJECT, "t").validate()
     with pytest.raises(ValueError):
         ingest.Feed("x", "h", "csv", "t").validate()
+
+
+def test_extra_sinks_receive_each_written_batch(spark, small):
+    got = []
+    feed = ingest.Feed("aclog", "aclog", payloads.OBJECT, "aclog_docs", clock="2026-04-01 00:00:00",
+                       extra_sinks=(lambda df, bid: got.append((bid, df.count(), sorted(df.columns))),))
+    folders = ingest.FeedFolders(session.run_folder(spark, "feed-extra"))
+    ingest.run(spark, hub.message_stream(spark, small), feed, folders)
+    written = ingest.read_collection(spark, folders).count()
+    assert got and sum(n for _, n, _ in got) == written
+    assert "document" in got[0][2] and "writer" not in got[0][2]
