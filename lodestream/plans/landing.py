@@ -83,8 +83,12 @@ def _run_file_stream(spark, root, name, handle, before=None) -> str:
 def landing_json_lines(spark: SparkSession, root: str) -> DataFrame:
     """Newly arrived JSON-lines files as a stream of raw lines with their file of origin."""
     def handle(batch, batch_id, folder):
-        rows = L.lines(L.latest_versions(batch))
-        sinks.write_batch_partition(rows, f"{folder}/lines", "lines", batch_id)
+        cached = batch.persist()
+        try:
+            rows = L.lines(L.latest_versions(cached))
+            sinks.write_batch_partition(rows, f"{folder}/lines", "lines", batch_id)
+        finally:
+            cached.unpersist()
 
     folder = _run_file_stream(spark, root, "landing-lines", handle)
     rows = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
@@ -97,8 +101,10 @@ def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
     def handle(batch, batch_id, folder):
         session.prepare(batch.sparkSession)
         cached = batch.persist()
+        rows = None
         try:
-            rows = _line_objects(L.lines(L.latest_versions(cached)))
+            # Parsed once and kept: the collection, quarantine and snapshot all read it.
+            rows = _line_objects(L.lines(L.latest_versions(cached))).persist()
             key = D.position_key("path", "line_no")
             docs = rows.filter(F.col("doc").isNotNull()).select(
                 "path", "modification_time", "line_no", key.alias("_key"),
@@ -110,6 +116,8 @@ def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
             sinks.write_batch_partition(bad, f"{folder}/quarantine", "files", batch_id)
             sinks.overwrite_snapshot(rows.select("path", "line_no", "line"), f"{folder}/snapshot")
         finally:
+            if rows is not None:
+                rows.unpersist()
             cached.unpersist()
 
     def ensure(folder):

@@ -19,6 +19,8 @@ FILE_SCHEMA = StructType([
 ])
 
 JSON_SUFFIX = ".json"
+# Newest-listing lookups up to this many paths are broadcast (about 200 bytes a row).
+MAX_BROADCAST_PATHS = 200_000
 BOM = "\ufeff"
 
 
@@ -58,9 +60,20 @@ def complete_line_count(content: str = "content") -> Column:
 
 
 def latest_versions(df: DataFrame) -> DataFrame:
-    """The newest listing of each path (greatest modification_time)."""
-    best = F.max_by(F.struct("modification_time", "length", "content"), "modification_time")
-    return df.groupBy("path").agg(best.alias("v")).select("path", "v.modification_time", "v.length", "v.content")
+    """The newest listing of each path (greatest modification_time).
+
+    The newest time per path is found on the small columns alone; the file
+    rows are then semi-joined to it.  Up to ``MAX_BROADCAST_PATHS`` paths the
+    small side is broadcast and no file content crosses a shuffle; beyond that
+    the join shuffles each file once.  A (path, modification_time) pair names
+    one listing, so the join keeps exactly one row per path.
+    """
+    newest = df.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    n = newest.limit(MAX_BROADCAST_PATHS + 1).count()
+    if n <= MAX_BROADCAST_PATHS:
+        newest = F.broadcast(newest)
+    return df.join(newest, ["path", "modification_time"], "left_semi") \
+        .select("path", "modification_time", "length", "content")
 
 
 def lines(df: DataFrame) -> DataFrame:
