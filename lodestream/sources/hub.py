@@ -7,7 +7,7 @@ delivers exact copies of a position, which every job counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -144,13 +144,15 @@ def from_enqueued_time(df: DataFrame, start) -> DataFrame:
 def checkpoint_regressions(cp: DataFrame) -> DataFrame:
     """Checkpoint writes whose sequence number is below the one written just before.
 
-    A window per (hub, consumer_group, partition): checkpoints are written a
-    bounded number of times per partition and hour, so each window stays small
-    relative to the whole log.
+    Order is (updated_time, sequence_number) within (hub, consumer_group,
+    partition).  A partition's checkpoint history can be as long as its
+    message log, so the previous write is found by range slices rather than
+    one window per partition (see :func:`previous_in_order`).
     """
-    w = Window.partitionBy("hub", "consumer_group", "partition").orderBy("updated_time", "sequence_number")
-    return (cp.dropDuplicates()
-              .withColumn("previous_sequence", F.lag("sequence_number").over(w))
-              .filter(F.col("sequence_number") < F.col("previous_sequence"))
-              .select("hub", "consumer_group", "partition", "updated_time", "sequence_number",
-                      "previous_sequence"))
+    from ..operators.ordered import previous_in_order
+    keys = ["hub", "consumer_group", "partition"]
+    prev = previous_in_order(cp.dropDuplicates(), keys, ["updated_time", "sequence_number"], "sequence_number",
+                             "previous_sequence")
+    return (prev.filter(F.col("sequence_number") < F.col("previous_sequence"))
+                .select("hub", "consumer_group", "partition", "updated_time", "sequence_number",
+                        "previous_sequence"))

@@ -81,3 +81,24 @@ def test_merge_keeps_stored_and_tops_up_to_the_larger_count(spark, root):
     held = collections.Counter(_payload(json.loads(r.document)) for r in docs
                                if isinstance(json.loads(r.document), dict))
     assert {p: held[p] for p in want} == {p: c[2] for p, c in want.items()}
+
+
+def test_previous_in_order_matches_a_plain_lag(spark):
+    from lodestream.operators.ordered import previous_in_order
+    # Made-up rows: group "hot" spans many slices, with ties and gaps between groups.
+    rows = [("hot", t // 3, (t * 7) % 50) for t in range(120)] + [("a", 5, 1), ("a", 2, 9), ("b", 1, 4)]
+    rows += [("c", t, 100 - t) for t in range(10)]
+    df = spark.createDataFrame(rows, "g string, t bigint, v bigint")
+    want = {}
+    by_group = collections.defaultdict(list)
+    for g, t, v in rows:
+        by_group[g].append((t, v))
+    for g, items in by_group.items():
+        items.sort()
+        for i, (t, v) in enumerate(items):
+            want.setdefault((g, t, v), set()).add(items[i - 1][1] if i else None)
+    for slices in (1, 3, 16):
+        got = previous_in_order(df, ["g"], ["t", "v"], "v", "prev", slices=slices).collect()
+        assert len(got) == len(rows)
+        for r in got:
+            assert r.prev in want[(r.g, r.t, r.v)], (slices, r)
