@@ -307,3 +307,17 @@ ranked AS (
   FROM counts)
 SELECT hub, CAST(rank AS INTEGER) AS rank, partition_key, messages, share FROM ranked WHERE rank <= 20
 """
+
+# Reference SQL: each distinct position's body as UTF-8 text, null when null or not valid UTF-8.
+DECODE_BODY_SQL = """
+SELECT DISTINCT hub, "partition", sequence_number, try(decode(body)) AS decoded_field FROM hub_messages
+"""
+
+# Reference SQL: bodies found at two or more distinct positions of a hub.
+DUPLICATE_BODY_REPORT_SQL = """
+SELECT hub, sha256(body) AS body_sha256, count(*) AS positions, count(DISTINCT "partition") AS partitions,
+       min(enqueued_time) AS first_enqueued, max(enqueued_time) AS last_enqueued
+FROM (SELECT DISTINCT hub, "partition", sequence_number, enqueued_time, body FROM hub_messages
+      WHERE body IS NOT NULL AND octet_length(body) > 0) AS positions
+GROUP BY hub, sha256(body) HAVING count(*) >= 2
+"""

@@ -186,3 +186,20 @@ def create_index_from_mapping(spark: SparkSession, root: str, index: str = "wad-
     sinks.ensure_collection(spark, "search", index, folder, ddl, partitioned_by=())
     return MP.leaf_rows(MP.mapping_fields(spark, root, index)).select(
         "field_path", "mapping_type", "spark_type", "nested_depth")
+
+# Reference SQL: the decoded_field text of every hit of the diag-raw index.
+INDEX_SCAN_SQL = """
+SELECT doc_id,
+       CASE WHEN json_type(source, '$.decoded_field') = 'VARCHAR'
+            THEN json_extract_string(source, '$.decoded_field') END AS decoded_field
+FROM index_hits WHERE index_name = 'diag-raw'
+"""
+
+# Reference SQL: the 10,000 diag-raw hits with the smallest doc_id.
+SEARCH_LIMIT_SQL = """
+SELECT doc_id,
+       CASE WHEN json_type(source, '$.decoded_field') = 'VARCHAR'
+            THEN json_extract_string(source, '$.decoded_field') END AS decoded_field
+FROM index_hits WHERE index_name = 'diag-raw'
+ORDER BY doc_id::BLOB LIMIT 10000
+"""

@@ -127,3 +127,8 @@ def index_stream_read(spark: SparkSession, root: str, index: str = "diag-raw") -
     out = stream.filter(F.col("index_name") == index).select("doc_id", decoded_field().alias("decoded_field"))
     _drain(out.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")
     return spark.read.schema("doc_id STRING, decoded_field STRING").parquet(f"{folder}/rows")
+
+# Reference SQL: the envelope columns of every landed row, replays included.
+ENVELOPE_READ_SQL = """
+SELECT hub, "partition", "offset", sequence_number, enqueued_time, body FROM hub_messages
+"""

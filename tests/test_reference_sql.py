@@ -6,7 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from lodestream.plans import checkpoints, messages, search
+from lodestream.plans import checkpoints, messages, search, streams
 
 CASES = [
     (checkpoints.latest_checkpoint_per_partition, checkpoints.LATEST_CHECKPOINT_PER_PARTITION_SQL),
@@ -17,6 +17,11 @@ CASES = [
     (messages.message_counts_by_partition, messages.MESSAGE_COUNTS_BY_PARTITION_SQL),
     (messages.top_partition_keys, messages.TOP_PARTITION_KEYS_SQL),
     (search.match_all_filter, search.MATCH_ALL_FILTER_SQL),
+    (search.index_scan, search.INDEX_SCAN_SQL),
+    (search.search_limit, search.SEARCH_LIMIT_SQL),
+    (messages.decode_body, messages.DECODE_BODY_SQL),
+    (messages.duplicate_body_report, messages.DUPLICATE_BODY_REPORT_SQL),
+    (streams.envelope_read, streams.ENVELOPE_READ_SQL),
 ]
 
 
@@ -39,3 +44,12 @@ def test_matches_reference_sql(spark, small, query, sql):
     want = collections.Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
     got = collections.Counter(tuple(_norm(v) for v in r) for r in query(spark, small).collect())
     assert got == want
+
+
+def test_search_limit_below_the_row_count(spark, small):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW index_hits AS SELECT * FROM read_parquet('{small}/index_hits.parquet')")
+    sql = search.SEARCH_LIMIT_SQL.replace("LIMIT 10000", "LIMIT 7")
+    want = con.execute(sql).fetchall()
+    got = [tuple(r) for r in search.search_limit(spark, small, size=7).collect()]
+    assert len(want) == 7 and sorted(got) == sorted(want)
