@@ -109,10 +109,9 @@ def stream_drop_resent_bodies(spark: SparkSession, root: str) -> DataFrame:
         resends.keep_first_sends, resends.OUTPUT_SCHEMA, resends.STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
     nulls = stream.filter(F.col("body").isNull()).select(*hub.POSITION, "enqueued_time")
-    _drain(kept.writeStream.format("parquet").option("path", f"{folder}/kept"), f"{folder}/checkpoint-kept")
-    _drain(nulls.writeStream.format("parquet").option("path", f"{folder}/nulls"), f"{folder}/checkpoint-nulls")
-    return spark.read.schema(resends.OUTPUT_SCHEMA).parquet(f"{folder}/kept").unionByName(
-        spark.read.schema(resends.OUTPUT_SCHEMA).parquet(f"{folder}/nulls"))
+    out = kept.unionByName(nulls)
+    _drain(out.writeStream.format("parquet").option("path", f"{folder}/kept"), f"{folder}/checkpoint")
+    return spark.read.schema(resends.OUTPUT_SCHEMA).parquet(f"{folder}/kept")
 
 
 def index_stream_read(spark: SparkSession, root: str, index: str = "diag-raw") -> DataFrame:
