@@ -111,10 +111,13 @@ def run_all_feeds(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> Dat
     Settings are validated for all feeds before any stream starts; each feed
     gets its own checkpoint and target, and the streams run concurrently.
     """
-    from .messages import feed_config
+    from .messages import MAX_FEEDS, feed_config
     session.prepare(spark)
     cfg = feed_config(spark, root)
-    rows = cfg.collect()
+    # The settings table names one stream per row; each starts a query from the driver.
+    rows = cfg.limit(MAX_FEEDS + 1).collect()
+    if len(rows) > MAX_FEEDS:
+        raise ValueError(f"more than {MAX_FEEDS} feeds configured")
     feeds = feeds_from_config(rows, clock)
     stream = hub.message_stream(spark, root)
     started = []
