@@ -23,6 +23,26 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keeps streaming state on local disk with changelog checkpoints, rather than
+# all of it in executor memory; dedup state over days of positions needs that.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_disk_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store for new stateful streams unless one was chosen.
+
+    Only a session still on the default provider is changed; a stream that
+    restarts from a checkpoint keeps the provider recorded there.
+    """
+    if spark.sparkContext.getConf().contains(STATE_PROVIDER):
+        return
+    if spark.conf.get(STATE_PROVIDER, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 

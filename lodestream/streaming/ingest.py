@@ -189,6 +189,7 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
 
 def deduplicated(stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
     """Drop replayed copies of a position; state is kept for ``horizon`` of enqueue time."""
+    session.prefer_disk_state(stream.sparkSession)
     return stream.withWatermark("enqueued_time", horizon) \
         .dropDuplicates(hub.POSITION + ["enqueued_time"])
 
