@@ -82,6 +82,17 @@ def bad_message_rate_by_hub_day(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("bad_ratio", (F.col("bad") / F.col("messages")).cast("double"))
 
 
+def bad_reasons_by_hub_day(spark: SparkSession, root: str) -> DataFrame:
+    """Bad messages per feed, UTC enqueue day and reason, to tell producer faults apart.
+
+    A rising count of one reason (truncation, wrong shape, invalid UTF-8) points
+    at one kind of producer fault; the daily bad share alone does not.
+    """
+    c = payloads.keep_bad(_classified(spark, root, keep=("enqueued_time",)))
+    bad = hub.distinct_positions(c.select(*POS, F.to_date("enqueued_time").alias("day"), "reason"))
+    return bad.groupBy("hub", "day", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
 def dedupe_replayed_messages(spark: SparkSession, root: str) -> DataFrame:
     """One row per position with how many copies arrived."""
     df = hub_messages(spark, root, None, POS + ["enqueued_time", "body"])
