@@ -141,3 +141,32 @@ def test_extra_sinks_receive_each_written_batch(spark, small):
     written = ingest.read_collection(spark, folders).count()
     assert got and sum(n for _, n, _ in got) == written
     assert "document" in got[0][2] and "writer" not in got[0][2]
+
+
+def test_run_all_feeds_counts_match_the_rules(spark, data_root):
+    import collections as C
+
+    import pyarrow.parquet as pq
+
+    import model
+    from lodestream.plans import ingest_jobs
+
+    root = f"{data_root}/sf0.001"
+    cfg = [r for r in pq.read_table(f"{root}/feed_config.parquet").to_pylist() if r["hub"] is not None]
+    positions = model.positions(pq.read_table(f"{root}/hub_messages.parquet").to_pylist())
+    want = {}
+    for r in cfg:
+        counts = C.Counter()
+        for (h, _, _), m in positions.items():
+            if h != r["hub"]:
+                continue
+            why, v = model.classify(m["body"], r["body_shape"])
+            counts["messages"] += 1
+            if why is not None:
+                counts["bad"] += 1
+            else:
+                counts["documents"] += len(v) if r["body_shape"] == "array" else 1
+        want[r["feed"]] = (r["target_kind"], r["target_name"], counts["messages"], counts["bad"], counts["documents"])
+    got = {r.feed: (r.target_kind, r.target_name, r.messages, r.bad, r.documents)
+           for r in ingest_jobs.run_all_feeds(spark, root).collect()}
+    assert got == want
