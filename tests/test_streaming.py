@@ -170,3 +170,45 @@ def test_run_all_feeds_counts_match_the_rules(spark, data_root):
     got = {r.feed: (r.target_kind, r.target_name, r.messages, r.bad, r.documents)
            for r in ingest_jobs.run_all_feeds(spark, root).collect()}
     assert got == want
+
+
+def test_late_files_are_picked_up_once_on_the_same_checkpoint(spark):
+    bodies = [b'{"a":%d}' % i for i in range(6)]
+    rows = _envelopes("lad", bodies)
+    folder = _write_files(spark, [rows[:2], rows[2:4]])
+    feed = ingest.Feed("lad", "lad", payloads.OBJECT, "lad_docs", clock="2026-04-01 00:00:00")
+    folders = ingest.FeedFolders(tempfile.mkdtemp(prefix="late-"))
+    _run(spark, folder, feed, folders)
+    assert ingest.read_collection(spark, folders).count() == 4
+    spark.createDataFrame(rows[4:], hub.ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    _run(spark, folder, feed, folders)
+    docs = ingest.read_collection(spark, folders).collect()
+    assert sorted(r.sequence_number for r in docs) == list(range(6))
+    log = sorted((r.batch_id, r.messages) for r in ingest.read_batch_log(spark, folders).collect())
+    assert [m for _, m in log] == [2, 2, 2]
+    snapshot = spark.read.schema("sequence_number bigint").json(folders.snapshot).collect()
+    assert sorted(r.sequence_number for r in snapshot) == [4, 5]
+
+
+def test_empty_batch_empties_the_snapshot(spark):
+    folder = tempfile.mkdtemp(prefix="snap-")
+    df = spark.createDataFrame([("k1", "{}")], "_key string, document string")
+    sinks.overwrite_snapshot(df, folder)
+    assert spark.read.schema("_key string").json(folder).count() == 1
+    sinks.overwrite_snapshot(df.limit(0), folder)
+    assert spark.read.schema("_key string").json(folder).count() == 0
+
+
+def test_random_keys_and_the_wall_clock(spark):
+    import re
+
+    from lodestream.functions import documents as D
+    session.prepare(spark)
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    rows = spark.range(200).select(D.random_key().alias("k"), D.processed_at().alias("t")).collect()
+    after = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    keys = [r.k for r in rows]
+    assert len(set(keys)) == 200
+    assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", k) for k in keys)
+    stamps = {dt.datetime.strptime(r.t, "%Y-%m-%d %H:%M:%S") for r in rows}
+    assert len(stamps) == 1 and before <= stamps.pop() <= after
