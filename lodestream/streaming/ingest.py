@@ -66,6 +66,10 @@ RAW_SCHEMA = StructType([
 ])
 
 
+class BadMessageError(ValueError):
+    """A feed set to fail on bad messages met one; its position and reason are in the message."""
+
+
 @dataclass
 class Feed:
     """Settings of one feed: its hub, body shape and target."""
@@ -81,11 +85,16 @@ class Feed:
     # Further targets, each called as sink(documents, batch_id) with the batch's
     # written documents, e.g. a document store or search index writer.
     extra_sinks: tuple = ()
+    # "quarantine" writes bad messages to the quarantine table and goes on;
+    # "fail" stops the stream at the first batch holding one, writing nothing.
+    on_error: str = "quarantine"
 
     def validate(self) -> None:
         problems = [n for n, v in (("name", self.name), ("hub", self.hub), ("target", self.target)) if not v]
         if self.shape not in (payloads.OBJECT, payloads.ARRAY, payloads.RAW):
             problems.append(f"body shape {self.shape!r}")
+        if self.on_error not in ("quarantine", "fail"):
+            problems.append(f"on_error {self.on_error!r}")
         if problems:
             raise ValueError(f"feed {self.name!r} is missing or has invalid settings: {', '.join(problems)}")
 
@@ -155,6 +164,12 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
     session.prepare(spark)
     cached = classify(batch, feed).persist()
     try:
+        if feed.on_error == "fail":
+            first_bad = bad_rows(cached).select("partition", "sequence_number", "reason").first()
+            if first_bad is not None:
+                raise BadMessageError(f"feed {feed.name!r} batch {batch_id}: message at partition "
+                                      f"{first_bad['partition']} sequence {first_bad['sequence_number']} "
+                                      f"is bad ({first_bad['reason']})")
         seen, docs_n, bad_n = Observation(), Observation(), Observation()
         c = cached.observe(seen, F.count(F.lit(1)).alias("n"))
         writer = folders.writer

@@ -212,3 +212,15 @@ def test_random_keys_and_the_wall_clock(spark):
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", k) for k in keys)
     stamps = {dt.datetime.strptime(r.t, "%Y-%m-%d %H:%M:%S") for r in rows}
     assert len(stamps) == 1 and before <= stamps.pop() <= after
+
+
+def test_fail_mode_stops_before_writing(spark, wad_files):
+    feed = ingest.Feed("wad", "wad", payloads.OBJECT, "wad_docs", on_error="fail")
+    folders = ingest.FeedFolders(tempfile.mkdtemp(prefix="fail-"))
+    with pytest.raises(StreamingQueryException) as err:
+        _run(spark, wad_files, feed, folders)
+    assert "is bad (malformed_json)" in str(err.value)
+    batches = sorted(r.batch_id for r in ingest.read_batch_log(spark, folders).collect())
+    assert batches == [0]
+    with pytest.raises(ValueError):
+        ingest.Feed("x", "h", payloads.OBJECT, "t", on_error="ignore").validate()
