@@ -8,7 +8,7 @@ version, so a re-listing never duplicates a document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import session
@@ -56,9 +56,13 @@ def landing_bad_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_version_rows(df: DataFrame) -> DataFrame:
-    """Keep the rows of each path's newest version (merge on read)."""
-    newest = F.max("modification_time").over(Window.partitionBy("path"))
-    return df.withColumn("newest", newest).filter(F.col("modification_time") == F.col("newest")).drop("newest")
+    """Keep the rows of each path's newest version (merge on read).
+
+    Same semi-join as :func:`landing.latest_versions`: the newest time per path
+    comes from the small columns, so the rows themselves are not shuffled
+    while the lookup fits a broadcast.
+    """
+    return L.newest_per_path(df)
 
 
 LINE_SCHEMA = "path STRING, modification_time TIMESTAMP, line_no INT, line STRING, writer STRING, batch_id BIGINT"

@@ -59,21 +59,29 @@ def complete_line_count(content: str = "content") -> Column:
     return F.size(F.filter(complete, lambda x: strip_cr(x) != F.lit(""))).cast("bigint")
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
-    """The newest listing of each path (greatest modification_time).
+def newest_per_path(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose modification_time is the newest of their path.
 
-    The newest time per path is found on the small columns alone; the file
-    rows are then semi-joined to it.  Up to ``MAX_BROADCAST_PATHS`` paths the
-    small side is broadcast and no file content crosses a shuffle; beyond that
-    the join shuffles each file once.  A (path, modification_time) pair names
-    one listing, so the join keeps exactly one row per path.
+    The newest time per path is found on the small columns alone; the rows
+    are then semi-joined to it.  Up to ``MAX_BROADCAST_PATHS`` paths the small
+    side is broadcast and no row crosses a shuffle; beyond that the join
+    shuffles each row once.
     """
     newest = df.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
     n = newest.limit(MAX_BROADCAST_PATHS + 1).count()
     if n <= MAX_BROADCAST_PATHS:
         newest = F.broadcast(newest)
-    return df.join(newest, ["path", "modification_time"], "left_semi") \
-        .select("path", "modification_time", "length", "content")
+    return df.join(newest, ["path", "modification_time"], "left_semi")
+
+
+def latest_versions(df: DataFrame) -> DataFrame:
+    """The newest listing of each path (greatest modification_time).
+
+    A (path, modification_time) pair names one listing, so this keeps exactly
+    one row per path, and file contents cross no shuffle while the lookup is
+    broadcast (see :func:`newest_per_path`).
+    """
+    return newest_per_path(df).select("path", "modification_time", "length", "content")
 
 
 def lines(df: DataFrame) -> DataFrame:
