@@ -99,9 +99,8 @@ def landing_json_lines(spark: SparkSession, root: str) -> DataFrame:
     return newest_version_rows(rows).select("path", "modification_time", "line_no", "line")
 
 
-def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
-                         collection: str = "file_docs") -> DataFrame:
-    """Store one stamped document per valid line of newly arrived files in a collection."""
+def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str) -> str:
+    """Run the file ingestion stream to completion; returns its folder."""
     def handle(batch, batch_id, folder):
         session.prepare(batch.sparkSession)
         cached = batch.persist()
@@ -128,6 +127,38 @@ def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
         sinks.ensure_collection(spark, "telemetry", collection, f"{folder}/collection",
                                 FILE_DOC_SCHEMA, partitioned_by=("writer", "batch_id"))
 
-    folder = _run_file_stream(spark, root, "landing-ingest", handle, before=ensure)
+    return _run_file_stream(spark, root, "landing-ingest", handle, before=ensure)
+
+
+def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
+                         collection: str = "file_docs") -> DataFrame:
+    """Store one stamped document per valid line of newly arrived files in a collection."""
+    folder = _ingest_files(spark, root, clock, collection)
     docs = spark.read.schema(FILE_DOC_SCHEMA).parquet(f"{folder}/collection")
     return newest_version_rows(docs).select("path", "line_no", "_key", "processor", "date_processed", "document")
+
+
+COMPACT_SCHEMA = ("path STRING, modification_time TIMESTAMP, line_no INT, _key STRING, processor STRING, "
+                  "date_processed STRING, document STRING")
+
+
+def compact_file_collection(spark: SparkSession, collection_folder: str, target: str) -> DataFrame:
+    """Rewrite a merge-on-read file collection as one row per (path, line_no).
+
+    Every re-listing of a blob adds its lines again under the same keys, so
+    reads keep each path's newest version.  Compaction does that once and
+    writes the result to ``target`` (a new folder, never the collection
+    itself), after which reads need no newest-version step.
+    """
+    docs = spark.read.schema(FILE_DOC_SCHEMA).parquet(collection_folder)
+    newest = newest_version_rows(docs).drop("writer", "batch_id")
+    sinks.write_table(newest.repartition("path"), target)
+    return spark.read.schema(COMPACT_SCHEMA).parquet(target)
+
+
+def collection_compaction(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
+                          collection: str = "file_docs") -> DataFrame:
+    """Ingest newly arrived files, then compact the collection to one copy per line."""
+    folder = _ingest_files(spark, root, clock, collection)
+    out = compact_file_collection(spark, f"{folder}/collection", f"{folder}/compacted")
+    return out.select("path", "line_no", "modification_time", "_key", "processor", "date_processed", "document")
