@@ -6,6 +6,7 @@ but pandas to run it.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -31,17 +32,26 @@ def keep_first_sends(key, chunks, state):
     if not frames:
         return
     batch = pd.concat(frames).sort_values(["enqueued_time", "partition", "sequence_number"])
-    last = state.get[0] if state.exists else None
-    window = pd.Timedelta(seconds=RESEND_WINDOW_SECONDS)
-    keep = []
-    for t in batch["enqueued_time"]:
-        if last is None or t - last > window:
-            keep.append(True)
-            last = t
-        else:
-            keep.append(False)
-    state.update((last,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + RESEND_WINDOW_SECONDS * 1000)
+    times = batch["enqueued_time"].to_numpy()
+    window = np.timedelta64(RESEND_WINDOW_SECONDS, "s")
+    keep = np.zeros(len(times), dtype=bool)
+    # Each kept message hides the ones up to `window` after it; jump straight to
+    # the first message past that, so the loop runs once per kept message.
+    last = None
+    i = 0
+    if state.exists:
+        last = pd.Timestamp(state.get[0])
+        if last.tzinfo is not None:
+            last = last.tz_convert(None)
+        i = int(np.searchsorted(times, last.to_datetime64() + window, side="right"))
+    while i < len(times):
+        keep[i] = True
+        last = pd.Timestamp(times[i])
+        i = int(np.searchsorted(times, times[i] + window, side="right"))
+    if last is None:
+        return
+    state.update((last.to_pydatetime(),))
+    state.setTimeoutTimestamp(int(last.timestamp() * 1000) + RESEND_WINDOW_SECONDS * 1000)
     yield batch.loc[keep, ["hub", "partition", "sequence_number", "enqueued_time"]]
 
 
