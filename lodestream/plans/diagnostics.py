@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import documents as D
+from ..operators import mapping as MP
 from ..operators import records as R
-from .common import RUN_CLOCK, wad_records
+from ..sources import hub
+from .common import RUN_CLOCK, object_documents, wad_records
 
 
-def diagnostic_records(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+def diagnostic_records(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
+                       mapping_index: str = "wad-typed") -> DataFrame:
     """Every diagnostic record with host, severity and its document's provenance.
 
-    The document key is derived from the stream position, so the records of a
-    message carry the same key on every run.
+    Record fields are typed by the declared index mapping (keyword, integer,
+    date), read from the mapping table.  The document key is derived from
+    the stream position, so the records of a message carry the same key on
+    every run.
     """
     names = ["record_time", "category", "level", "role_instance", "event_id", "prop_level"]
-    recs = wad_records(spark, root, names, keep=())
+    fields = MP.declared(spark, root, mapping_index)
+    docs = object_documents(spark, root, ["wad"], keep=())
+    typed = MP.typed_records(R.explode_records(docs), fields, MP.wad_record_columns(names))
+    recs = hub.distinct_positions(typed, ["record_pos"])
     return recs.select(
         "partition", "sequence_number", "record_pos",
         D.position_key("hub", "partition", "sequence_number", F.lit(0)).alias("_key"),

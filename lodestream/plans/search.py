@@ -25,7 +25,7 @@ HIT_SCHEMA = StructType([
 ])
 
 MATCH_ALL = "match_all"
-RECORDS_PATH = "decoded_field.records"
+RECORDS_PATH = MP.RECORDS_PATH
 DEFAULT_SIZE = 10_000
 
 
@@ -88,32 +88,6 @@ def search_limit(spark: SparkSession, root: str, index: str = "diag-raw", size:
     return top.select("doc_id", decoded_field().alias("decoded_field"))
 
 
-def _typed_records(records: DataFrame, fields: list, names: dict) -> DataFrame:
-    """Typed record columns by the mapping, for the mapped fields named in ``names``."""
-    cols = []
-    for path, kind in fields:
-        if path in names and kind in MP.LEAF_TYPES:
-            cols.append(MP.convert(V.field(F.col("rec"), MP.relative_path(path, RECORDS_PATH)), kind)
-                        .alias(names[path]))
-    return records.select(*[c for c in records.columns if c != "rec"], *cols)
-
-
-def _wad_names(extra=()) -> dict:
-    base = {
-        "decoded_field.records.time": "record_time",
-        "decoded_field.records.category": "category",
-        "decoded_field.records.level": "level",
-        "decoded_field.records.properties.RoleInstance": "role_instance",
-        "decoded_field.records.properties.ProviderName": "provider_name",
-        "decoded_field.records.properties.EventId": "event_id",
-        "decoded_field.records.properties.Level": "prop_level",
-        "decoded_field.records.properties.Pid": "pid",
-        "decoded_field.records.properties.Tid": "tid",
-        "decoded_field.records.properties.Channel": "channel",
-    }
-    return base if not extra else {k: v for k, v in base.items() if v in extra}
-
-
 def apply_mapping(spark: SparkSession, root: str, index: str = "wad-typed") -> DataFrame:
     """The records stored in an index, one typed row per record by the declared mapping."""
     fields = MP.declared(spark, root, index)
@@ -123,8 +97,7 @@ def apply_mapping(spark: SparkSession, root: str, index: str = "wad-typed") -> D
     items = F.when(as_list.isNotNull(), as_list).when(is_obj, F.array(recs))
     rows = hits(spark, root, index).select("doc_id", F.posexplode(items).alias("record_pos", "rec")) \
         .withColumn("record_pos", F.col("record_pos").cast("int"))
-    names = _wad_names()
-    typed = _typed_records(rows, fields, names)
+    typed = MP.typed_records(rows, fields, MP.wad_record_columns())
     order = ["doc_id", "record_pos", "record_time", "category", "level", "role_instance", "provider_name",
              "event_id", "prop_level", "pid", "tid", "channel"]
     return typed.select(*order)
@@ -155,7 +128,7 @@ def raw_index_to_records(spark: SparkSession, root: str, index: str = "diag-raw"
     parsed = raw_hits_parsed(spark, root, index).filter(F.col("doc").isNotNull())
     rows = parsed.select("doc_id", F.posexplode(V.field(F.col("doc"), "$.records").try_cast("array<variant>"))
                          .alias("record_pos", "rec")).withColumn("record_pos", F.col("record_pos").cast("int"))
-    typed = _typed_records(rows, fields, _wad_names(("record_time", "level", "role_instance", "event_id")))
+    typed = MP.typed_records(rows, fields, MP.wad_record_columns(("record_time", "level", "role_instance", "event_id")))
     return typed.select("doc_id", "record_pos", "record_time", "level", "role_instance", "event_id")
 
 

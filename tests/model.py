@@ -96,6 +96,15 @@ def as_str(v):
     return v if isinstance(v, str) else None
 
 
+def as_keyword(v):
+    """Keyword mapping: strings as they are, numbers and booleans as their JSON text."""
+    if isinstance(v, str):
+        return v
+    if isinstance(v, (bool, int, float)):
+        return json.dumps(v)
+    return None
+
+
 def canonical(value) -> str:
     """JSON text with sorted keys, for comparing parsed values."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
