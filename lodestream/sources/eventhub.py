@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .hub import BEGINNING, ENVELOPE_SCHEMA
 
 KAFKA_PORT = 9093
+# The consumer group an event hub creates for every hub.
 DEFAULT_GROUP = "$Default"
 # Option keys whose values are secrets.
 SECRET_KEYS = ("kafka.sasl.jaas.config", "eventhubs.connectionString")
@@ -28,13 +29,16 @@ SECRET_KEYS = ("kafka.sasl.jaas.config", "eventhubs.connectionString")
 MAX_PARTITIONS = 100_000
 
 
-def kafka_options(namespace: str, hub: str, connection_string: str, consumer_group: str = DEFAULT_GROUP,
+def kafka_options(namespace: str, hub: str, connection_string: str, consumer_group: str | None = None,
                   starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> dict:
     """Kafka source options for an event hub's Kafka endpoint.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON built by
     :func:`starting_offsets_json`.  A bound on offsets per trigger keeps
     micro-batches, and the state each one touches, of a predictable size.
+    Progress lives in the stream checkpoint, not in the hub's consumer group;
+    name ``consumer_group`` (for example ``$Default``) only where the hub's
+    access rules require one, and never share it between running queries.
     """
     if not (namespace and hub and connection_string):
         raise ValueError("an event hub stream needs a namespace, a hub name and a connection string")
@@ -46,10 +50,11 @@ def kafka_options(namespace: str, hub: str, connection_string: str, consumer_gro
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.sasl.jaas.config": jaas,
-        "kafka.group.id": consumer_group,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "false",
     }
+    if consumer_group:
+        opts["kafka.group.id"] = consumer_group
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     return opts

@@ -27,7 +27,8 @@ def test_kafka_options_reach_the_hub_endpoint_and_hide_the_secret():
     assert opts["kafka.bootstrap.servers"] == "example.servicebus.windows.net:9093"
     assert opts["subscribe"] == "wad" and opts["startingOffsets"] == "earliest"
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["maxOffsetsPerTrigger"] == "5000"
-    assert FAKE_CONNECTION in opts["kafka.sasl.jaas.config"]
+    assert FAKE_CONNECTION in opts["kafka.sasl.jaas.config"] and "kafka.group.id" not in opts
+    assert eventhub.kafka_options("example", "wad", FAKE_CONNECTION, "$Default")["kafka.group.id"] == "$Default"
     assert FAKE_CONNECTION not in json.dumps(eventhub.redacted(opts))
     with pytest.raises(ValueError):
         eventhub.kafka_options("example", "", FAKE_CONNECTION)
