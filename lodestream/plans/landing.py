@@ -26,8 +26,10 @@ def landing_file_versions(spark: SparkSession, root: str) -> DataFrame:
     count) rows are shuffled, never the file contents.
     """
     session.prepare(spark)
-    f = L.json_files(L.files(spark, root)).dropDuplicates(["path", "modification_time"])
-    v = f.select("path", "modification_time", "length", L.complete_line_count().alias("lines"))
+    f = L.json_files(L.files(spark, root))
+    # Copies of a listing are equal rows, so counting before the dedupe is the
+    # same and leaves the file contents out of the shuffle.
+    v = f.select("path", "modification_time", "length", L.complete_line_count().alias("lines")).distinct()
     grouped = v.groupBy("path").agg(
         F.count(F.lit(1)).alias("versions"),
         F.sort_array(F.collect_list(F.struct("modification_time", "length", "lines"))).alias("vs"))
