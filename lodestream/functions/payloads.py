@@ -24,6 +24,8 @@ MALFORMED_JSON = "malformed_json"
 WRONG_SHAPE = "wrong_shape"
 
 JSON_WHITESPACE = " \t\r\n"
+# The UTF-8 byte-order mark, as hex.
+UTF8_BOM_HEX = "EFBBBF"
 
 
 def _col(c) -> Column:
@@ -39,6 +41,12 @@ def decode_utf8(body) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def strip_leading_bom(body) -> Column:
+    """Body bytes without one leading UTF-8 byte-order mark (others untouched)."""
+    b = _col(body)
+    return F.when(F.substring(b, 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX)), F.substring(b, 4, 1 << 30)).otherwise(b)
+
+
 def parse_exact(text) -> Column:
     """Parse text that must hold exactly one JSON value; null otherwise.
 

@@ -72,6 +72,44 @@ def bad_message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(quarantine_rows(spark, root).schema).parquet(folder)
 
 
+REPROCESSED_SCHEMA = ("hub STRING, partition STRING, sequence_number BIGINT, element_pos INT, previous_reason STRING, "
+                      "_key STRING, processor STRING, date_processed STRING, document STRING")
+
+
+def quarantine_reprocess(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+    """Re-run quarantined messages with a parser that accepts a leading byte-order mark.
+
+    Some producers prefix bodies with a UTF-8 byte-order mark, which the strict
+    rules reject.  Quarantined object and array messages are parsed again with
+    one leading mark removed.  Those that are now good become stamped
+    documents under the keys their positions would have had from the start,
+    so moving them into the collection adds no duplicates.  The rest stay in a
+    new quarantine table with their reason.
+    """
+    q = quarantine_rows(spark, root).join(feed_shapes(spark, root), "hub", "left") \
+        .filter(F.col("shape").isin(payloads.OBJECT, payloads.ARRAY))
+    repaired = q.select(*POS, "shape", F.col("reason").alias("previous_reason"),
+                        payloads.strip_leading_bom("body").alias("body"))
+    c = payloads.with_classification(repaired, body="body", shape=F.col("shape")).persist()
+    try:
+        good = payloads.keep_good(c)
+        items = F.when(F.col("shape") == F.lit(payloads.ARRAY), F.col("doc").try_cast("array<variant>")) \
+            .otherwise(F.array(F.col("doc")))
+        elements = good.select(*POS, "previous_reason", F.posexplode(items).alias("element_pos", "element"))
+        key = D.position_key("hub", "partition", "sequence_number", "element_pos")
+        docs = elements.select(*POS, F.col("element_pos").cast("int").alias("element_pos"), "previous_reason",
+                               key.alias("_key"), F.lit(D.PROCESSOR_LABEL).alias("processor"),
+                               D.processed_at(clock).alias("date_processed"),
+                               D.stamp(F.col("element"), key, clock).alias("document"))
+        folder = session.run_folder(spark, "reprocessed")
+        sinks.write_table(docs, f"{folder}/collection")
+        still_bad = payloads.keep_bad(c).select(*POS, "reason", "body")
+        sinks.write_table(still_bad, f"{folder}/quarantine")
+    finally:
+        c.unpersist()
+    return spark.read.schema(REPROCESSED_SCHEMA).parquet(f"{folder}/collection")
+
+
 def bad_message_rate_by_hub_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily share of bad messages per feed."""
     c = _classified(spark, root, keep=("enqueued_time",))
