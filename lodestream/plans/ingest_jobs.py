@@ -105,12 +105,8 @@ def feeds_from_config(cfg_rows, clock: str | None = None) -> list:
     return feeds
 
 
-def run_all_feeds(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
-    """Run every configured stream feed and report documents written and bad messages.
-
-    Settings are validated for all feeds before any stream starts; each feed
-    gets its own checkpoint and target, and the streams run concurrently.
-    """
+def _run_configured_feeds(spark: SparkSession, root: str, clock: str):
+    """Start one stream per configured feed, wait for all; returns (settings, [(feed, folders)])."""
     from .messages import MAX_FEEDS, feed_config
     session.prepare(spark)
     cfg = feed_config(spark, root)
@@ -121,18 +117,45 @@ def run_all_feeds(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> Dat
     feeds = feeds_from_config(rows, clock)
     stream = hub.message_stream(spark, root)
     started = []
-    for feed, kind in feeds:
+    for feed, _ in feeds:
         folders = ingest.FeedFolders(session.run_folder(spark, f"feed-{feed.name}"))
-        started.append((feed, kind, folders, ingest.start(stream, feed, folders)))
+        started.append((feed, folders, ingest.start(stream, feed, folders)))
     for *_, q in started:
         q.awaitTermination()
-    reports = [ingest.read_batch_log(spark, folders).agg(
-        F.lit(feed.name).alias("feed"), F.coalesce(F.sum("messages"), F.lit(0)).cast("bigint").alias("messages"),
-        F.coalesce(F.sum("bad"), F.lit(0)).cast("bigint").alias("bad"),
-        F.coalesce(F.sum("documents"), F.lit(0)).cast("bigint").alias("documents"))
-        for feed, kind, folders, _ in started]
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return report.join(cfg.select("feed", "target_kind", "target_name"), "feed") \
-        .select("feed", "target_kind", "target_name", "messages", "bad", "documents")
+    return cfg, [(feed, folders) for feed, folders, _ in started]
+
+
+def _batch_logs(spark: SparkSession, ran) -> DataFrame:
+    logs = [ingest.read_batch_log(spark, folders).withColumn("feed", F.lit(feed.name)) for feed, folders in ran]
+    out = logs[0]
+    for log in logs[1:]:
+        out = out.unionByName(log)
+    return out
+
+
+def run_all_feeds(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+    """Run every configured stream feed and report documents written and bad messages.
+
+    Settings are validated for all feeds before any stream starts; each feed
+    gets its own checkpoint and target, and the streams run concurrently.
+    """
+    cfg, ran = _run_configured_feeds(spark, root, clock)
+    totals = _batch_logs(spark, ran).groupBy("feed").agg(
+        F.sum("messages").cast("bigint").alias("messages"), F.sum("bad").cast("bigint").alias("bad"),
+        F.sum("documents").cast("bigint").alias("documents"))
+    names = spark.createDataFrame([(feed.name,) for feed, _ in ran], "feed string")
+    return (names.join(totals, "feed", "left").join(cfg.select("feed", "target_kind", "target_name"), "feed")
+                 .select("feed", "target_kind", "target_name",
+                         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("messages", "bad", "documents")]))
+
+
+def feed_throughput_by_batch(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+    """Messages, documents and bad messages per feed and micro-batch, with each batch's enqueue-time span.
+
+    Runs every configured feed like :func:`run_all_feeds` and lists their batch
+    logs, so a drop in documents or a rise in bad messages shows up at the
+    batch where it began.
+    """
+    _, ran = _run_configured_feeds(spark, root, clock)
+    return _batch_logs(spark, ran).select("feed", "batch_id", "first_enqueued", "last_enqueued", "messages",
+                                          "documents", "bad")

@@ -8,7 +8,7 @@ one copy:
 * the collection: one stamped document per object message or array element;
 * the quarantine: each bad message with position, raw bytes and reason;
 * the batch log: the batch id with its message, document and bad counts
-  (messages are counted before arrays are split);
+  (messages are counted before arrays are split) and its enqueue-time span;
 * the snapshot: the batch's raw bodies (object feeds) or stamped documents
   (array feeds), overwritten so only the last batch remains.
 
@@ -56,7 +56,9 @@ QUARANTINE_SCHEMA = StructType([
 
 BATCH_LOG_SCHEMA = StructType([
     StructField("messages", LongType()), StructField("documents", LongType()),
-    StructField("bad", LongType()), StructField("writer", StringType()), StructField("batch_id", LongType()),
+    StructField("bad", LongType()), StructField("first_enqueued", TimestampType()),
+    StructField("last_enqueued", TimestampType()), StructField("writer", StringType()),
+    StructField("batch_id", LongType()),
 ])
 
 RAW_SCHEMA = StructType([
@@ -171,15 +173,18 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
                                       f"{first_bad['partition']} sequence {first_bad['sequence_number']} "
                                       f"is bad ({first_bad['reason']})")
         seen, docs_n, bad_n = Observation(), Observation(), Observation()
-        c = cached.observe(seen, F.count(F.lit(1)).alias("n"))
+        c = cached.observe(seen, F.count(F.lit(1)).alias("n"), F.min("enqueued_time").alias("first"),
+                           F.max("enqueued_time").alias("last"))
         writer = folders.writer
         out = raw_rows(c) if feed.shape == payloads.RAW else documents(c, feed)
         sinks.write_batch_partition(out.observe(docs_n, F.count(F.lit(1)).alias("n")),
                                     folders.collection, writer, batch_id)
         sinks.write_batch_partition(bad_rows(cached).observe(bad_n, F.count(F.lit(1)).alias("n")),
                                     folders.quarantine, writer, batch_id)
+        got = seen.get
         counts = spark.createDataFrame(
-            [(seen.get["n"], docs_n.get["n"], bad_n.get["n"])], "messages bigint, documents bigint, bad bigint")
+            [(got["n"], docs_n.get["n"], bad_n.get["n"], got["first"], got["last"])],
+            "messages bigint, documents bigint, bad bigint, first_enqueued timestamp, last_enqueued timestamp")
         sinks.write_batch_partition(counts, folders.batches, writer, batch_id)
         if feed.extra_sinks:
             mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)

@@ -224,3 +224,13 @@ def test_fail_mode_stops_before_writing(spark, wad_files):
     assert batches == [0]
     with pytest.raises(ValueError):
         ingest.Feed("x", "h", payloads.OBJECT, "t", on_error="ignore").validate()
+
+
+def test_batch_log_spans_enqueue_times(spark, wad_files):
+    feed = ingest.Feed("wad", "wad", payloads.OBJECT, "wad_docs")
+    folders = ingest.FeedFolders(tempfile.mkdtemp(prefix="span-"))
+    _run(spark, wad_files, feed, folders)
+    log = sorted(ingest.read_batch_log(spark, folders).collect(), key=lambda r: r.batch_id)
+    spans = [(r.first_enqueued, r.last_enqueued, r.messages) for r in log]
+    second = dt.timedelta(seconds=1)
+    assert spans == [(T0, T0 + 2 * second, 3), (T0 + 3 * second, T0 + 5 * second, 3), (T0 + 6 * second, T0 + 8 * second, 3)]
