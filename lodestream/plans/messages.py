@@ -10,6 +10,7 @@ from .. import session
 from ..functions import documents as D
 from ..functions import payloads
 from ..functions import values as V
+from ..functions.rows import filter_computed
 from ..operators import messages as M
 from ..sources import hub
 from ..sources.tables import read_table, table_path
@@ -244,7 +245,7 @@ def serialize_document(spark: SparkSession, root: str) -> DataFrame:
     value = payloads.parse_exact(text)
     first = payloads.leading_char(text)
     out = df.select(*POS, F.when(first.isin("{", "["), F.to_json(value)).alias("json"))
-    return hub.distinct_positions(out.filter(F.col("json").isNotNull()))
+    return hub.distinct_positions(filter_computed(out, F.col("json").isNotNull()))
 
 
 def parse_typed_message(spark: SparkSession, root: str,

@@ -13,6 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from .. import session
 from ..functions import payloads
 from ..functions import values as V
+from ..functions.rows import filter_computed
 from ..operators import mapping as MP
 from ..sources import hub
 from ..sources.tables import read_table, table_path
@@ -125,7 +126,7 @@ def raw_index_to_records(spark: SparkSession, root: str, index: str = "diag-raw"
     """
     sinks.write_table(unparsed_hits(spark, root, index), session.run_folder(spark, "unparsed-hits"))
     fields = MP.declared(spark, root, mapping_index)
-    parsed = raw_hits_parsed(spark, root, index).filter(F.col("doc").isNotNull())
+    parsed = filter_computed(raw_hits_parsed(spark, root, index), F.col("doc").isNotNull())
     rows = parsed.select("doc_id", F.posexplode(V.field(F.col("doc"), "$.records").try_cast("array<variant>"))
                          .alias("record_pos", "rec")).withColumn("record_pos", F.col("record_pos").cast("int"))
     typed = MP.typed_records(rows, fields, MP.wad_record_columns(("record_time", "level", "role_instance", "event_id")))
