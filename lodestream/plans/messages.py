@@ -272,8 +272,8 @@ def batch_payload_array(spark: SparkSession, root: str, chunk_size: int = 10_000
     grows beyond that many bodies however large the stream.
     """
     df = hub_messages(spark, root, None, POS + ["body"])
-    pos = hub.distinct_positions(df.select(*POS, payloads.decode_utf8("body").alias("text"))) \
-        .filter(F.col("text").isNotNull())
+    decoded = hub.distinct_positions(df.select(*POS, payloads.decode_utf8("body").alias("text")))
+    pos = filter_computed(decoded, F.col("text").isNotNull())
     chunk = F.floor(F.col("sequence_number") / F.lit(chunk_size)).cast("bigint")
     lists = pos.groupBy("hub", "partition", chunk.alias("chunk")).agg(
         F.sort_array(F.collect_list(F.struct("sequence_number", "text"))).alias("items"))

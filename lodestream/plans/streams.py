@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from .. import session
 from ..functions import payloads
+from ..functions.rows import filter_computed
 from ..operators import records as R
 from ..operators import resends
 from ..sources import hub
@@ -40,9 +41,9 @@ TAIL_LINE = 'Received the event: "%s" from the partition with ID: "%s"'
 
 def tail_lines(df: DataFrame) -> DataFrame:
     """One line per decodable event with its body and partition id."""
-    text = payloads.decode_utf8("body")
-    return df.filter(text.isNotNull()).select(
-        *hub.POSITION, F.format_string(TAIL_LINE, text, F.col("partition")).alias("line"))
+    decoded = filter_computed(df.select(*hub.POSITION, payloads.decode_utf8("body").alias("text")),
+                              F.col("text").isNotNull())
+    return decoded.select(*hub.POSITION, F.format_string(TAIL_LINE, F.col("text"), F.col("partition")).alias("line"))
 
 
 def event_tail(spark: SparkSession, root: str) -> DataFrame:
