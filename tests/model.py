@@ -21,7 +21,7 @@ def _no_constants(name):
 def loads_exact(text: str):
     """Parse text holding exactly one JSON value; raise otherwise (no NaN, no BOM)."""
     s = text.strip(WS)
-    if s == "" or s.startswith("﻿"):
+    if s == "" or s.startswith("\ufeff"):
         raise ValueError("empty or byte-order mark")
     return json.loads(s, parse_constant=_no_constants)
 

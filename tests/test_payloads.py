@@ -11,7 +11,7 @@ from lodestream.functions import payloads
 # Made-up bodies covering each rule: white space, trailing content, NaN,
 # byte-order marks, truncation, invalid UTF-8, wrong shapes, repeated keys.
 EDGE_BODIES = [
-    b'{"a":1}', b'  {"a":1}\r\n', b'{"a":1}{"a":2}', b'{"a":1} x', '﻿{"a":1}'.encode(), b'{"a":NaN}',
+    b'{"a":1}', b'  {"a":1}\r\n', b'{"a":1}{"a":2}', b'{"a":1} x', '\ufeff{"a":1}'.encode(), b'{"a":NaN}',
     b'NaN', b'', b'   ', b'null', b'42', b'[1,2]', b'[]', b'{}', b'{"a":1,"a":2}', b'{"a":"x\ny"}',
     b'{"a":01}', b'1,2', b'1],[2', b'{"a":1', b'"s"', b'[{"a":1},2]', b'[{"a":1},{"b":null}]',
     b'\xff\xfe{}', b'{"a":"\xc3\xa9"}', b'[{"a":1}] [', b'[{"a":1},null]', b'{"Processor":1}', None,
@@ -35,7 +35,7 @@ def test_edge_cases_match_model(spark):
 def test_random_mutations_match_model(spark):
     rng = random.Random(7)
     seeds = ['{"a": [1, 2, {"b": "c"}], "d": null}', '[{"x": 1}, {"y": "z"}]', '{"k": "v"}', '[]', '{}']
-    noise = ['', ' ', '}', ']', '{', '[', ',', '"', 'NaN', '﻿', 'x', '1', ':', '\\', '\n']
+    noise = ['', ' ', '}', ']', '{', '[', ',', '"', 'NaN', '\ufeff', 'x', '1', ':', '\\', '\n']
     bodies = []
     for _ in range(1500):
         s = list(rng.choice(seeds))
