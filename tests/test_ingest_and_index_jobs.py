@@ -159,3 +159,32 @@ def test_windowed_record_counts_stream(spark, root):
                 want[(start, model.as_str(rec.get("level")))] += 1
     got = {(r.window_start, r.level): r.records for r in streams.windowed_record_counts_stream(spark, root).collect()}
     assert got == dict(want)
+
+
+def test_batch_counts_snapshot_and_throughput(spark, root):
+    nw = {"messages": 0, "documents": 0, "bad": 0}
+    aclog_text = {}
+    for (h, p, s), r in _positions(root).items():
+        if h == "nw":
+            why, v = model.classify(r["body"], "array")
+            nw["messages"] += 1
+            nw["bad" if why else "documents"] += 1 if why else len(v)
+        if h == "aclog" and r["body"] is not None:
+            try:
+                aclog_text[(p, s)] = r["body"].decode("utf-8")
+            except UnicodeDecodeError:
+                pass
+    log = ingest_jobs.batch_message_counts(spark, root).collect()
+    assert {k: sum(getattr(r, k) for r in log) for k in nw} == nw
+    # The landed table is one file, so the feed runs as one micro-batch and the snapshot holds all of it.
+    snap = {(r.partition, r.sequence_number): r.payload for r in ingest_jobs.last_batch_snapshot(spark, root).collect()}
+    assert len(log) == 1 and snap == aclog_text
+    per_batch = ingest_jobs.feed_throughput_by_batch(spark, root).collect()
+    totals = {r.feed: (r.messages, r.bad, r.documents) for r in ingest_jobs.run_all_feeds(spark, root).collect()}
+    summed = collections.defaultdict(lambda: [0, 0, 0])
+    for r in per_batch:
+        assert r.first_enqueued <= r.last_enqueued
+        summed[r.feed][0] += r.messages
+        summed[r.feed][1] += r.bad
+        summed[r.feed][2] += r.documents
+    assert {k: tuple(v) for k, v in summed.items()} == totals
