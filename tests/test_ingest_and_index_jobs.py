@@ -188,3 +188,16 @@ def test_batch_counts_snapshot_and_throughput(spark, root):
         summed[r.feed][1] += r.bad
         summed[r.feed][2] += r.documents
     assert {k: tuple(v) for k, v in summed.items()} == totals
+
+
+def test_index_auto_create_covers_every_document_and_field(spark, root):
+    fields, good = set(), 0
+    for (h, p, s), r in _positions(root).items():
+        if h == "aclog":
+            why, v = model.classify(r["body"], "object")
+            if why is None:
+                good += 1
+                fields |= set(v)
+    df = C.index_auto_create(spark, root)
+    assert df.count() == good
+    assert set(df.columns) == fields | {"partition", "sequence_number"}
