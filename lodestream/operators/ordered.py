@@ -32,11 +32,14 @@ def previous_in_order(df: DataFrame, keys, order, value: str, out: str = "previo
     """``df`` with ``out``: ``value`` of the row just before, per ``keys`` in ``order``.
 
     The first row of a group gets null.  ``slices`` is the number of range
-    partitions (default ``spark.sql.shuffle.partitions``).
+    partitions (default ``spark.sql.shuffle.partitions``, or the default
+    parallelism when that is not a number).
     """
     keys, order = list(keys), list(order)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    session.workspace(df.sparkSession)
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "")
+    n = slices or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
+    session.workspace(spark)
     ranged = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     local = (ranged.withColumn(out, F.lag(value).over(in_slice))
