@@ -178,7 +178,8 @@ def top_partition_keys(spark: SparkSession, root: str, top: int = 20) -> DataFra
     df = hub_messages(spark, root, None, POS + ["partition_key"])
     counts = hub.distinct_positions(df).groupBy("hub", "partition_key").agg(F.count(F.lit(1)).alias("messages"))
     totals = counts.groupBy("hub").agg(F.sum("messages").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("hub").orderBy(F.desc("messages"), F.asc_nulls_first("partition_key")))
+    by_count = Window.partitionBy("hub").orderBy(F.desc("messages"), F.asc_nulls_first("partition_key"))
+    rank = F.row_number().over(by_count)
     ranked = counts.withColumn("rank", rank).filter(F.col("rank") <= top)
     return ranked.join(totals, "hub").select(
         "hub", F.col("rank").cast("int"), "partition_key", "messages",

@@ -39,7 +39,8 @@ def _hour(t):
 def test_levels_by_instance_hour(spark, root):
     want = collections.Counter()
     for _, _, _, _, rec, props in _records(root):
-        inst, level, t = model.as_str(props.get("RoleInstance")), model.as_str(rec.get("level")), model.any_time(rec.get("time"))
+        inst, level = model.as_str(props.get("RoleInstance")), model.as_str(rec.get("level"))
+        t = model.any_time(rec.get("time"))
         if inst is not None and level is not None and t is not None:
             want[(inst, _hour(t), level)] += 1
     got = {(r.role_instance, r.hour, r.level): r.records

@@ -82,7 +82,8 @@ def test_raw_stream_to_index(spark, root):
                 want[(p, s)] = r["body"].decode("utf-8")
             except UnicodeDecodeError:
                 pass
-    got = {(r.partition, r.sequence_number): r.decoded_field for r in ingest_jobs.raw_stream_to_index(spark, root).collect()}
+    rows = ingest_jobs.raw_stream_to_index(spark, root).collect()
+    got = {(r.partition, r.sequence_number): r.decoded_field for r in rows}
     assert got == want
 
 

@@ -90,7 +90,8 @@ def test_mapping_violations(spark, root):
                 if x is not None and _convert(x, kind) is None:
                     want.add((p, s, i, "decoded_field.records." + rel, json.dumps(model.numbers_as_float(x))))
     got = {(r.partition, r.sequence_number, r.record_pos, r.field_path,
-            json.dumps(model.numbers_as_float(json.loads(r.raw_value)))) for r in search.mapping_violations(spark, root).collect()}
+            json.dumps(model.numbers_as_float(json.loads(r.raw_value))))
+           for r in search.mapping_violations(spark, root).collect()}
     assert got == want
 
 

@@ -59,7 +59,8 @@ def test_schema_drift_by_day(spark, root):
             for k in doc:
                 days[(h, k)].add(_day(r["enqueued_time"]))
     want = {k: (min(d), max(d), len(d)) for k, d in days.items()}
-    got = {(r.hub, r.field): (r.first_day, r.last_day, r.days) for r in messages.schema_drift_by_day(spark, root).collect()}
+    got = {(r.hub, r.field): (r.first_day, r.last_day, r.days)
+           for r in messages.schema_drift_by_day(spark, root).collect()}
     assert got == want
 
 

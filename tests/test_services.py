@@ -110,7 +110,8 @@ def test_post_documents_sends_bounded_chunks():
     assert SV.post_documents(texts, store, "wad_docs", transport=rec, chunk=2) == 5
     assert [len(json.loads(c[3])) for c in rec.calls] == [2, 2, 1]
     method, url, headers, _ = rec.calls[0]
-    assert method == "POST" and url.startswith("http://store.example.invalid:8529/_db/telemetry/_api/document/wad_docs?")
+    assert method == "POST"
+    assert url.startswith("http://store.example.invalid:8529/_db/telemetry/_api/document/wad_docs?")
     assert "overwriteMode=replace" in url and headers["Authorization"].startswith("Basic ")
     assert "made-up" not in repr(store)
     with pytest.raises(RuntimeError):

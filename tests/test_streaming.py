@@ -233,4 +233,4 @@ def test_batch_log_spans_enqueue_times(spark, wad_files):
     log = sorted(ingest.read_batch_log(spark, folders).collect(), key=lambda r: r.batch_id)
     spans = [(r.first_enqueued, r.last_enqueued, r.messages) for r in log]
     second = dt.timedelta(seconds=1)
-    assert spans == [(T0, T0 + 2 * second, 3), (T0 + 3 * second, T0 + 5 * second, 3), (T0 + 6 * second, T0 + 8 * second, 3)]
+    assert spans == [(T0 + i * second, T0 + (i + 2) * second, 3) for i in (0, 3, 6)]
