@@ -90,6 +90,10 @@ class Feed:
     # "quarantine" writes bad messages to the quarantine table and goes on;
     # "fail" stops the stream at the first batch holding one, writing nothing.
     on_error: str = "quarantine"
+    # "position": keys derived from the stream position (stable across retries);
+    # "random": a UUIDv4 per document.  A retried batch then gets new keys, but
+    # it still replaces its own batch partition, so no copy is left behind.
+    key_mode: str = "position"
 
     def validate(self) -> None:
         problems = [n for n, v in (("name", self.name), ("hub", self.hub), ("target", self.target)) if not v]
@@ -97,6 +101,8 @@ class Feed:
             problems.append(f"body shape {self.shape!r}")
         if self.on_error not in ("quarantine", "fail"):
             problems.append(f"on_error {self.on_error!r}")
+        if self.key_mode not in ("position", "random"):
+            problems.append(f"key_mode {self.key_mode!r}")
         if problems:
             raise ValueError(f"feed {self.name!r} is missing or has invalid settings: {', '.join(problems)}")
 
@@ -132,12 +138,17 @@ def documents(classified: DataFrame, feed: Feed) -> DataFrame:
                            .alias("element_pos", "element")).drop("doc").withColumnRenamed("element", "doc")
     else:
         good = good.withColumn("element_pos", F.lit(0))
-    key = D.position_key("hub", "partition", "sequence_number", "element_pos")
+    if feed.key_mode == "random":
+        # Drawn once per row in its own projection, so the key column and the
+        # document's _key agree; the optimizer does not copy a random value.
+        good = good.withColumn("_key", D.random_key())
+    else:
+        good = good.withColumn("_key", D.position_key("hub", "partition", "sequence_number", "element_pos"))
     return good.select(
         "hub", "partition", "sequence_number", F.col("element_pos").cast("int").alias("element_pos"),
-        "enqueued_time", key.alias("_key"), F.lit(feed.processor).alias("processor"),
+        "enqueued_time", "_key", F.lit(feed.processor).alias("processor"),
         D.processed_at(feed.clock).alias("date_processed"),
-        D.stamp(F.col("doc"), key, feed.clock, feed.processor).alias("document"))
+        D.stamp(F.col("doc"), F.col("_key"), feed.clock, feed.processor).alias("document"))
 
 
 def raw_rows(classified: DataFrame) -> DataFrame:

@@ -234,3 +234,22 @@ def test_batch_log_spans_enqueue_times(spark, wad_files):
     spans = [(r.first_enqueued, r.last_enqueued, r.messages) for r in log]
     second = dt.timedelta(seconds=1)
     assert spans == [(T0 + i * second, T0 + (i + 2) * second, 3) for i in (0, 3, 6)]
+
+
+def test_random_keys_agree_with_their_documents(spark, wad_files):
+    import re
+
+    feed = ingest.Feed("wad", "wad", payloads.OBJECT, "wad_docs", key_mode="random")
+    runs = []
+    for _ in range(2):
+        folders = ingest.FeedFolders(tempfile.mkdtemp(prefix="random-"))
+        _run(spark, wad_files, feed, folders)
+        runs.append(ingest.read_collection(spark, folders).collect())
+    for rows in runs:
+        assert all(json.loads(r.document)["_key"] == r._key for r in rows)
+        assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", r._key)
+                   for r in rows)
+        assert len({r._key for r in rows}) == len(rows)
+    assert len(runs[0]) == len(runs[1]) and not {r._key for r in runs[0]} & {r._key for r in runs[1]}
+    with pytest.raises(ValueError):
+        ingest.Feed("x", "h", payloads.OBJECT, "t", key_mode="hash").validate()
