@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -202,3 +203,15 @@ def test_index_auto_create_covers_every_document_and_field(spark, root):
     df = C.index_auto_create(spark, root)
     assert df.count() == good
     assert set(df.columns) == fields | {"partition", "sequence_number"}
+
+
+def test_seed_documents_match_the_seeded_index(spark, small):
+    from lodestream.sources import seed
+    want = {tuple(json.loads(r["source"]).values()) for r in pq.read_table(f"{small}/index_hits.parquet").to_pylist()
+            if r["index_name"] == "seed-docs"}
+    assert {tuple(r) for r in seed.seed_documents(spark).collect()} == want
+    folder = tempfile.mkdtemp(prefix="seed-")
+    for _ in range(2):
+        rows = seed.seed_index(spark, folder, n=25).collect()
+    assert len(rows) == 25 and len({r.doc_id for r in rows}) == 25
+    assert {json.loads(r.source)["test"] for r in rows} == {f"test{k}" for k in range(1, 26)}
