@@ -46,9 +46,10 @@ def prefer_disk_state(spark: SparkSession) -> None:
 def workspace(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory).  Only when neither is set, as in local
-    runs, a fresh local folder is created and registered as the checkpoint dir.
+    This is the folder named by the context's checkpoint directory or by
+    ``spark.checkpoint.dir``.  Only a local-mode session with neither set (a
+    test or a laptop run) gets a fresh local folder.  A cluster without one is
+    refused, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -57,7 +58,12 @@ def workspace(spark: SparkSession) -> str:
             path = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             path = None
+        if path:
+            sc.setCheckpointDir(path)
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares (for example on HDFS "
+                               "or object storage); checkpoints and job outputs are written below it")
         path = tempfile.mkdtemp(prefix="lodestream-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path
