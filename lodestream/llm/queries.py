@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import common, exact_dedup, secrets, simhash
+from . import common, exact_dedup, quality, secrets, simhash, toxicity
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +25,26 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are two or fewer bits apart."""
     return simhash.near_duplicates(common.table(spark, root, "documents")).drop("digest")
+
+
+def _scored(docs: DataFrame, score, threshold: float) -> DataFrame:
+    rows = docs.select("doc_id", _test_quarter(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _test_quarter(doc_id):
+    return common.held_out(doc_id, 4, 2)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs, labels = common.table(spark, root, "documents"), common.table(spark, root, "labels")
+    model = toxicity.fit(docs, labels, _test_quarter)
+    return _scored(docs, toxicity.score(F.col("text"), model), 0.3)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being good text."""
+    docs, labels = common.table(spark, root, "documents"), common.table(spark, root, "labels")
+    model = quality.fit(docs, labels, _test_quarter)
+    return _scored(docs, quality.score(F.col("text"), model), 0.7)
