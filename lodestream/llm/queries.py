@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import common, exact_dedup, quality, secrets, simhash, toxicity
+from . import bpe, common, exact_dedup, quality, secrets, simhash, toxicity
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +50,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = common.table(spark, root, "documents"), common.table(spark, root, "labels")
     model = quality.fit(docs, labels, _test_quarter)
     return _scored(docs, quality.score(F.col("text"), model), 0.7)
+
+
+def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document encoded to token ids and decoded again.
+
+    ``vocabulary`` is the vocabulary file; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    words = bpe.Vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = common.table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), words).alias("ids"))
+    return rows.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode(bpe.decode(F.col("ids"), words), "UTF-8"), 256).alias("decoded_sha256"))
