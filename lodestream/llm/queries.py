@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, common, exact_dedup, quality, secrets, simhash, toxicity
+from . import bpe, common, exact_dedup, language, quality, secrets, simhash, toxicity
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +62,11 @@ def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = No
     return rows.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode(bpe.decode(F.col("ids"), words), "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs, test = common.table(spark, root, "documents"), lambda doc_id: common.held_out(doc_id, 3, 1)
+    found = language.guess(F.col("text"), language.fit(docs, test))
+    return (docs.select("doc_id", test(F.col("doc_id")).alias("held_out"), found.alias("g"))
+            .select("doc_id", "held_out", F.col("g.lang").alias("lang_pred"), F.col("g.score").alias("score")))
