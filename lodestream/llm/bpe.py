@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -133,6 +134,13 @@ class Vocabulary:
             return [w for w in regex.split(r"\p{White_Space}+", text) if w]
         return text.split()
 
+    def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each distinct word: text in lower case and NFC without white space."""
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        mixed = {w: self.cut.findall(w) for w in set(words).difference(plain)}
+        ids = self.encode_pieces([*plain, *{p for x in mixed.values() for p in x}.difference(plain)])
+        return {w: ids[w] for w in plain} | {w: b"".join(map(ids.__getitem__, x)) for w, x in mixed.items()}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
         split = []
@@ -144,9 +152,7 @@ class Vocabulary:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {}
                 new = {w for parts in split for p in parts if isinstance(p, list) for w in p}
-            pieces = {w: [w] if w.isascii() and w.isalpha() else self.cut.findall(w) for w in new}
-            ids = self.encode_pieces(sorted({p for x in pieces.values() for p in x}))
-            self.known.update((w, ids[x[0]] if len(x) == 1 else b"".join(map(ids.__getitem__, x))) for w, x in pieces.items())
+            self.known.update(self.encode_words(new))
         of = self.known.__getitem__
         special = {s: i.to_bytes(4, "little") for s, i in self.special.items()}
         return [b"".join(special[p] if isinstance(p, str) else b"".join(map(of, p)) for p in parts) for parts in split]

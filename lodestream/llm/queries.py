@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, common, exact_dedup, language, quality, secrets, simhash, toxicity
+from . import bpe, common, exact_dedup, language, perplexity, quality, secrets, simhash, toxicity
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +57,7 @@ def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = No
 
     ``vocabulary`` is the vocabulary file; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    words = bpe.Vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = _word_vocabulary(vocabulary)
     rows = common.table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), words).alias("ids"))
     return rows.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
@@ -70,3 +70,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     found = language.guess(F.col("text"), language.fit(docs, test))
     return (docs.select("doc_id", test(F.col("doc_id")).alias("held_out"), found.alias("g"))
             .select("doc_id", "held_out", F.col("g.lang").alias("lang_pred"), F.col("g.score").alias("score")))
+
+
+def text_likelihood(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's log10 probability under word counts and under an attention model, learned from six sevenths."""
+    return perplexity.score(common.table(spark, root, "documents"), lambda doc_id: common.held_out(doc_id, 7, 2),
+                            _word_vocabulary(vocabulary))
+
+
+def _word_vocabulary(path: str | None) -> bpe.Vocabulary:
+    return bpe.Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
