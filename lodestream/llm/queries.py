@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, common, exact_dedup, language, perplexity, quality, secrets, simhash, toxicity
+from . import bpe, common, exact_dedup, language, leaks, perplexity, quality, secrets, simhash, toxicity
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -80,3 +80,8 @@ def text_likelihood(spark: SparkSession, root: str, vocabulary: str | None = Non
 
 def _word_vocabulary(path: str | None) -> bpe.Vocabulary:
     return bpe.Vocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark passage, as it is or with other numbers, names or units."""
+    return leaks.leaked_passages(common.table(spark, root, "documents"), common.table(spark, root, "benchmark")).drop("digest")
