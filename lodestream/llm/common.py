@@ -31,14 +31,32 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
+#: Documents to drop that may be sent to every task; more are joined by a shuffle.
+SENT = 200_000
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each row as a struct ``r``, beside the two columns that identify its document."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("r"))
+    return rows.select("r", _name(F.col("r.doc_id")).alias("k"), text_digest(F.col("r.text")).alias("d"))
+
+
+def _name(doc_id: Column) -> Column:
+    return F.coalesce(doc_id.cast("string"), F.lit(""))
+
+
 def keep_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` named by (doc_id, digest) in ``chosen``, one for each, with their own columns only.
+    """The documents that ``chosen`` (doc_id, digest) names, with all their own columns.
 
-    A null doc_id matches a null one.  Rows that agree in doc_id and text are one document and leave one row.
+    Rows that agree in doc_id and text are one document and leave one row.
     """
-    names = docs.columns
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("r"))
-    keyed = keyed.select("r", F.col("r.doc_id").alias("k"), text_digest(F.col("r.text")).alias("d"))
-    chosen = chosen.select(F.col("doc_id").alias("ck"), F.col("digest").alias("cd")).distinct()
-    kept = keyed.join(chosen, F.col("k").eqNullSafe(F.col("ck")) & (F.col("d") == F.col("cd")), "left_semi")
+    chosen = chosen.select(_name(F.col("doc_id")).alias("k"), F.col("digest").alias("d"))
+    kept = _keyed(docs).join(chosen, ["k", "d"], "left_semi")
     return kept.groupBy("k", "d").agg(F.first("r").alias("r")).select("r.*")
+
+
+def drop_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
+    """The documents that ``named`` (doc_id, digest) doesn't name, with all their own columns."""
+    named = saved(named.select(_name(F.col("doc_id")).alias("k"), F.col("digest").alias("d")).distinct())
+    few = named.limit(SENT + 1).count() <= SENT
+    return _keyed(docs).join(F.broadcast(named) if few else named, ["k", "d"], "left_anti").select("r.*")

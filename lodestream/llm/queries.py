@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, common, exact_dedup, language, leaks, perplexity, quality, secrets, simhash, toxicity
+from . import (bpe, common, exact_dedup, language, leaks, page_text, perplexity, quality, secrets, simhash,
+               toxicity)
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +86,8 @@ def _word_vocabulary(path: str | None) -> bpe.Vocabulary:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark passage, as it is or with other numbers, names or units."""
     return leaks.leaked_passages(common.table(spark, root, "documents"), common.table(spark, root, "benchmark")).drop("digest")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(common.table(spark, root, "pages"))
