@@ -9,6 +9,8 @@ the executors.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ INVALID_UTF8 = "invalid_utf8"
 MALFORMED_JSON = "malformed_json"
 WRONG_SHAPE = "wrong_shape"
 
+# Closes a text that is being parsed; new in every process.
+_MARK = uuid.uuid4().hex
 JSON_WHITESPACE = " \t\r\n"
 # The UTF-8 byte-order mark, as hex.
 UTF8_BOM_HEX = "EFBBBF"
@@ -44,23 +48,21 @@ def decode_utf8(body) -> Column:
 def strip_leading_bom(body) -> Column:
     """Body bytes without one leading UTF-8 byte-order mark (others untouched)."""
     b = _col(body)
-    return F.when(F.substring(b, 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX)), F.substring(b, 4, 1 << 30)).otherwise(b)
+    return F.when(F.substring(b, 1, 3) == F.unhex(F.lit(UTF8_BOM_HEX)), F.substring(b, F.lit(4), F.length(b))).otherwise(b)
 
 
 def parse_exact(text) -> Column:
     """Parse text that must hold exactly one JSON value; null otherwise.
 
     ``try_parse_json`` stops after the first value and ignores what follows, so
-    the text is parsed wrapped as ``[text]`` (which must give one element) and
-    checked again wrapped as ``{"v":text}``: content after the value breaks one
-    of the two wrappers.  Leading byte-order marks and NaN fail both.
+    the text is parsed as ``[text,"<mark>"]`` with a mark that no text can know.
+    Exactly two elements, the mark last, mean that the text is one value.
+    Leading byte-order marks and NaN fail.  The parse is bound to a lambda
+    variable, so it runs once however often its result is read.
     """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    items = wrapped.try_cast("array<variant>")
-    single = F.array_size(items) == 1
-    closed = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}"))).isNotNull()
-    return F.when(single & closed, F.get(items, 0))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_MARK}"]')))
+    closed = lambda items: (F.array_size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == _MARK)
+    return F.get(F.transform(F.array(wrapped.try_cast("array<variant>")), lambda i: F.when(closed(i), F.get(i, 0))), 0)
 
 
 def leading_char(text) -> Column:

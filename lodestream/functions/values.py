@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # schema_of_variant names of the JSON integer types.
 _INTEGER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # ISO-8601 date-time with a zone designator; fractions of any length.
-ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
-DIGITS = r"^[+-]?\d+$"
+ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)\z"
+DIGITS = r"^[+-]?\d+\z"
+# Epoch seconds of the years 1 to 9999; other numbers are no times.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
 def _col(c) -> Column:
@@ -98,13 +100,23 @@ def as_iso_time(value) -> Column:
     return iso_time(as_string(value))
 
 
+def epoch_seconds(number: Column) -> Column:
+    """TIMESTAMP from whole epoch seconds; null outside the years 1 to 9999."""
+    return F.when(number.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(number))
+
+
+def epoch_millis(number: Column) -> Column:
+    """TIMESTAMP from whole epoch milliseconds; null outside the years 1 to 9999."""
+    return F.when(number.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(number))
+
+
 def as_time(value) -> Column:
     """TIMESTAMP from ISO-8601 text with a zone or an integer of epoch milliseconds."""
     v = _col(value)
     schema = F.schema_of_variant(v)
     return (
         F.when(schema == F.lit("STRING"), iso_time(F.try_variant_get(v, "$", "string")))
-        .when(schema.isin(*_INTEGER_SCHEMAS), F.timestamp_millis(F.try_variant_get(v, "$", "bigint")))
+        .when(schema.isin(*_INTEGER_SCHEMAS), epoch_millis(F.try_variant_get(v, "$", "bigint")))
     )
 
 

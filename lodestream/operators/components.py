@@ -24,7 +24,7 @@ def ipv4_order(c: Column) -> Column:
     """
     parts = F.split(c, r"\.")
     octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
-    valid = (F.array_size(parts) == 4) & c.rlike(r"^\d{1,3}(\.\d{1,3}){3}$")
+    valid = (F.array_size(parts) == 4) & c.rlike(r"^\d{1,3}(\.\d{1,3}){3}\z")
     for o in octets:
         valid = valid & o.between(0, 255)
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
@@ -61,13 +61,14 @@ def connected_components(edges: DataFrame, order_key=ipv4_order, max_rounds: int
     keyed = edges.select(order_key(F.col("a")).alias("u"), order_key(F.col("b")).alias("v"))
     vertices = keyed.select(F.col("u").alias("id")).unionByName(keyed.select(F.col("v").alias("id"))) \
         .distinct().checkpoint()
-    e = _symmetric(keyed).checkpoint()
+    e, seen = _symmetric(keyed).checkpoint(), None
     for _ in range(max_rounds):
-        nxt = _symmetric(_small_star(_symmetric(_large_star(e)))).checkpoint()
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = _symmetric(_small_star(_symmetric(_large_star(e)))).checkpoint()
+        # A round that changes no edge leaves their number and the sum of their hashes as they were.
+        state = e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
             break
+        seen = state
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = e.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("id"), F.least("m", "u").alias("label"))

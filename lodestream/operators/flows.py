@@ -50,7 +50,7 @@ def typed_tuples(df: DataFrame, tuple_col: str = "tuple") -> DataFrame:
 
     return (df.filter(F.array_size(parts) == 13)
               .select(*[c for c in df.columns if c != tuple_col],
-                      F.timestamp_seconds(p[0].try_cast("bigint")).alias("flow_time"),
+                      V.epoch_seconds(p[0].try_cast("bigint")).alias("flow_time"),
                       p[1].alias("src_ip"), p[2].alias("dst_ip"),
                       p[3].try_cast("int").alias("src_port"), p[4].try_cast("int").alias("dst_port"),
                       p[5].alias("protocol"), p[6].alias("direction"), p[7].alias("decision"),

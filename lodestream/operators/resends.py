@@ -6,6 +6,8 @@ but pandas to run it.
 
 from __future__ import annotations
 
+import bisect
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,7 +16,9 @@ from pyspark import cloudpickle
 # this much older.
 RESEND_WINDOW_SECONDS = 600
 OUTPUT_SCHEMA = "hub STRING, partition STRING, sequence_number BIGINT, enqueued_time TIMESTAMP"
-STATE_SCHEMA = "last_kept TIMESTAMP"
+STATE_SCHEMA = "kept ARRAY<BIGINT>"
+# How far back kept times are remembered, and how long a body that isn't sent again is.
+MEMORY_SECONDS = 7 * 24 * 3600
 
 
 def keep_first_sends(key, chunks, state):
@@ -22,8 +26,9 @@ def keep_first_sends(key, chunks, state):
 
     Messages of one key within a micro-batch are taken in (enqueued_time,
     partition, sequence_number) order; a micro-batch is bounded by the
-    source's rate limit.  The state is the last kept enqueue time only, and it
-    times out once the watermark passes that time plus the window.
+    source's rate limit.  The state is the enqueue times kept so far, in
+    microseconds.  A late message is judged by those at or before its own time.
+    One that comes after its body was forgotten is kept, never lost.
     """
     if state.hasTimedOut:
         state.remove()
@@ -32,26 +37,23 @@ def keep_first_sends(key, chunks, state):
     if not frames:
         return
     batch = pd.concat(frames).sort_values(["enqueued_time", "partition", "sequence_number"])
-    times = batch["enqueued_time"].to_numpy()
-    window = np.timedelta64(RESEND_WINDOW_SECONDS, "s")
+    times = batch["enqueued_time"].to_numpy().astype("datetime64[us]").astype(np.int64)
+    window = RESEND_WINDOW_SECONDS * 1_000_000
+    kept = list(state.get[0]) if state.exists else []
     keep = np.zeros(len(times), dtype=bool)
     # Each kept message hides the ones up to `window` after it; jump straight to
     # the first message past that, so the loop runs once per kept message.
-    last = None
     i = 0
-    if state.exists:
-        last = pd.Timestamp(state.get[0])
-        if last.tzinfo is not None:
-            last = last.tz_convert(None)
-        i = int(np.searchsorted(times, last.to_datetime64() + window, side="right"))
     while i < len(times):
-        keep[i] = True
-        last = pd.Timestamp(times[i])
-        i = int(np.searchsorted(times, times[i] + window, side="right"))
-    if last is None:
-        return
-    state.update((last.to_pydatetime(),))
-    state.setTimeoutTimestamp(int(last.timestamp() * 1000) + RESEND_WINDOW_SECONDS * 1000)
+        now = int(times[i])
+        before = bisect.bisect_right(kept, now)
+        if before and now - kept[before - 1] <= window:
+            i = int(np.searchsorted(times, kept[before - 1] + window, side="right"))
+        else:
+            keep[i] = True
+            kept.insert(before, now)
+    state.update(([t for t in kept if t >= kept[-1] - MEMORY_SECONDS * 1_000_000],))
+    state.setTimeoutDuration(MEMORY_SECONDS * 1000)
     yield batch.loc[keep, ["hub", "partition", "sequence_number", "enqueued_time"]]
 
 

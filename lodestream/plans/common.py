@@ -23,8 +23,6 @@ def hub_messages(spark: SparkSession, root: str, hubs=None, columns=None) -> Dat
         df = df.filter(F.col("hub").isin(*hubs))
     if columns is not None:
         df = df.select(*columns)
-    if "body" in df.columns:
-        df = hub.spread_positions(df)
     return df
 
 

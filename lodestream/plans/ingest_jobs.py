@@ -2,7 +2,8 @@
 
 Each job reads the messages table as a file stream, drains what is available
 and returns its target read back.  On a live hub the same function runs with a
-continuous trigger against the hub's stream.
+continuous trigger against the hub's stream.  With the ``folder`` of an earlier
+run, a job goes on where that run ended.
 """
 
 from __future__ import annotations
@@ -21,23 +22,23 @@ COLLECTION_COLUMNS = ["partition", "sequence_number", "_key", "processor", "date
 
 
 def _run_feed(spark: SparkSession, root: str, feed: ingest.Feed, stream: DataFrame | None = None,
-              after_write=None) -> ingest.FeedFolders:
+              after_write=None, folder: str | None = None) -> ingest.FeedFolders:
     session.prepare(spark)
-    folders = ingest.FeedFolders(session.run_folder(spark, f"feed-{feed.name}"))
+    folders = ingest.FeedFolders(folder or session.run_folder(spark, f"feed-{feed.name}"))
     if stream is None:
         stream = hub.message_stream(spark, root, max_files_per_trigger=feed.max_files_per_trigger)
     return ingest.run(spark, stream, feed, folders, after_write)
 
 
-def activity_log_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+def activity_log_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK, folder: str | None = None) -> DataFrame:
     """Activity-log messages into collection aclog_docs, one stamped document per valid object."""
-    f = _run_feed(spark, root, ingest.Feed("aclog", "aclog", payloads.OBJECT, "aclog_docs", clock=clock))
+    f = _run_feed(spark, root, ingest.Feed("aclog", "aclog", payloads.OBJECT, "aclog_docs", clock=clock), folder=folder)
     return ingest.read_collection(spark, f).select(*COLLECTION_COLUMNS)
 
 
-def linux_diag_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+def linux_diag_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK, folder: str | None = None) -> DataFrame:
     """Linux syslog messages into collection lad_docs."""
-    f = _run_feed(spark, root, ingest.Feed("lad", "lad", payloads.OBJECT, "lad_docs", clock=clock))
+    f = _run_feed(spark, root, ingest.Feed("lad", "lad", payloads.OBJECT, "lad_docs", clock=clock), folder=folder)
     return ingest.read_collection(spark, f).select(*COLLECTION_COLUMNS)
 
 
@@ -48,15 +49,15 @@ def windows_documents(df: DataFrame) -> DataFrame:
                      F.array_size(records).cast("int").alias("record_count"), "document")
 
 
-def windows_diag_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+def windows_diag_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK, folder: str | None = None) -> DataFrame:
     """Windows diagnostic messages into collection wad_docs, records kept whole."""
-    f = _run_feed(spark, root, ingest.Feed("wad", "wad", payloads.OBJECT, "wad_docs", clock=clock))
+    f = _run_feed(spark, root, ingest.Feed("wad", "wad", payloads.OBJECT, "wad_docs", clock=clock), folder=folder)
     return windows_documents(ingest.read_collection(spark, f))
 
 
-def flow_log_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK) -> DataFrame:
+def flow_log_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK, folder: str | None = None) -> DataFrame:
     """Flow-log array messages into collection nw_docs, one document per element."""
-    f = _run_feed(spark, root, ingest.Feed("nw", "nw", payloads.ARRAY, "nw_docs", clock=clock))
+    f = _run_feed(spark, root, ingest.Feed("nw", "nw", payloads.ARRAY, "nw_docs", clock=clock), folder=folder)
     return ingest.read_collection(spark, f).select(
         "partition", "sequence_number", "element_pos", "_key", "processor", "date_processed", "document")
 

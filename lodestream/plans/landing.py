@@ -72,12 +72,10 @@ FILE_DOC_SCHEMA = ("path STRING, modification_time TIMESTAMP, line_no INT, _key
                    "date_processed STRING, document STRING, writer STRING, batch_id BIGINT")
 
 
-def _run_file_stream(spark, root, name, handle, before=None) -> str:
+def _run_file_stream(spark, root, name, handle, folder=None) -> str:
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    folder = session.run_folder(spark, name)
-    if before is not None:
-        before(folder)
+    folder = folder or session.run_folder(spark, name)
     stream = L.json_files(L.file_stream(spark, root))
     q = (stream.writeStream.queryName(f"{name}_{folder.rsplit('-', 1)[-1]}")
          .foreachBatch(lambda df, bid: handle(df, bid, folder))
@@ -86,8 +84,11 @@ def _run_file_stream(spark, root, name, handle, before=None) -> str:
     return folder
 
 
-def landing_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Newly arrived JSON-lines files as a stream of raw lines with their file of origin."""
+def landing_json_lines(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Newly arrived JSON-lines files as a stream of raw lines with their file of origin.
+
+    With the ``folder`` of an earlier run, files that it has read are not read again.
+    """
     def handle(batch, batch_id, folder):
         cached = batch.persist()
         try:
@@ -96,13 +97,18 @@ def landing_json_lines(spark: SparkSession, root: str) -> DataFrame:
         finally:
             cached.unpersist()
 
-    folder = _run_file_stream(spark, root, "landing-lines", handle)
+    folder = _run_file_stream(spark, root, "landing-lines", handle, folder)
     rows = spark.read.schema(LINE_SCHEMA).parquet(f"{folder}/lines")
     return newest_version_rows(rows).select("path", "modification_time", "line_no", "line")
 
 
-def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str) -> str:
-    """Run the file ingestion stream to completion; returns its folder."""
+def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str, folder: str | None = None) -> DataFrame:
+    """Run the file ingestion stream to completion; returns what it has written to the collection."""
+    session.prepare(spark)
+    folder = folder or session.run_folder(spark, "landing-ingest")
+    writer = folder.rstrip("/").rsplit("/", 1)[-1]
+    target = sinks.Target(spark, "telemetry", collection, f"{folder}/collection", FILE_DOC_SCHEMA)
+
     def handle(batch, batch_id, folder):
         session.prepare(batch.sparkSession)
         cached = batch.persist()
@@ -115,9 +121,9 @@ def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str) -
                 "path", "modification_time", "line_no", key.alias("_key"),
                 F.lit(D.PROCESSOR_LABEL).alias("processor"), D.processed_at(clock).alias("date_processed"),
                 D.stamp(F.col("doc"), key, clock).alias("document"))
-            sinks.write_batch_partition(docs, f"{folder}/collection", "files", batch_id)
+            target.write_batch(docs, writer, batch_id)
             bad = rows.filter(F.col("doc").isNull()).select(
-                "path", "line_no", "line", F.lit(payloads.MALFORMED_JSON).alias("reason"))
+                "path", "modification_time", "line_no", "line", F.lit(payloads.MALFORMED_JSON).alias("reason"))
             sinks.write_batch_partition(bad, f"{folder}/quarantine", "files", batch_id)
             sinks.overwrite_snapshot(rows.select("path", "line_no", "line"), f"{folder}/snapshot")
         finally:
@@ -125,18 +131,17 @@ def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str) -
                 rows.unpersist()
             cached.unpersist()
 
-    def ensure(folder):
-        sinks.ensure_collection(spark, "telemetry", collection, f"{folder}/collection",
-                                FILE_DOC_SCHEMA, partitioned_by=("writer", "batch_id"))
-
-    return _run_file_stream(spark, root, "landing-ingest", handle, before=ensure)
+    _run_file_stream(spark, root, "landing-ingest", handle, folder)
+    return target.written_by(writer)
 
 
 def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
-                         collection: str = "file_docs") -> DataFrame:
-    """Store one stamped document per valid line of newly arrived files in a collection."""
-    folder = _ingest_files(spark, root, clock, collection)
-    docs = spark.read.schema(FILE_DOC_SCHEMA).parquet(f"{folder}/collection")
+                         collection: str = "file_docs", folder: str | None = None) -> DataFrame:
+    """Store one stamped document per valid line of newly arrived files in a collection.
+
+    With the ``folder`` of an earlier run, files that it has stored are not stored again.
+    """
+    docs = _ingest_files(spark, root, clock, collection, folder)
     return newest_version_rows(docs).select("path", "line_no", "_key", "processor", "date_processed", "document")
 
 
@@ -144,23 +149,22 @@ COMPACT_SCHEMA = ("path STRING, modification_time TIMESTAMP, line_no INT, _key S
                   "date_processed STRING, document STRING")
 
 
-def compact_file_collection(spark: SparkSession, collection_folder: str, target: str) -> DataFrame:
-    """Rewrite a merge-on-read file collection as one row per (path, line_no).
+def compact_file_collection(docs: DataFrame, target: str) -> DataFrame:
+    """Rewrite the rows of a merge-on-read file collection as one row per (path, line_no).
 
     Every re-listing of a blob adds its lines again under the same keys, so
     reads keep each path's newest version.  Compaction does that once and
     writes the result to ``target`` (a new folder, never the collection
     itself), after which reads need no newest-version step.
     """
-    docs = spark.read.schema(FILE_DOC_SCHEMA).parquet(collection_folder)
     newest = newest_version_rows(docs).drop("writer", "batch_id")
     sinks.write_table(newest.repartition("path"), target)
-    return spark.read.schema(COMPACT_SCHEMA).parquet(target)
+    return docs.sparkSession.read.schema(COMPACT_SCHEMA).parquet(target)
 
 
 def collection_compaction(spark: SparkSession, root: str, clock: str = RUN_CLOCK,
                           collection: str = "file_docs") -> DataFrame:
     """Ingest newly arrived files, then compact the collection to one copy per line."""
-    folder = _ingest_files(spark, root, clock, collection)
-    out = compact_file_collection(spark, f"{folder}/collection", f"{folder}/compacted")
+    docs = _ingest_files(spark, root, clock, collection)
+    out = compact_file_collection(docs, f"{session.run_folder(spark, 'compacted')}/rows")
     return out.select("path", "line_no", "modification_time", "_key", "processor", "date_processed", "document")

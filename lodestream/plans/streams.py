@@ -1,7 +1,8 @@
 """Stream-only jobs: envelope reads, event tails, windowed counts, resend dropping, index follow.
 
 Each job runs as a Structured Streaming query with a checkpoint, drains what is
-available and returns its sink read back.
+available and returns its sink read back.  A job given the ``folder`` of an
+earlier run goes on where that run ended; without one it starts a new folder.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ def _drain(writer, checkpoint: str):
     return q
 
 
-def envelope_read(spark: SparkSession, root: str) -> DataFrame:
+def envelope_read(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The event stream read with its declared envelope schema, exactly as delivered."""
     session.prepare(spark)
-    folder = session.run_folder(spark, "envelopes")
+    folder = folder or session.run_folder(spark, "envelopes")
     stream = hub.message_stream(spark, root, hub.ENVELOPE_SCHEMA)
     _drain(stream.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")
     return spark.read.schema(hub.ENVELOPE_SCHEMA).parquet(f"{folder}/rows")
@@ -46,19 +47,22 @@ def tail_lines(df: DataFrame) -> DataFrame:
     return decoded.select(*hub.POSITION, F.format_string(TAIL_LINE, F.col("text"), F.col("partition")).alias("line"))
 
 
-def event_tail(spark: SparkSession, root: str) -> DataFrame:
+def event_tail(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """A running tail of all hubs: one text line per event, appended to a text sink."""
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    folder = session.run_folder(spark, "event-tail")
-    stream = ingest.deduplicated(hub.message_stream(spark, root))
+    folder = folder or session.run_folder(spark, "event-tail")
+    stream = hub.message_stream(spark, root)
 
     def handle(batch, batch_id):
-        lines = tail_lines(batch).persist()
+        fresh = ingest.unseen(batch, f"{folder}/positions", batch_id).persist()
+        lines = tail_lines(fresh).persist()
         try:
             lines.select("line").write.mode("overwrite").text(f"{folder}/tail/batch_id={batch_id}")
             sinks.write_batch_partition(lines, f"{folder}/rows", "tail", batch_id)
+            ingest.remember(fresh, f"{folder}/positions", batch_id)
         finally:
+            fresh.unpersist()
             lines.unpersist()
 
     _drain(stream.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
@@ -69,60 +73,69 @@ def event_tail(spark: SparkSession, root: str) -> DataFrame:
 WINDOW = "5 minutes"
 
 
-def windowed_record_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+def windowed_record_counts_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Streaming count of diagnostic records per five-minute event-time window and level.
 
-    Counts are kept in the stream's state store (complete mode), so a late
-    record still lands in its window and a restart keeps the counts.
+    Each micro-batch adds its own counts, and a window's count is their sum.  So
+    a record still lands in its window however late it comes, and a restart
+    keeps the counts.
     """
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    folder = session.run_folder(spark, "record-windows")
-    stream = ingest.deduplicated(hub.message_stream(spark, root).filter(F.col("hub") == "wad"))
-    good = payloads.keep_good(payloads.with_classification(stream, shape=payloads.OBJECT))
-    recs = R.with_record_columns(R.explode_records(good.select("doc")), ["record_time", "level"])
-    counts = (recs.filter(F.col("record_time").isNotNull())
-                  .groupBy(F.window("record_time", WINDOW), "level").agg(F.count(F.lit(1)).alias("records")))
+    folder = folder or session.run_folder(spark, "record-windows")
+    stream = hub.message_stream(spark, root).filter(F.col("hub") == "wad")
 
     def handle(batch, batch_id):
-        out = batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                           "level", "records")
-        out.write.mode("overwrite").parquet(f"{folder}/counts")
+        fresh = ingest.unseen(batch, f"{folder}/positions", batch_id).persist()
+        try:
+            good = payloads.keep_good(payloads.with_classification(fresh, shape=payloads.OBJECT))
+            recs = R.with_record_columns(R.explode_records(good.select("doc")), ["record_time", "level"])
+            counts = (recs.filter(F.col("record_time").isNotNull())
+                          .groupBy(F.window("record_time", WINDOW), "level").agg(F.count(F.lit(1)).alias("records")))
+            out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                                "level", "records")
+            sinks.write_batch_partition(out, f"{folder}/counts", "windows", batch_id)
+            ingest.remember(fresh, f"{folder}/positions", batch_id)
+        finally:
+            fresh.unpersist()
 
-    _drain(counts.writeStream.outputMode("complete").foreachBatch(handle), f"{folder}/checkpoint")
-    schema = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, records BIGINT"
-    return spark.read.schema(schema).parquet(f"{folder}/counts")
+    _drain(stream.writeStream.foreachBatch(handle), f"{folder}/checkpoint")
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, level STRING, records BIGINT, writer STRING, batch_id BIGINT"
+    return (spark.read.schema(schema).parquet(f"{folder}/counts").groupBy("window_start", "window_end", "level")
+            .agg(F.sum("records").alias("records")))
 
 
-def stream_drop_resent_bodies(spark: SparkSession, root: str) -> DataFrame:
+def stream_drop_resent_bodies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Drop messages a producer resent with the same body shortly after the original.
 
     Grouping is by (hub, SHA-256 of the body), so the state key stays small.
-    State per key is one timestamp, evicted by the enqueue-time watermark.
+    State per key is the times kept in its last week.  A replayed message has the
+    time of its original, so the same rule drops it.
     """
     session.prepare(spark)
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    folder = session.run_folder(spark, "resends")
-    stream = ingest.deduplicated(hub.message_stream(spark, root))
+    folder = folder or session.run_folder(spark, "resends")
+    session.prefer_disk_state(spark)
+    stream = hub.message_stream(spark, root)
     with_body = stream.filter(F.col("body").isNotNull()).select(
         *hub.POSITION, "enqueued_time", F.sha2("body", 256).alias("digest"))
     kept = with_body.groupBy("hub", "digest").applyInPandasWithState(
         resends.keep_first_sends, resends.OUTPUT_SCHEMA, resends.STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    nulls = stream.filter(F.col("body").isNull()).select(*hub.POSITION, "enqueued_time")
+        GroupStateTimeout.ProcessingTimeTimeout)
+    nulls = stream.filter(F.col("body").isNull()).select(*hub.POSITION, "enqueued_time").dropDuplicates(hub.POSITION)
     out = kept.unionByName(nulls)
     _drain(out.writeStream.format("parquet").option("path", f"{folder}/kept"), f"{folder}/checkpoint")
     return spark.read.schema(resends.OUTPUT_SCHEMA).parquet(f"{folder}/kept")
 
 
-def index_stream_read(spark: SparkSession, root: str, index: str = "diag-raw") -> DataFrame:
+def index_stream_read(spark: SparkSession, root: str, index: str = "diag-raw", folder: str | None = None) -> DataFrame:
     """Follow an append-only index export as a stream; every document is emitted once.
 
     The file source records consumed files in the checkpoint and the file sink
     commits each batch once, so a restart repeats no document.
     """
     session.prepare(spark)
-    folder = session.run_folder(spark, "index-follow")
+    folder = folder or session.run_folder(spark, "index-follow")
     stream = stream_table(spark, table_path(root, "index_hits"), HIT_SCHEMA)
     out = stream.filter(F.col("index_name") == index).select("doc_id", decoded_field().alias("decoded_field"))
     _drain(out.writeStream.format("parquet").option("path", f"{folder}/rows"), f"{folder}/checkpoint")

@@ -30,12 +30,15 @@ MAX_PARTITIONS = 100_000
 
 
 def kafka_options(namespace: str, hub: str, connection_string: str, consumer_group: str | None = None,
-                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> dict:
+                  starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None,
+                  fail_on_data_loss: bool = True) -> dict:
     """Kafka source options for an event hub's Kafka endpoint.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON built by
     :func:`starting_offsets_json`.  A bound on offsets per trigger keeps
     micro-batches, and the state each one touches, of a predictable size.
+    A stream whose next offsets have expired stops, unless ``fail_on_data_loss``
+    is false: it then goes on with the oldest ones left.
     Progress lives in the stream checkpoint, not in the hub's consumer group;
     name ``consumer_group`` (for example ``$Default``) only where the hub's
     access rules require one, and never share it between running queries.
@@ -51,7 +54,7 @@ def kafka_options(namespace: str, hub: str, connection_string: str, consumer_gro
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.sasl.jaas.config": jaas,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
     if consumer_group:
         opts["kafka.group.id"] = consumer_group

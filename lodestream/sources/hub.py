@@ -78,21 +78,6 @@ def distinct_positions(df: DataFrame, extra_keys=()) -> DataFrame:
     return df.dropDuplicates(POSITION + list(extra_keys))
 
 
-def spread_positions(df: DataFrame) -> DataFrame:
-    """Hash-partition a narrow scan by position before per-message work.
-
-    A scan with fewer partitions than the cluster has task slots (a single
-    large file, one row group) would parse every body in a few tasks.  Hash
-    partitioning on the position spreads that work, and the later dedupe by
-    position is already clustered on those keys, so it adds no second
-    exchange.  Wide scans are left alone: they parse where the data lands.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(max(slots, 1), *POSITION)
-
-
 def checkpoints(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "consumer_checkpoints"), CHECKPOINT_SCHEMA)
 

@@ -40,23 +40,19 @@ def json_files(df: DataFrame) -> DataFrame:
 def text_of(content: str = "content") -> Column:
     """File content as text with a leading byte-order mark removed."""
     t = F.col(content).cast("string")
-    return F.when(t.startswith(BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
+    return F.when(t.startswith(BOM), F.substring(t, F.lit(2), F.length(t))).otherwise(t)
 
 
 def pieces(content: str = "content") -> Column:
-    """Content split at LF (the last piece is what follows the last LF)."""
-    return F.split(text_of(content), "\n", -1)
-
-
-def strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    """Content split at LF with one CR before it (the last piece is what follows the last LF)."""
+    return F.split(text_of(content), "\r?\n", -1)
 
 
 def complete_line_count(content: str = "content") -> Column:
     """Non-empty lines that end with LF; a trailing half-written line is not counted."""
     p = pieces(content)
     complete = F.slice(p, 1, F.greatest(F.size(p) - 1, F.lit(0)))
-    return F.size(F.filter(complete, lambda x: strip_cr(x) != F.lit(""))).cast("bigint")
+    return F.size(F.filter(complete, lambda x: x != F.lit(""))).cast("bigint")
 
 
 def newest_per_path(df: DataFrame) -> DataFrame:
@@ -88,5 +84,5 @@ def lines(df: DataFrame) -> DataFrame:
     """One row per non-empty line: path, modification_time, 1-based physical line_no, line."""
     exploded = df.select("path", "modification_time", F.posexplode(pieces()).alias("pos", "raw"))
     return (exploded.select("path", "modification_time", (F.col("pos") + 1).cast("int").alias("line_no"),
-                            strip_cr(F.col("raw")).alias("line"))
+                            F.col("raw").alias("line"))
                     .filter(F.col("line") != F.lit("")))

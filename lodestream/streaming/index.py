@@ -15,7 +15,7 @@ INDEX_SCHEMA = "doc_id STRING, source STRING, writer STRING, batch_id BIGINT"
 
 def id_from(*parts) -> F.Column:
     """A 20-character document id from the '|'-joined parts (base64 of SHA-256)."""
-    digest = F.unbase64(F.sha2(F.concat_ws("|", *[F.col(p).cast("string") for p in parts]), 256))
+    digest = F.unhex(F.sha2(F.concat_ws("|", *[F.col(p).cast("string") for p in parts]), 256))
     text = F.base64(digest)
     return F.substring(F.translate(text, "+/=", "-_"), 1, 20)
 

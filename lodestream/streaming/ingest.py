@@ -33,10 +33,6 @@ from ..functions import payloads
 from ..sources import hub
 from . import sinks
 
-# How long after a message's enqueue time a replayed copy may still arrive.
-# Dedup state older than this is dropped, so state stays bounded.
-REPLAY_HORIZON = "7 days"
-
 DOCUMENT_SCHEMA = StructType([
     StructField("hub", StringType()), StructField("partition", StringType()),
     StructField("sequence_number", LongType()), StructField("element_pos", IntegerType()),
@@ -61,12 +57,16 @@ BATCH_LOG_SCHEMA = StructType([
     StructField("batch_id", LongType()),
 ])
 
+POSITION_SCHEMA = "hub STRING, partition STRING, sequence_number BIGINT, writer STRING, batch_id BIGINT"
+
 RAW_SCHEMA = StructType([
     StructField("hub", StringType()), StructField("partition", StringType()),
     StructField("sequence_number", LongType()), StructField("decoded_field", StringType()),
     StructField("writer", StringType()), StructField("batch_id", LongType()),
 ])
 
+RAW_DDL = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+
 
 class BadMessageError(ValueError):
     """A feed set to fail on bad messages met one; its position and reason are in the message."""
@@ -115,6 +115,9 @@ class FeedFolders:
     quarantine: str = field(init=False)
     batches: str = field(init=False)
     snapshot: str = field(init=False)
+    positions: str = field(init=False)
+    # The named table behind ``collection``, once the feed has started.
+    target: sinks.Target | None = field(init=False, default=None)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
@@ -122,6 +125,7 @@ class FeedFolders:
         self.quarantine = f"{self.root}/quarantine"
         self.batches = f"{self.root}/batches"
         self.snapshot = f"{self.root}/snapshot"
+        self.positions = f"{self.root}/positions"
         self.checkpoint = f"{self.root}/checkpoint"
 
     @property
@@ -175,10 +179,12 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
     """
     spark = batch.sparkSession
     session.prepare(spark)
-    cached = classify(batch, feed).persist()
+    fresh = unseen(batch, folders.positions, batch_id)
+    cached = classify(fresh, feed).persist()
     try:
         if feed.on_error == "fail":
-            first_bad = bad_rows(cached).select("partition", "sequence_number", "reason").first()
+            first_bad = bad_rows(cached) \
+                .orderBy("enqueued_time", "partition", "sequence_number").first()
             if first_bad is not None:
                 raise BadMessageError(f"feed {feed.name!r} batch {batch_id}: message at partition "
                                       f"{first_bad['partition']} sequence {first_bad['sequence_number']} "
@@ -188,8 +194,12 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
                            F.max("enqueued_time").alias("last"))
         writer = folders.writer
         out = raw_rows(c) if feed.shape == payloads.RAW else documents(c, feed)
-        sinks.write_batch_partition(out.observe(docs_n, F.count(F.lit(1)).alias("n")),
-                                    folders.collection, writer, batch_id)
+        out = out.observe(docs_n, F.count(F.lit(1)).alias("n"))
+        if folders.target is None:
+            sinks.write_batch_partition(out, folders.collection, writer, batch_id)
+        else:
+            folders.target.write_batch(out, writer, batch_id)
+        remember(cached, folders.positions, batch_id)
         sinks.write_batch_partition(bad_rows(cached).observe(bad_n, F.count(F.lit(1)).alias("n")),
                                     folders.quarantine, writer, batch_id)
         got = seen.get
@@ -218,11 +228,25 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
         cached.unpersist()
 
 
-def deduplicated(stream: DataFrame, horizon: str = REPLAY_HORIZON) -> DataFrame:
-    """Drop replayed copies of a position; state is kept for ``horizon`` of enqueue time."""
-    session.prefer_disk_state(stream.sparkSession)
-    return stream.withWatermark("enqueued_time", horizon) \
-        .dropDuplicates(hub.POSITION + ["enqueued_time"])
+def unseen(batch: DataFrame, positions: str, batch_id: int) -> DataFrame:
+    """One row for each position of a micro-batch that no earlier batch held, however late it comes.
+
+    Positions already taken are kept in the folder ``positions``.  Only files that overlap the batch's range of sequence
+    numbers are read from it.
+    """
+    fresh = batch.dropDuplicates(hub.POSITION)
+    if batch_id == 0:
+        return fresh
+    low, high = batch.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+    taken = sinks.read_back(batch.sparkSession, positions, POSITION_SCHEMA).filter(
+        (F.col("batch_id") != batch_id) & F.col("sequence_number").between(low, high))
+    return fresh.join(taken.select(*hub.POSITION), hub.POSITION, "left_anti")
+
+
+def remember(batch: DataFrame, positions: str, batch_id: int) -> None:
+    """Keep a batch's positions for :func:`unseen`; a batch that is run again replaces its own."""
+    rows = batch.select(*hub.POSITION).sortWithinPartitions("sequence_number")
+    sinks.write_batch_partition(rows, positions, "positions", batch_id)
 
 
 def start(stream: DataFrame, feed: Feed, folders: FeedFolders, after_write=None, available_now: bool = True):
@@ -230,12 +254,12 @@ def start(stream: DataFrame, feed: Feed, folders: FeedFolders, after_write=None,
     feed.validate()
     spark = stream.sparkSession
     session.prepare(spark)
-    # A batch without new data would only advance the dedup watermark; running
-    # it through the sinks would log an empty batch and blank the snapshot.
+    # A batch without new data would log an empty batch and blank the snapshot.
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    if feed.shape != payloads.RAW:
-        sinks.ensure_collection(spark, feed.database, feed.target, folders.collection, DOCUMENT_DDL)
-    source = deduplicated(stream.filter(F.col("hub") == F.lit(feed.hub)))
+    ddl = RAW_DDL if feed.shape == payloads.RAW else DOCUMENT_DDL
+    folders.target = sinks.Target(spark, feed.database, feed.target, folders.collection, ddl)
+    folders.collection = folders.target.location
+    source = stream.filter(F.col("hub") == F.lit(feed.hub))
     writer = (source.writeStream.queryName(f"ingest_{feed.name}_{folders.writer}")
               .foreachBatch(lambda df, bid: process_batch(df, bid, feed, folders, after_write))
               .option("checkpointLocation", folders.checkpoint))
@@ -251,11 +275,13 @@ def run(spark: SparkSession, stream: DataFrame, feed: Feed, folders: FeedFolders
 
 
 def read_collection(spark: SparkSession, folders: FeedFolders) -> DataFrame:
-    return sinks.read_back(spark, folders.collection, DOCUMENT_SCHEMA)
+    """What this run's writer has put into the feed's target."""
+    return sinks.read_back(spark, folders.collection, DOCUMENT_SCHEMA).filter(F.col("writer") == folders.writer)
 
 
 def read_raw(spark: SparkSession, folders: FeedFolders) -> DataFrame:
-    return sinks.read_back(spark, folders.collection, RAW_SCHEMA)
+    """What this run's writer has put into the feed's target."""
+    return sinks.read_back(spark, folders.collection, RAW_SCHEMA).filter(F.col("writer") == folders.writer)
 
 
 def read_quarantine(spark: SparkSession, folders: FeedFolders) -> DataFrame:

@@ -61,6 +61,29 @@ def ensure_collection(spark: SparkSession, database: str, collection: str, locat
     return name
 
 
+class Target:
+    """A named collection or index table that many runs write to, each under its own writer id.
+
+    The table is created when missing; an existing one keeps its location, its rows and its columns.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, name: str, location: str, schema_ddl: str):
+        self.spark, self.schema = spark, schema_ddl
+        self.name = ensure_collection(spark, database, name, location, schema_ddl)
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").filter(F.col("col_name") == "Location")
+        self.location = described.first()["data_type"]
+
+    def write_batch(self, df: DataFrame, writer: str, batch_id: int) -> None:
+        """Replace this writer's batch, and make its partition known to the table."""
+        write_batch_partition(df, self.location, writer, batch_id)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (writer='{writer}', batch_id={int(batch_id)}) "
+                       f"LOCATION '{self.location}/writer={writer}/batch_id={int(batch_id)}'")
+        self.spark.catalog.refreshTable(self.name)
+
+    def written_by(self, writer: str) -> DataFrame:
+        return read_back(self.spark, self.location, self.schema).filter(F.col("writer") == writer)
+
+
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a target with an explicit schema (a target that only saw empty batches has none to infer)."""
     return spark.read.schema(schema).parquet(path)

@@ -5,7 +5,7 @@ import random
 
 import pandas as pd
 
-from lodestream.operators.resends import RESEND_WINDOW_SECONDS, keep_first_sends
+from lodestream.operators.resends import MEMORY_SECONDS, RESEND_WINDOW_SECONDS, keep_first_sends
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -14,7 +14,7 @@ class FakeState:
     """Holds one group's state between calls, like Spark's GroupState."""
 
     def __init__(self):
-        self.value, self.timeout, self.hasTimedOut = None, None, False
+        self.value, self.duration, self.hasTimedOut = None, None, False
 
     @property
     def exists(self):
@@ -30,8 +30,8 @@ class FakeState:
     def remove(self):
         self.value = None
 
-    def setTimeoutTimestamp(self, ms):
-        self.timeout = ms
+    def setTimeoutDuration(self, ms):
+        self.duration = ms
 
 
 def _frame(rows):
@@ -62,11 +62,19 @@ def test_batches_in_a_row_match_one_pass():
             for out in keep_first_sends(("wad", "d"), iter(halves), state):
                 kept.extend(out["enqueued_time"].tolist())
         assert [pd.Timestamp(t).to_pydatetime() for t in kept] == _greedy(times), cut
-        assert state.timeout == int(pd.Timestamp(kept[-1]).timestamp() * 1000) + RESEND_WINDOW_SECONDS * 1000
+        assert state.duration == MEMORY_SECONDS * 1000
+
+
+def test_late_messages_are_judged_by_earlier_ones_only():
+    state, hours = FakeState(), lambda h, s=0: T0 + dt.timedelta(hours=h, seconds=s)
+    batches = [[hours(9)], [hours(6), hours(6, 300), hours(9)], [hours(6, 601), hours(8, 3599)]]
+    kept = [out["enqueued_time"].tolist() for n, times in enumerate(batches)
+            for out in keep_first_sends(("wad", "d"), iter([_frame([("wad", "0", n, t) for t in times])]), state)]
+    assert kept == [[hours(9)], [hours(6)], [hours(6, 601), hours(8, 3599)]]
 
 
 def test_timed_out_state_is_dropped():
     state = FakeState()
-    state.update((T0,))
+    state.update(([0],))
     state.hasTimedOut = True
     assert list(keep_first_sends(("wad", "d"), iter([]), state)) == [] and not state.exists
