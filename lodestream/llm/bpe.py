@@ -147,11 +147,12 @@ class Vocabulary:
         for t in texts:
             parts = self.apart.split(t) if self.apart and any(s in t for s in self.special) else [t]
             split.append([p if p in self.special else self._words(p) for p in parts])
-        new = {w for parts in split for p in parts if isinstance(p, list) for w in p} - self.known.keys()
+        every = [p for parts in split for p in parts if isinstance(p, list)]
+        new = set().union(*every).difference(self.known)
         if new:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = {}
-                new = {w for parts in split for p in parts if isinstance(p, list) for w in p}
+                new = set().union(*every)
             self.known.update(self.encode_words(new))
         of = self.known.__getitem__
         special = {s: i.to_bytes(4, "little") for s, i in self.special.items()}
