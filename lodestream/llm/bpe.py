@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 #: Words whose ids a task remembers at most; beyond that it forgets all and begins anew.
 REMEMBERED = 600_000
-#: Leaves of the trees that grow together.
-LEAVES = 1 << 20
-NEVER = np.int64(1) << 60
+#: Leaves of the trees that grow together; their arrays fit in a processor's cache.
+LEAVES = 1 << 14
+#: Letters are numbered by their byte, those at the end of a word 256 higher.  This one stands for none.
+NO_LETTER = 512
 
 
 def byte_letters() -> list[str]:
@@ -52,77 +53,77 @@ class Vocabulary:
         for name, i in [*ids.items(), *self.special.items()]:
             self.names[i] = name
         letters = byte_letters()
-        self.inside = np.array([ids[c] for c in letters], np.int64)
-        self.last = np.array([ids[c + end] for c in letters], np.int64)
+        self.symbols = np.array([ids[c] for c in letters] + [ids[c + end] for c in letters] + [-1], np.int64)
         pairs = np.array([(ids[a] << 32) | ids[b] for a, b in merges], np.int64)
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order.astype(np.int64)
         self.merged = np.array([ids[a + b] for a, b in merges], np.int64)
+        self.first = self._ranks(self.symbols[:, None], self.symbols)
         split = next(p["pattern"]["Regex"] for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.cut = regex.compile(split.replace("\\s", "\\p{White_Space}"))
         self.apart = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
 
-    def _keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
-        """rank * width + position of each pair; NEVER if it has no merge or a side is missing (-1)."""
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols; that of no merge if it has none or a side is missing (-1)."""
         pair = (left << 32) | right
         i = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where((self.pairs[i] == pair) & (left >= 0) & (right >= 0), self.ranks[i] * width + at, NEVER)
-
-    def merge(self, symbols: np.ndarray) -> np.ndarray:
-        """Merge the symbols of each row until no pair has a rank.  Rows end in -1, and so do the results' gaps."""
-        n, width = symbols.shape
-        places = np.arange(width)
-        after = np.broadcast_to(places + 1, (n, width)).copy()
-        before = np.broadcast_to(places - 1, (n, width)).copy()
-        right = np.hstack([symbols[:, 1:], np.full((n, 1), -1)])
-        tree = [self._keys(symbols, right, places, width)]
-        while tree[-1].shape[1] > 1:
-            tree.append(np.minimum(tree[-1][:, ::2], tree[-1][:, 1::2]))
-        rows = np.flatnonzero(tree[-1][:, 0] < NEVER)
+        return np.where(self.pairs[i] == pair, self.ranks[i], len(self.merged))
+
+    def merge(self, letters: np.ndarray) -> np.ndarray:
+        """Merge the letters of each row until no pair has a rank; gaps in the result are -1.
+
+        A row's width is a power of two.  Rows lie one after the other in flat arrays.  A row's last symbol has the end
+        mark, and no merge begins with such a symbol, so neighbours in two rows never merge.
+        """
+        n, width = letters.shape
+        bits, never = width.bit_length() - 1, len(self.merged) * width
+        ranks = np.full((n, width), len(self.merged))
+        ranks[:, :-1] = self.first[letters[:, :-1], letters[:, 1:]]
+        tree = [(ranks * width + np.arange(width)).ravel()]
+        while len(tree[-1]) > n:
+            tree.append(np.minimum(tree[-1][::2], tree[-1][1::2]))
+        symbols = np.append(self.symbols[letters], -1)
+        after, before = np.arange(1, n * width + 2), np.arange(-1, n * width)
+        root = tree[-1]
+        rows = np.flatnonzero(root < never)
         while len(rows):
-            root = tree[-1][rows, 0]
-            at = root % width
-            gone = after[rows, at]
-            following = after[rows, gone]
-            symbols[rows, at] = self.merged[root // width]
-            symbols[rows, gone] = -1
-            after[rows, at] = following
-            inner = following < width
-            before[rows[inner], following[inner]] = at[inner]
-            value = lambda place: np.where((place >= 0) & (place < width), symbols[rows, place % width], -1)
-            previous = before[rows, at]
-            tree[0][rows, gone] = NEVER
-            tree[0][rows, at] = self._keys(symbols[rows, at], value(following), at, width)
-            has = previous >= 0
-            tree[0][rows[has], previous[has]] = self._keys(value(previous), symbols[rows, at], previous, width)[has]
-            paths = [(rows, gone), (rows, at), (rows[has], previous[has])]
+            best = root[rows]
+            at = rows * width + (best & (width - 1))
+            gone = after[at]
+            following, previous = after[gone], before[at]
+            symbols[at] = merged = self.merged[best >> bits]
+            symbols[gone] = -1
+            after[at], before[following] = following, at
+            changed = np.concatenate([at, previous])
+            ranks = self._ranks(np.concatenate([merged, symbols[previous]]), np.concatenate([symbols[following], merged]))
+            tree[0][gone] = never
+            tree[0][changed] = ranks * width + (changed & (width - 1))
+            path = np.concatenate([changed, gone])
             for low, high in zip(tree, tree[1:]):
-                paths = [(r, leaf >> 1) for r, leaf in paths]
-                for r, up in paths:
-                    high[r, up] = np.minimum(low[r, 2 * up], low[r, 2 * up + 1])
-            rows = rows[tree[-1][rows, 0] < NEVER]
-        return symbols
+                path >>= 1
+                high[path] = np.minimum(low[2 * path], low[2 * path + 1])
+            rows = rows[root[rows] < never]
+        return symbols[:-1].reshape(n, width)
 
     def encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of each piece of text, as little-endian 32-bit integers."""
         data = [p.encode("utf-8", "replace") for p in pieces]
-        sizes = np.array([len(d) for d in data], np.int64)
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
         widths = 1 << np.ceil(np.log2(np.maximum(sizes, 2))).astype(np.int64)
         out: dict[str, bytes] = {}
         for width in np.unique(widths).tolist():
             group = np.flatnonzero(widths == width)
             some = max(LEAVES // width, 1)
             for part in (group[i:i + some] for i in range(0, len(group), some)):
-                raw = np.frombuffer(b"".join(data[i].ljust(width, b"\0") for i in part), np.uint8).reshape(-1, width)
-                length = sizes[part]
-                symbols = np.where(np.arange(width) < length[:, None], self.inside[raw], -1)
-                ends = np.arange(len(part)), length - 1
-                symbols[ends] = self.last[raw[ends]]
-                symbols = self.merge(symbols)
+                length, places = sizes[part], part.tolist()
+                letters = np.full((len(part), width), NO_LETTER)
+                letters[np.arange(width) < length[:, None]] = np.frombuffer(b"".join([data[i] for i in places]), np.uint8)
+                letters[np.arange(len(part)), length - 1] += 256
+                symbols = self.merge(letters)
                 kept = symbols >= 0
                 ids, stops = symbols[kept].astype("<u4").tobytes(), (np.cumsum(kept.sum(axis=1)) * 4).tolist()
-                for i, a, b in zip(part.tolist(), [0, *stops], stops):
+                for i, a, b in zip(places, [0, *stops], stops):
                     out[pieces[i]] = ids[a:b]
         return out
 
