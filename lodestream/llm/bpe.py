@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from . import common
+
 #: Words whose ids a task remembers at most; beyond that it forgets all and begins anew.
 REMEMBERED = 600_000
 #: Leaves of the trees that grow together; their arrays fit in a processor's cache.
@@ -144,6 +146,10 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
+        runs = common.parts(np.fromiter(map(len, texts), np.int64, len(texts)))
+        return [ids for begin, end in runs for ids in self._encode(texts[begin:end])]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = []
         for t in texts:
             parts = self.apart.split(t) if self.apart and any(s in t for s in self.special) else [t]

@@ -91,7 +91,7 @@ def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        for b in batches:
+        for b in common.small_batches(batches, 1):
             texts = [t.split() for t in b.column(1).to_pylist()]
             codes, values = templates.of([w for t in texts for w in t]) if any(texts) else (np.empty(0, np.int64),) * 2
             row, n, at, found, slots, first = [], [], [], [], [], 0
