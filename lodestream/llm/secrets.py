@@ -23,19 +23,21 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Bits per character above which a window counts as random, by the class of the candidate's characters.
 HEX_BITS, ALNUM_BITS, BASE64_BITS = 3.0, 3.7, 3.9
-#: Harmless strings: UUIDs, dates and times, plain numbers, words without digits, paths and names made of words.
+#: A word in one case, capitalised or in camel case, maybe with a short number at its end; or a short number.
+PART = "(?:(?:[a-z]++|[A-Z][a-z]++)(?:[A-Z][a-z]{2,}+)*+[0-9]{0,4}+|[A-Z]++[0-9]{0,4}+|[0-9]{1,4}+)"
+#: Harmless strings: UUIDs, dates and times, plain numbers, and words, paths and names whose parts are set apart.
 ALLOWED = ("^(?:[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
-           "|[0-9]{4}-[0-9]{2}-[0-9]{2}[T_0-9-]*|[0-9+/_=-]+|[^0-9]+|(?:[/_=-]*(?:[A-Za-z]{2,}|[0-9]{1,4}))+[/_=-]*)$")
+           f"|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T_0-9-]*|[0-9+/_=-]+|[+/_=-]*+(?:{PART}(?:[+/_=-]++|$))++)$")
 #: Characters of a candidate that are scanned at once; neighbouring pieces overlap so that no window is missed.
 PIECE = 512
 
 
-def _found(text: Column, pattern: str, least: int, value: int | None = None, only: str | None = None) -> Column:
+def _found(text: Column, pattern: str, least: int, value: int | None = None) -> Column:
     """Array of (s, e, m): start, end and text of the leftmost matches that do not overlap, in code points.
 
     Each piece is what lies before a match, and the match; the last piece ends the text.  Positions follow from the
     pieces' lengths.  ``least`` is the fewest characters of the match, or of its group ``value``.  A text without
-    ``only`` (by default the pattern) is not cut up.
+    the pattern is not cut up.
     """
     cut = F.lit(f"(?s)(.*?)({pattern}|\\z)")
     part = lambda group: F.regexp_extract_all(text, cut, F.lit(group))
@@ -50,7 +52,7 @@ def _found(text: Column, pattern: str, least: int, value: int | None = None, onl
 
     none = F.array().cast("array<struct<s:int,e:int,m:string>>")
     every = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("hits")), step, lambda acc: acc["hits"])
-    return F.when(text.rlike(only or pattern), every).otherwise(none)
+    return F.when(text.rlike(pattern), every).otherwise(none)
 
 
 def _weight(n: Column) -> Column:
@@ -93,8 +95,7 @@ def _random_spans(text: Column) -> Column:
         return F.transform(starts, lambda at: F.struct((c["s"] + at).alias("at"), bits.alias("bits"),
                                                        F.substring(c["m"], at + 1, F.lit(PIECE)).alias("part")))
 
-    # A string without a digit is harmless by ALLOWED, so texts without one need no search.
-    candidates = F.filter(_found(text, CANDIDATE, WINDOW, only="[0-9]"), lambda c: ~c["m"].rlike(ALLOWED))
+    candidates = F.filter(_found(text, CANDIDATE, WINDOW), lambda c: ~c["m"].rlike(ALLOWED))
     scanned = F.transform(F.flatten(F.transform(candidates, pieces)),
                           lambda p: F.struct(p["at"].alias("at"), random_part(p["part"], p["bits"]).alias("hot")))
     return F.transform(F.filter(scanned, lambda x: x["hot"]["s"] >= 0), lambda x: F.struct(

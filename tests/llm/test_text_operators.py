@@ -32,6 +32,18 @@ def test_known_secrets_match_plain_patterns_and_random_ones_are_added(table):
         assert ("entropy" in r["all"]) == (r.doc_id == 5)
 
 
+def test_random_keys_are_found_and_names_are_not(table):
+    r = random.Random(8)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    # Made-up keys: seeded random characters, every other one without a digit.
+    keys = ["".join(r.choice(signs[:52 + 10 * (i % 2)]) for _ in range(r.randrange(20, 65))) for i in range(400)]
+    names = ["internationalisationandmore", "/usr/share/fonts/truetype/Regular_12", "chapter12/section4/Figure_2021-small",
+             "MAXIMUM_NUMBER_OF_RETRIES_2", "readDocumentsFromFolderAndIndex", "word/" * 5000]
+    found = secrets.scan(table(list(enumerate(keys + names)))).select("doc_id", secrets.n_of(F.col("found"), "entropy").alias("n"))
+    hit = {x.doc_id for x in found.collect() if x.n}
+    assert len(hit & set(range(400))) >= 380 and not hit & set(range(400, 400 + len(names)))
+
+
 @pytest.mark.parametrize("part", ["Zk3Q9xT7bVn2LmP4rW8sYc1D", "aaaaaaaaaaaaaaaaaaaaaaaab1", "ab12" * 8])
 def test_sliding_entropy_equals_entropy_of_each_window(spark, part):
     def entropy(w):
