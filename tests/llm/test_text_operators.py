@@ -119,6 +119,12 @@ def test_page_text(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("start", ["</head><body>", "<body>", ""])
+def test_a_head_ends_without_its_end_tag(start):
+    page = f"<html><head><title>Title</title><link id='menu-css' rel=stylesheet><style>p {{}}</style>{start}<p>Some text<img class=ad> and more"
+    assert page_text.runs(page) == [(page_text.OPEN, "Some text and more")]
+
+
 def test_shared_runs_match_brute_force():
     r = np.random.default_rng(2)
     words, page = r.integers(0, 2, 400), np.repeat(np.arange(10), 40)
