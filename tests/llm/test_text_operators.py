@@ -119,6 +119,13 @@ def test_page_text(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    menu, own = " ".join(f"m{i}" for i in range(12)), " ".join(f"w{i}" for i in range(20))
+    rows = [(i, f"http://a.org/{i}", f"<div>{menu}</div><p>{own if i < 3 else 'other text'}") for i in (1, 1, 2, 3)]
+    got = page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in got) == [(1, own), (1, own), (2, own), (3, "other text")]
+
+
 @pytest.mark.parametrize("start", ["</head><body>", "<body>", ""])
 def test_a_head_ends_without_its_end_tag(start):
     page = f"<html><head><title>Title</title><link id='menu-css' rel=stylesheet><style>p {{}}</style>{start}<p>Some text<img class=ad> and more"
