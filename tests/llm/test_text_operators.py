@@ -126,6 +126,17 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(1, own), (1, own), (2, own), (3, "other text")]
 
 
+def test_a_host_in_parts_gives_the_same_text(spark, monkeypatch):
+    line = lambda name: " ".join(f"{name}{i}" for i in range(10))
+    rows = [(i, f"http://a.org/{i}", f"<div>{line(f'pair{i // 2}x')}</div><div>{line('all')}</div><p>{line(f'own{i}x')}") for i in range(40)]
+    rows += [(40, "http://b.org", f"<p>{line('all')}"), (41, "http://a.org/41", "<article>Article</article>" + line("own3x"))]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    want = {i: "" if i == 3 else line(f"own{i}x") for i in range(40)} | {40: line("all"), 41: "Article"}
+    for most in (1024, 4):
+        monkeypatch.setattr(page_text, "PAGES", most)
+        assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == want
+
+
 @pytest.mark.parametrize("start", ["</head><body>", "<body>", ""])
 def test_a_head_ends_without_its_end_tag(start):
     page = f"<html><head><title>Title</title><link id='menu-css' rel=stylesheet><style>p {{}}</style>{start}<p>Some text<img class=ad> and more"
