@@ -7,7 +7,7 @@ the fewest, allowing for the size of its sample, wins.
 
 from __future__ import annotations
 
-from collections import Counter
+import sys
 
 import numpy as np
 import pandas as pd
@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 #: Documents a language's sample is taken from at most, and characters from each.
 DOCUMENTS, PART = 60, 400
-#: Letters that are told apart; rarer ones are in no sample.
-LETTERS = 60
 #: Texts are parsed in lanes of so many characters, all lanes in step.
 LANE = 256
-END, SPACE, RARE = 0, 1, 2
+#: Codes of a text's end, of what is no letter, and of letters that a sample doesn't have; its own letters follow.
+END, SPACE, FOREIGN = 0, 1, 2
 UNKNOWN = "und"
 
 
@@ -53,6 +52,32 @@ def automaton(text: list[int]) -> list[dict[int, int]]:
     return edges
 
 
+def packed(edges: list[dict[int, int]], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The transitions in one array, whatever the number of letters: (owner, next, first).
+
+    Each state has a place of its own, and its edge for code c lies c further on.  ``owner`` tells whose edge lies there,
+    and ``next`` the place of the state it leads to.  ``first`` has the next place for each code after a new start.
+    """
+    room = 1 << (3 * sum(map(len, edges)) + width).bit_length()
+    owner, taken, place, at = [-1] * (room + width), bytearray(room), [0] * len(edges), 0
+    # States with many edges go first, while there is room; the odd step comes by every place.
+    for state in sorted(range(len(edges)), key=lambda i: -len(edges[i])):
+        codes = list(edges[state])
+        while taken[at] or any(owner[at + c] >= 0 for c in codes):
+            at = (at + 40503) & (room - 1)
+        taken[at], place[state] = 1, at
+        for c in codes:
+            owner[at + c] = at
+    to = np.zeros(room + width, np.int32)
+    for state, out in enumerate(edges):
+        for c, other in out.items():
+            to[place[state] + c] = place[other]
+    first = np.full(width, place[0], np.int32)
+    for c, other in edges[0].items():
+        first[c] = place[other]
+    return np.array(owner, np.int32), to, first
+
+
 class Languages:
     """Parses texts against one sample per language."""
 
@@ -60,26 +85,21 @@ class Languages:
         self.samples, self.tables = dict(sorted(samples.items())), None
 
     def _prepare(self) -> None:
-        counts = Counter(c for s in self.samples.values() for c in s.lower() if c.isalpha() and ord(c) < 65536)
-        self.code = np.array([RARE if chr(i).isalpha() else SPACE for i in range(65536)], np.uint8)
-        for i, (c, _) in enumerate(counts.most_common(LETTERS)):
-            self.code[[ord(x) for x in {c, c.upper()} if len(x) == 1]] = RARE + 1 + i
-        self.width, self.tables = RARE + 1 + LETTERS, {}
+        letters = sorted({c.lower() for s in self.samples.values() for c in set(s) if c.isalpha()})
+        code = {c: FOREIGN + 1 + i for i, c in enumerate(letters)}
+        self.code = np.array([code.get(c.lower(), FOREIGN) if c.isalpha() else SPACE for c in map(chr, range(sys.maxunicode + 1))], np.int32)
+        self.tables = {}
         for name, sample in self.samples.items():
-            edges = automaton(self.codes(sample).tolist())
-            # An entry is the next state's row.  Where a phrase can't go on, it is negative: the state after a new start.
-            start = np.full(self.width, -self.width, np.int32)
-            for c, to in edges[0].items():
-                start[c] = -(to + 1) * self.width
-            table = np.tile(start, (len(edges) + 1, 1))
-            for state, out in enumerate(edges):
-                table[state + 1, list(out)] = (np.array(list(out.values()), np.int32) + 1) * self.width
-            table[:, END] = self.width
-            self.tables[name] = (table.ravel(), np.log2(len(sample) + 2))
+            codes = self.codes(sample)
+            used = np.unique(codes[codes > FOREIGN])
+            own = np.full(FOREIGN + 1 + len(letters), FOREIGN, np.int32)
+            own[:FOREIGN] = np.arange(FOREIGN)
+            own[used] = FOREIGN + 1 + np.arange(len(used))
+            table = packed(automaton(own[codes].tolist()), FOREIGN + 1 + len(used))
+            self.tables[name] = (own, *table, np.log2(len(sample) + 2))
 
     def codes(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-        codes = self.code[np.minimum(points, 65535)]
+        codes = self.code[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
         keep = np.ones(len(codes), bool)
         keep[1:] = (codes[1:] != SPACE) | (codes[:-1] != SPACE)  # runs of other characters count as one space
         return codes[keep]
@@ -92,20 +112,22 @@ class Languages:
         sizes = np.array([len(c) for c in codes], np.int64)
         lanes = np.maximum(-(-sizes // LANE), 1)
         firsts = np.r_[0, np.cumsum(lanes)]
-        grid = np.zeros(firsts[-1] * LANE, np.uint8)
+        grid = np.zeros(firsts[-1] * LANE, np.int32)
         for c, at in zip(codes, (firsts[:-1] * LANE).tolist()):
             grid[at:at + len(c)] = c
         letters = np.array([np.count_nonzero(c > SPACE) for c in codes], np.int64)
         steps = np.ascontiguousarray(grid.reshape(-1, LANE).T)
         out = np.empty((len(texts), len(self.tables)))
-        for k, (table, weight) in enumerate(self.tables.values()):
-            state = np.full(firsts[-1], self.width, np.int32)
-            phrases = np.ones(firsts[-1], np.int32)
-            for c in steps:
-                state += c
-                state = table.take(state)
-                phrases += state < 0
-                np.abs(state, out=state)
+        ended = np.count_nonzero(steps == END, axis=0)
+        for k, (own, owner, to, first, weight) in enumerate(self.tables.values()):
+            state = np.full(firsts[-1], first[END], np.int32)
+            # A lane's first phrase counts too, and the steps after its text's end don't.
+            phrases = 1 - ended
+            for c in own.take(steps):
+                at = state + c
+                new = owner.take(at) != state
+                phrases += new
+                state = np.where(new, first.take(c), to.take(at))
             out[:, k] = np.add.reduceat(phrases, firsts[:-1]) * weight / np.maximum(sizes, 1)
         return letters, out
 

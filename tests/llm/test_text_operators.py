@@ -97,6 +97,18 @@ def test_languages(spark):
     assert language.Languages({}).guess(["abc"]) == [("und", 0.0)]
 
 
+def test_languages_in_many_scripts():
+    r, texts = random.Random(6), {}
+    # Made-up languages: where each script's letters begin, how many there are, and how many words its sample has.
+    for name, first, letters, size in (("la", 97, 26, 4000), ("ru", 0x430, 32, 3000), ("el", 0x3B1, 17, 300), ("ka", 0x10D0, 33, 300),
+                                       ("hy", 0x561, 38, 300), ("zh", 0x4E00, 2000, 3000), ("dsrt", 0x10428, 40, 300)):
+        words = ["".join(chr(first + r.randrange(letters)) for _ in range(r.randrange(2, 8))) for _ in range(400)]
+        texts[name] = [" ".join(r.choices(words, k=n)) for n in (size, 30, 30, 30)]
+    model = language.Languages({k: t[0] for k, t in texts.items()})
+    for name, (_, *new) in texts.items():
+        assert [g[0] for g in model.guess(new)] == [name] * 3
+
+
 def test_benchmark_passages(spark, table):
     item = "On Monday the farmer Anna packed 12 boxes with apples, then Anna sold 5 kg of them to her good neighbour for cash."
     filler = "nothing of interest happens here at all and the day goes by slowly "
