@@ -2,12 +2,14 @@
 
 Both sides are turned into templates: numbers, names and units become typed placeholders.  Windows of template words are
 joined by hash, and matches along one passage are put together.  A passage counts as leaked if most of its windows are
-there and its slots are filled consistently: one value of the benchmark always stands for one value in the document.
+there with their slots filled consistently: one value of the benchmark always stands for one value in the document.  A
+capitalised word that begins a sentence may be a name or not, so windows with such a word are looked for in both readings.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +30,7 @@ FILTER_BITS = 22
 REMEMBERED = 400_000
 
 _number = re.compile(rb"[^\w]*[+-]?[0-9][0-9.,:/]*[^\w]*$")
+_attached = re.compile(rb"([^\w]*[+-]?[0-9][0-9.,:/]*)(([a-zA-Z]+|[%$])[^\w]*)$")
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
 PLAIN, NUMBER, UNIT, NAME = range(4)
 
@@ -37,7 +40,7 @@ class Templates:
 
     def __init__(self):
         self.index: dict[bytes, int] = {}
-        self.rows: list[tuple[int, int, int, bool]] = []
+        self.table = [np.empty(0, t) for t in (np.int64, np.int8, bool, bool)]
 
     def _look(self, word: bytes) -> tuple[int, int, bool]:
         """(hash of the word without case and outer punctuation, what it may be, whether it ends a sentence)."""
@@ -55,36 +58,64 @@ class Templates:
         value = xxhash.xxh64_intdigest((core or text).lower().encode("utf-8", "replace")) >> 1
         return value, kind, text.rstrip("\"')]»”’").endswith((".", "!", "?", ":"))
 
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(template hash, value) of each word; the value is 0 unless the word fills a slot."""
+    def _add(self, words: set[bytes]) -> None:
+        """A unit attached to its number is a word of its own, whose row comes next."""
+        rows, first = [], len(self.table[0])
+        for word in words:
+            parts = _attached.match(word)
+            split = parts is not None and parts[3].decode().lower() in UNITS
+            self.index[word] = first + len(rows)
+            rows.append((*self._look(parts[1] if split else word), split))
+            if split:
+                rows.append((*self._look(parts[2]), False))
+        self.table = [np.r_[t, np.array(c, t.dtype)] for t, c in zip(self.table, zip(*rows))]
+
+    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(words of each text; template hash, value, and whether it may be a name too, of each word).
+
+        The value is 0 unless the word fills a slot.
+        """
+        words = [w for t in texts for w in t]
         new = set(words) - self.index.keys()
         if len(self.index) + len(new) > REMEMBERED:
-            self.index, self.rows, new = {}, [], set(words)
+            self.index, self.table, new = {}, [t[:0] for t in self.table], set(words)
         if new:
-            for w in new:
-                self.index[w] = len(self.rows)
-                self.rows.append(self._look(w))
-            self.table = [np.array(c) for c in zip(*self.rows)]
+            self._add(new)
+        sizes = np.array([len(t) for t in texts], np.int64)
+        if not words:
+            return sizes, *(np.empty(0, np.int64),) * 2, np.empty(0, bool)
         at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-        value, kind, ends = (t[at] for t in self.table)
-        follows = np.r_[True, ends[:-1]]
-        number = np.r_[False, kind[:-1] == NUMBER]
+        split = np.flatnonzero(self.table[3][at])
+        sizes += np.bincount(np.repeat(np.arange(len(texts)), sizes)[split], minlength=len(texts))
+        at = np.insert(at, split + 1, at[split] + 1)
+        value, kind, ends, _ = (t[at] for t in self.table)
+        begins = (np.cumsum(sizes) - sizes)[sizes > 0]
+        follows, number = np.r_[True, ends[:-1]], np.r_[False, kind[:-1] == NUMBER]
+        follows[begins], number[begins] = True, False
         slot = (kind == NUMBER) | ((kind == UNIT) & number) | ((kind == NAME) & ~follows)
-        return np.where(slot, kind, value), np.where(slot, value, 0)
+        return sizes, np.where(slot, kind, value), np.where(slot, value, 0), (kind == NAME) & follows
 
 
-def _windows(codes: np.ndarray, words: int) -> np.ndarray:
-    """A hash for each run of so many template words, as a signed 64-bit integer."""
-    n = len(codes) - words + 1
-    total = np.zeros(max(n, 0), np.uint64)
-    for i in range(words if n > 0 else 0):
-        total = (total ^ codes[i:i + n].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        total ^= total >> np.uint64(29)
-    return total.view(np.int64)
+def _mixed(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes with one more template word each."""
+    hashes = (hashes ^ codes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
+def _readings(either: np.ndarray) -> list[int]:
+    """All sets of places that are read as names in some window; ``either`` has a bit for each place that may be one."""
+    found = {0}
+    for most in np.unique(either).tolist():
+        part = most
+        while part:
+            found.add(part)
+            part = (part - 1) & most
+    return sorted(found)
 
 
 def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None) -> DataFrame:
-    """One row per window of each text: (key, n, at, hash, values).
+    """One row per window of each text and reading of it: (key, n, at, hash, values).
 
     ``rows`` has key and text (binary); n is the text's number of windows, ``at`` the window's place.  With ``bits``,
     windows whose place in that filter is empty are left out.  Texts shorter than a window have a single, shorter one.
@@ -92,35 +123,60 @@ def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
         for b in common.small_batches(batches, 1):
-            texts = [t.split() for t in b.column(1).to_pylist()]
-            codes, values = templates.of([w for t in texts for w in t]) if any(texts) else (np.empty(0, np.int64),) * 2
-            row, n, at, found, slots, first = [], [], [], [], [], 0
-            for i, t in enumerate(texts):
-                if not t:
+            sizes, codes, values, names = templates.of([t.split() for t in b.column(1).to_pylist()])
+            n = np.where(sizes < words, np.minimum(sizes, 1), sizes - words + 1)
+            # Each text shorter than a window is filled up with zeros, and so is the end.
+            room = np.where(sizes > 0, np.maximum(sizes, words), 0)
+            begins = np.cumsum(room) - room
+            place = np.arange(len(codes)) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
+            size = int(room.sum())
+            spread = np.zeros((3, size + words), np.int64)
+            spread[:, place] = codes, values, names
+            codes, values, names = spread
+            row = np.repeat(np.arange(len(n)), n)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            first = begins[row] + at
+            either, plain = np.zeros(size, np.int64), np.zeros(size, np.uint64)
+            for i in range(words):
+                either |= names[i:i + size] << i
+                plain = _mixed(plain, codes[i:i + size])
+            either = either[first]
+            opening = np.flatnonzero(either)
+            for reading in _readings(either[opening]):
+                if reading:
+                    some = opening[(either[opening] & reading) == reading]
+                    hashes = np.zeros(len(some), np.uint64)
+                    for i in range(words):
+                        hashes = _mixed(hashes, np.int64(NAME) if reading >> i & 1 else codes[first[some] + i])
+                else:
+                    some, hashes = np.arange(len(row)), plain[first]
+                hashes = hashes.view(np.int64)
+                if bits is not None:
+                    hit = np.flatnonzero(bits[hashes & ((1 << FILTER_BITS) - 1)])
+                    some, hashes = some[hit], hashes[hit]
+                if not len(some):
                     continue
-                width = min(words, len(t))
-                hashes = _windows(codes[first:first + len(t)], width)
-                hit = np.arange(len(hashes)) if bits is None else np.flatnonzero(bits[hashes & ((1 << FILTER_BITS) - 1)])
-                if len(hit):
-                    row.append(np.full(len(hit), i))
-                    n.append(np.full(len(hit), len(hashes)))
-                    at.append(hit)
-                    found.append(hashes[hit])
-                    padded = np.r_[values[first:first + len(t)], np.zeros(words, np.int64)]
-                    slots.append(padded[hit[:, None] + np.arange(words)])
-                first += len(t)
-            if row:
-                flat = np.concatenate(slots)
+                slots = np.stack([(codes if reading >> i & 1 else values)[first[some] + i] for i in range(words)], axis=1)
+                offsets = pa.array(np.arange(len(some) + 1, dtype=np.int32) * words)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(n)), pa.array(np.concatenate(at)),
-                     pa.array(np.concatenate(found)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(len(flat) + 1, dtype=np.int32) * words), pa.array(flat.ravel()))],
-                    names=["key", "n", "at", "hash", "values"])
+                    [b.column(0).take(pa.array(row[some])), pa.array(n[row[some]]), pa.array(at[some]), pa.array(hashes),
+                     pa.ListArray.from_arrays(offsets, pa.array(slots.ravel()))], names=["key", "n", "at", "hash", "values"])
 
     kind = rows.schema["key"].dataType.simpleString()
     return rows.mapInArrow(cut, f"key {kind}, n bigint, at bigint, hash bigint, values array<bigint>")
 
 
+def consistent(windows: list | None) -> list[int] | None:
+    """The places of windows whose slots all hold the value that stands for the benchmark's value in most windows."""
+    if windows is None:
+        return None
+    pairs = Counter((a, b) for _, a, b in {(w.item_at, a, b) for w in windows for a, b in zip(w.item_values, w["values"]) if a})
+    best: dict[int, tuple[int, bool, int]] = {}
+    for (a, b), n in pairs.items():
+        best[a] = max(best.get(a, (0, False, 0)), (n, a == b, b))
+    return [w.item_at for w in windows if all(not a or best[a][2] == b for a, b in zip(w.item_values, w["values"]))]
+
+
 def leaked_passages(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
     """Documents that hold a benchmark passage, with the passage.
 
@@ -144,12 +200,13 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, words: int = WORDS, s
                          F.col("values").alias("item_values"))
     # Matches along one passage lie equally far from its beginning.
     runs = (found.join(items, "hash").groupBy("key", "item_id", "of", (F.col("at") - F.col("item_at")).alias("start"))
-            .agg(F.collect_set("item_at").alias("places"),
-                 F.flatten(F.collect_set(F.arrays_zip("item_values", "values"))).alias("slots")))
-    slots = F.array_distinct(F.filter("slots", lambda s: s["item_values"] != 0))
-    runs = runs.withColumn("slots", slots)
-    one_to_one = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item_values"])))
-    runs = runs.filter(one_to_one).withColumn("changed", F.exists("slots", lambda s: s["item_values"] != s["values"]))
+            .agg(F.collect_set(F.struct("item_at", "item_values", "values")).alias("windows")))
+    slots = F.flatten(F.transform("windows", lambda w: F.arrays_zip(w["item_values"].alias("item"), w["values"].alias("doc"))))
+    runs = runs.withColumn("slots", F.array_distinct(F.filter(slots, lambda s: s["item"] != 0)))
+    one_to_one = F.size("slots") == F.size(F.array_distinct(F.transform("slots", lambda s: s["item"])))
+    runs = runs.withColumn("some", F.udf(lambda windows: consistent(windows), "array<bigint>")(F.when(~one_to_one, F.col("windows"))))
+    runs = runs.select("key", "item_id", "of", F.coalesce("some", F.col("windows.item_at")).alias("places"),
+                       F.exists("slots", lambda s: s["item"] != s["doc"]).alias("changed")).filter(F.size("places") > 0)
     whole = runs.groupBy("key", "item_id", "of").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("there"), F.min("changed").alias("changed"))
     return whole.filter(F.col("there") >= share * F.col("of")).select(

@@ -120,6 +120,16 @@ def test_benchmark_passages(spark, table):
     assert got == {(1, 7): False, (2, 7): True}
 
 
+def test_benchmark_passages_with_other_openings_attached_units_and_one_odd_number(spark, table):
+    short = "Anna has 5 apples and walks 20km to the old market by the river."
+    long = "They paid 40 coins for the cart, " + " ".join(f"word{chr(97 + i)}" for i in range(26)) + " and at last 40 coins more for the horse."
+    docs = table([(1, "Nothing else. Boris has 7 apples and walks 35 km to the old market by the river."), (2, "so " + short.lower()),
+                  (3, long.replace("last 40", "last 41")), (4, "Boris has no apples and takes the bus to the new market by the sea.")])
+    bench = spark.createDataFrame([(1, short), (2, long)], "item_id bigint, text string")
+    got = {(r.doc_id, r.item_id): r.changed for r in leaks.leaked_passages(docs, bench).collect()}
+    assert got == {(1, 1): True, (2, 1): False, (3, 2): True}
+
+
 def test_page_text(spark):
     menu, note = "<div>" + " ".join(f"m{i}" for i in range(12)) + "</div>", "only here"
     article = "<body><nav>Menu</nav><div class='ad'>Buy</div><article><header><h1>T &amp; x</h1></header><p>a<b>b</b>\n c<br>d<p>e<div class=comments>no</div></article><footer>f</footer>"
