@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from . import common
+from . import runs
 
 #: Words whose ids a task remembers at most; beyond that it forgets all and begins anew.
 REMEMBERED = 600_000
@@ -146,8 +146,8 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit integers."""
-        runs = common.parts(np.fromiter(map(len, texts), np.int64, len(texts)))
-        return [ids for begin, end in runs for ids in self._encode(texts[begin:end])]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        return [ids for begin, end in runs.parts(sizes) for ids in self._encode(texts[begin:end])]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = []

@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +10,6 @@ from .. import session
 #: ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE = " \t\n\x0b\x0c\r"
 
-#: Characters or bytes of text that a task takes apart at once, so that it uses the same little memory again and again.
-AT_ONCE = 400_000
-
-
-def parts(sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Cut rows of these sizes into runs (begin, end) of about AT_ONCE; a longer row is never cut."""
-    run = np.cumsum(sizes) // AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(sizes)] if len(sizes) else [0]
-    return list(zip(cuts, cuts[1:]))
-
-
-def small_batches(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about AT_ONCE bytes in column ``text``, which has no nulls."""
-    for b in batches:
-        for begin, end in parts(pc.binary_length(b.column(text)).to_numpy(zero_copy_only=False)):
-            yield b.slice(begin, end - begin)
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -82,3 +60,13 @@ def drop_rows(docs: DataFrame, named: DataFrame) -> DataFrame:
     named = saved(named.select(_name(F.col("doc_id")).alias("k"), F.col("digest").alias("d")).distinct())
     few = named.limit(SENT + 1).count() <= SENT
     return _keyed(docs).join(F.broadcast(named) if few else named, ["k", "d"], "left_anti").select("r.*")
+
+
+def least_count(counts: DataFrame, most: int) -> int:
+    """The smallest power of two that at most ``most`` rows reach in column ``n``, a positive count; 1 if all rows may."""
+    digits = counts.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count(F.lit(1)).alias("rows"))
+    for digits, rows in sorted(map(tuple, digits.collect()), reverse=True):
+        most -= rows
+        if most < 0:
+            return 1 << digits
+    return 1

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from . import bpe, common, exact_dedup, language, leaks, perplexity, quality, secrets, simhash, toxicity
+from . import common, runs
 
 #: Words of a window, and the share of a passage's windows that a document must hold.
 WORDS, SHARE = 5, 0.8
@@ -122,7 +122,7 @@ def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
-        for b in common.small_batches(batches, 1):
+        for b in runs.small_batches(batches, 1):
             sizes, codes, values, names = templates.of([t.split() for t in b.column(1).to_pylist()])
             n = np.where(sizes < words, np.minimum(sizes, 1), sizes - words + 1)
             # Each text shorter than a window is filled up with zeros, and so is the end.

@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, common, exact_dedup, language, leaks, page_text, perplexity, quality, secrets, simhash,
-               toxicity)
+from sentencepiece import SentencePieceProcessor
+
+from . import (alignment, bpe, common, exact_dedup, language, leaks, packing, page_text, perplexity, phrases, quality,
+               secrets, simhash, toxicity)
+from .byte_tokens import ByteTokens
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +94,30 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(common.table(spark, root, "pages"))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def vocabulary_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level vocabulary and one of word pieces cut every document.
+
+    ``folder`` holds the vocabulary files; by default the one that TOKENIZER_DIR names.
+    """
+    both = alignment.Aligner(ByteTokens(_tokenizer("byte_bpe_50k.json", folder), specials=False),
+                             SentencePieceProcessor(model_file=_tokenizer("piece_bpe_32k.model", folder)))
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+    return alignment.align(common.table(spark, root, "documents"), both, digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return phrases.collocations(common.table(spark, root, "documents"))
+
+
+def training_sequences(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All documents' tokens packed into training sequences: where each piece lies, and a checksum of its ids."""
+    tokens = ByteTokens(_tokenizer("byte_bpe_50k.json", folder))
+    return packing.pack(common.table(spark, root, "documents"), tokens).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
