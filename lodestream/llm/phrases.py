@@ -29,7 +29,7 @@ BITS = 20
 #: Shards of the corpus.
 SHARDS = 4
 #: Distinct words, and occurrences of phrases, that a task holds before it passes their counts on.
-WORDS, PHRASES = 500_000, 8_000_000
+WORDS, PHRASES = 300_000, 2_000_000
 
 
 def words_of(text: bytes) -> list[bytes]:
