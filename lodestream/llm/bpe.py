@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import runs
@@ -170,17 +170,18 @@ class Vocabulary:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode(text: Column, vocabulary: Vocabulary) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers.  Null counts as empty; an empty text has no ids."""
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(vocabulary.encode(texts.tolist()), dtype=object)
+def tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode every text, and decode it again: doc_id, ids (little-endian unsigned 32-bit integers) and decoded.
 
-    return F.pandas_udf(of, "binary")(F.coalesce(text, F.lit("")))
-
-
-def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text that token ids stand for; null for null."""
-    def of(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else vocabulary.decode(r) for r in rows], dtype=object)
-
-    return F.pandas_udf(of, "string")(ids)
+    Needs the columns doc_id and text; others are ignored.  Null counts as empty, and an empty text has no ids.  Repeated
+    rows are encoded each by itself, and texts of any length whole.  An empty table gives an empty result.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in runs.small_batches(batches, 1):
+            ids = vocabulary.encode(b.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary()), pa.array(map(vocabulary.decode, ids), pa.string())],
+                                             names=["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        run, f"doc_id {kind}, ids binary, decoded string")

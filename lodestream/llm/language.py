@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from . import runs
+
 #: Documents a language's sample is taken from at most, and characters from each.
 DOCUMENTS, PART = 60, 400
 #: Texts are parsed in lanes of so many characters, all lanes in step.
@@ -155,6 +157,7 @@ def fit(docs: DataFrame, held_out, documents: int = DOCUMENTS, part: int = PART)
 def guess(text: Column, languages: Languages) -> Column:
     """Struct (lang, score) for each text.  Texts that are null or have no letter are "und" with score 0."""
     def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(languages.guess(texts.tolist()), columns=["lang", "score"])
+        found = [g for begin, end in runs.parts(texts.str.len().to_numpy()) for g in languages.guess(texts.iloc[begin:end].tolist())]
+        return pd.DataFrame(found, columns=["lang", "score"])
 
     return F.pandas_udf(of, "lang string, score double")(F.coalesce(text, F.lit("")))

@@ -61,11 +61,9 @@ def token_round_trip(spark: SparkSession, root: str, vocabulary: str | None = No
 
     ``vocabulary`` is the vocabulary file; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
     """
-    words = _word_vocabulary(vocabulary)
-    rows = common.table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), words).alias("ids"))
-    return rows.select(
+    return bpe.tokens(common.table(spark, root, "documents"), _word_vocabulary(vocabulary)).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode(bpe.decode(F.col("ids"), words), "UTF-8"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -66,8 +66,11 @@ def test_tokens_equal_the_tokenizers_library(words):
 
 
 def test_token_columns_take_null(table, words):
-    rows = table([(1, None), (2, "abc abc")]).select("doc_id", bpe.encode(F.col("text"), words).alias("ids"))
-    assert {r.doc_id: len(r.ids) // 4 for r in rows.collect()} == {1: 0, 2: 2}
+    rows = {r.doc_id: r for r in bpe.tokens(table([(1, None), (2, "abc abc"), (2, "abc abc")]), words).collect()}
+    assert (bytes(rows[1].ids), rows[1].decoded) == (b"", "")
+    assert (bytes(rows[2].ids), rows[2].decoded) == (words.encode(["abc abc"])[0], words.decode(words.encode(["abc abc"])[0]))
+    assert len(rows[2].ids) == 4 * 2
+    assert bpe.tokens(table([]), words).count() == 0
 
 
 def test_automaton_accepts_exactly_the_substrings():
