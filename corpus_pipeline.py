@@ -41,9 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, token ids (little-endian unsigned 32-bit integers), their number, and the text they decode to."""
     words = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    rows = docs.select("doc_id", bpe.encode(F.col("text"), words).alias("ids"))
-    return rows.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       bpe.decode(F.col("ids"), words).alias("decoded"))
+    return bpe.tokens(docs, words).select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "decoded")
 
 
 STAGES = [
