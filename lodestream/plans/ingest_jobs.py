@@ -24,7 +24,7 @@ COLLECTION_COLUMNS = ["partition", "sequence_number", "_key", "processor", "date
 def _run_feed(spark: SparkSession, root: str, feed: ingest.Feed, stream: DataFrame | None = None,
               after_write=None, folder: str | None = None) -> ingest.FeedFolders:
     session.prepare(spark)
-    folders = ingest.FeedFolders(folder or session.run_folder(spark, f"feed-{feed.name}"))
+    folders = ingest.FeedFolders(folder or session.run_folder(spark, f"feed-{feed.name}"), root.rstrip("/"))
     if stream is None:
         stream = hub.message_stream(spark, root, max_files_per_trigger=feed.max_files_per_trigger)
     return ingest.run(spark, stream, feed, folders, after_write)
@@ -62,9 +62,9 @@ def flow_log_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK, fold
         "partition", "sequence_number", "element_pos", "_key", "processor", "date_processed", "document")
 
 
-def raw_stream_to_index(spark: SparkSession, root: str) -> DataFrame:
+def raw_stream_to_index(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Windows diagnostic messages into index diag-raw as raw text, neither parsed nor stamped."""
-    f = _run_feed(spark, root, ingest.Feed("wad_raw", "wad", payloads.RAW, "diag-raw", snapshot=False))
+    f = _run_feed(spark, root, ingest.Feed("wad_raw", "wad", payloads.RAW, "diag-raw", snapshot=False), folder=folder)
     return ingest.read_raw(spark, f).select("partition", "sequence_number", "decoded_field")
 
 
@@ -119,7 +119,7 @@ def _run_configured_feeds(spark: SparkSession, root: str, clock: str):
     stream = hub.message_stream(spark, root)
     started = []
     for feed, _ in feeds:
-        folders = ingest.FeedFolders(session.run_folder(spark, f"feed-{feed.name}"))
+        folders = ingest.FeedFolders(session.run_folder(spark, f"feed-{feed.name}"), root.rstrip("/"))
         started.append((feed, folders, ingest.start(stream, feed, folders)))
     for *_, q in started:
         q.awaitTermination()

@@ -103,11 +103,12 @@ def landing_json_lines(spark: SparkSession, root: str, folder: str | None = None
 
 
 def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str, folder: str | None = None) -> DataFrame:
-    """Run the file ingestion stream to completion; returns what it has written to the collection."""
+    """Run the file ingestion stream to completion; returns what the collection holds of these files."""
     session.prepare(spark)
     folder = folder or session.run_folder(spark, "landing-ingest")
-    writer = folder.rstrip("/").rsplit("/", 1)[-1]
+    writer = sinks.writer_id(root.rstrip("/"), folder)
     target = sinks.Target(spark, "telemetry", collection, f"{folder}/collection", FILE_DOC_SCHEMA)
+    repeats = target.has_earlier_runs(writer)
 
     def handle(batch, batch_id, folder):
         session.prepare(batch.sparkSession)
@@ -121,6 +122,8 @@ def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str, f
                 "path", "modification_time", "line_no", key.alias("_key"),
                 F.lit(D.PROCESSOR_LABEL).alias("processor"), D.processed_at(clock).alias("date_processed"),
                 D.stamp(F.col("doc"), key, clock).alias("document"))
+            if repeats:
+                docs = target.absent(docs, ["path", "modification_time", "line_no"], writer)
             target.write_batch(docs, writer, batch_id)
             bad = rows.filter(F.col("doc").isNull()).select(
                 "path", "modification_time", "line_no", "line", F.lit(payloads.MALFORMED_JSON).alias("reason"))
@@ -132,7 +135,7 @@ def _ingest_files(spark: SparkSession, root: str, clock: str, collection: str, f
             cached.unpersist()
 
     _run_file_stream(spark, root, "landing-ingest", handle, folder)
-    return target.written_by(writer)
+    return target.of_source(writer)
 
 
 def landing_files_ingest(spark: SparkSession, root: str, clock: str = RUN_CLOCK,

@@ -19,7 +19,6 @@ batch writes the same keys.
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -109,15 +108,21 @@ class Feed:
 
 @dataclass
 class FeedFolders:
-    """Where one run of a feed keeps its target, side tables and checkpoint."""
+    """Where one run of a feed keeps its target, side tables and checkpoint.
+
+    ``source`` names the stream that it reads.  Runs over the same source store each message once in the feed's target;
+    without a name, a run's source is its own.
+    """
     root: str
+    source: str = ""
     collection: str = field(init=False)
     quarantine: str = field(init=False)
     batches: str = field(init=False)
     snapshot: str = field(init=False)
     positions: str = field(init=False)
-    # The named table behind ``collection``, once the feed has started.
+    # The named table behind ``collection``, once the feed has started, and whether earlier runs have read its source.
     target: sinks.Target | None = field(init=False, default=None)
+    repeats: bool = field(init=False, default=False)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
@@ -131,7 +136,7 @@ class FeedFolders:
     @property
     def writer(self) -> str:
         """Writer id tied to the checkpoint: batch ids restart under a new checkpoint."""
-        return hashlib.sha256(self.checkpoint.encode()).hexdigest()[:16]
+        return sinks.writer_id(self.source or self.root, self.checkpoint)
 
 
 def documents(classified: DataFrame, feed: Feed) -> DataFrame:
@@ -198,6 +203,8 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
         if folders.target is None:
             sinks.write_batch_partition(out, folders.collection, writer, batch_id)
         else:
+            if folders.repeats:
+                out = folders.target.absent(out, hub.POSITION, writer, "sequence_number")
             folders.target.write_batch(out, writer, batch_id)
         remember(cached, folders.positions, batch_id)
         sinks.write_batch_partition(bad_rows(cached).observe(bad_n, F.count(F.lit(1)).alias("n")),
@@ -215,9 +222,7 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
                 extra(written.drop("writer", "batch_id"), batch_id)
         if feed.snapshot:
             if feed.shape == payloads.ARRAY:
-                mine = (F.col("writer") == writer) & (F.col("batch_id") == batch_id)
-                snap = sinks.read_back(spark, folders.collection, DOCUMENT_SCHEMA).filter(mine) \
-                    .drop("writer", "batch_id")
+                snap = documents(cached, feed)
             else:
                 snap = cached.filter(F.col("text").isNotNull()).select("hub", "partition", "sequence_number",
                                                                        F.col("text").alias("payload"))
@@ -259,6 +264,7 @@ def start(stream: DataFrame, feed: Feed, folders: FeedFolders, after_write=None,
     ddl = RAW_DDL if feed.shape == payloads.RAW else DOCUMENT_DDL
     folders.target = sinks.Target(spark, feed.database, feed.target, folders.collection, ddl)
     folders.collection = folders.target.location
+    folders.repeats = folders.target.has_earlier_runs(folders.writer)
     source = stream.filter(F.col("hub") == F.lit(feed.hub))
     writer = (source.writeStream.queryName(f"ingest_{feed.name}_{folders.writer}")
               .foreachBatch(lambda df, bid: process_batch(df, bid, feed, folders, after_write))
@@ -275,13 +281,11 @@ def run(spark: SparkSession, stream: DataFrame, feed: Feed, folders: FeedFolders
 
 
 def read_collection(spark: SparkSession, folders: FeedFolders) -> DataFrame:
-    """What this run's writer has put into the feed's target."""
-    return sinks.read_back(spark, folders.collection, DOCUMENT_SCHEMA).filter(F.col("writer") == folders.writer)
+    """What the feed's target holds of the run's source."""
+    return folders.target.of_source(folders.writer)
 
 
-def read_raw(spark: SparkSession, folders: FeedFolders) -> DataFrame:
-    """What this run's writer has put into the feed's target."""
-    return sinks.read_back(spark, folders.collection, RAW_SCHEMA).filter(F.col("writer") == folders.writer)
+read_raw = read_collection
 
 
 def read_quarantine(spark: SparkSession, folders: FeedFolders) -> DataFrame:

@@ -8,6 +8,7 @@ or written twice, leaves one copy of each document.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,10 +62,16 @@ def ensure_collection(spark: SparkSession, database: str, collection: str, locat
     return name
 
 
+def writer_id(source: str, run: str) -> str:
+    """The id under which one run over ``source`` writes; runs over the same source share its beginning."""
+    return "-".join(hashlib.sha256(part.encode()).hexdigest()[:16] for part in (source, run))
+
+
 class Target:
     """A named collection or index table that many runs write to, each under its own writer id.
 
-    The table is created when missing; an existing one keeps its location, its rows and its columns.
+    The table is created when missing; an existing one keeps its location, its rows and its columns.  A new run over a
+    source that an earlier run has read adds only what that one hasn't stored (:meth:`absent`).
     """
 
     def __init__(self, spark: SparkSession, database: str, name: str, location: str, schema_ddl: str):
@@ -80,8 +87,26 @@ class Target:
                        f"LOCATION '{self.location}/writer={writer}/batch_id={int(batch_id)}'")
         self.spark.catalog.refreshTable(self.name)
 
-    def written_by(self, writer: str) -> DataFrame:
-        return read_back(self.spark, self.location, self.schema).filter(F.col("writer") == writer)
+    def of_source(self, writer: str) -> DataFrame:
+        """All rows that this run and earlier ones over the same source have stored."""
+        return read_back(self.spark, self.location, self.schema).filter(F.col("writer").startswith(writer.split("-")[0] + "-"))
+
+    def has_earlier_runs(self, writer: str) -> bool:
+        """Whether another run over the same source has written here; the catalog knows, so no file is read."""
+        known = self.spark.sql(f"SHOW PARTITIONS {self.name}").filter(
+            F.col("partition").startswith(f"writer={writer.split('-')[0]}-") & ~F.col("partition").startswith(f"writer={writer}/"))
+        return not known.isEmpty()
+
+    def absent(self, rows: DataFrame, key: list[str], writer: str, within: str | None = None) -> DataFrame:
+        """The rows whose ``key`` no earlier run over the same source has stored.
+
+        With ``within``, a number that rises with time, only stored rows in the range of the new ones are read.
+        """
+        stored = self.of_source(writer).filter(F.col("writer") != writer)
+        if within:
+            low, high = rows.agg(F.min(within), F.max(within)).first()
+            stored = stored.filter(F.col(within).between(low, high))
+        return rows.join(stored.select(*key).distinct(), key, "left_anti")
 
 
 def read_back(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -4,13 +4,15 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodestream.functions import values as V
 from lodestream.operators import flows
-from lodestream.plans import ingest_jobs, streams
+from lodestream.plans import collections, ingest_jobs, streams
+from lodestream.plans import landing as landing_jobs
 from lodestream.sources import eventhub, hub, landing
-from lodestream.streaming import ingest
+from lodestream.streaming import ingest, sinks
 
 
 def _stream(spark, days):
@@ -50,6 +52,24 @@ def test_a_job_goes_on_in_its_folder(spark, small):
         assert first and job(spark, small, folder=f"{folder}/{job.__name__}").count() == first
 
 
+@pytest.mark.parametrize("job, table, key", [
+    (ingest_jobs.linux_diag_ingest, "telemetry.lad_docs", "_key"), (ingest_jobs.flow_log_ingest, "telemetry.nw_docs", "_key"),
+    (ingest_jobs.raw_stream_to_index, "telemetry.diag_raw", "concat(partition, '-', sequence_number)"),
+    (landing_jobs.landing_files_ingest, "telemetry.file_docs", "concat(path, modification_time, line_no)"),
+    (collections.index_copy_to_collection, "telemetry.wad_copy", "_key")])
+def test_a_second_run_stores_nothing_twice(spark, small, job, table, key):
+    own = tempfile.mkdtemp(prefix="source-")  # a name of its own for the source, so that other tests' runs don't count
+    link = os.path.join(own, "tables")
+    os.symlink(small, link)
+    held = spark.table(table).count() if spark.catalog.tableExists(table) else 0
+    first, second = (sorted(map(str, job(spark, link).collect())) for _ in range(2))
+    assert first and first == second
+    stored = spark.table(table)
+    writer = stored.filter(F.col("writer").startswith(sinks.writer_id(link, "").split("-")[0])
+                           | F.col("writer").startswith(sinks.writer_id(f"{link} wad-typed", "").split("-")[0]))
+    assert writer.count() == stored.count() - held == writer.select(F.expr(key)).distinct().count()
+
+
 def test_values_out_of_range_are_null(spark):
     rows = spark.createDataFrame([("99999999999999999",), ("1700000000000",), ('"12\\n"',)], "j string")
     got = rows.select(V.as_time(F.parse_json("j")).isNotNull().alias("t"), V.as_int(F.parse_json("j")).alias("i")).collect()
