@@ -24,6 +24,7 @@ NULL_BODY = "null_body"
 INVALID_UTF8 = "invalid_utf8"
 MALFORMED_JSON = "malformed_json"
 WRONG_SHAPE = "wrong_shape"
+MISSING_ID = "missing_id"
 
 # Closes a text that is being parsed; new in every process.
 _MARK = uuid.uuid4().hex

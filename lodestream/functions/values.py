@@ -28,6 +28,11 @@ def field(value, path: str) -> Column:
     return F.try_variant_get(_col(value), path, "variant")
 
 
+def top_field(value, name: str) -> Column:
+    """The VARIANT of a top-level field, whatever characters its name has."""
+    return field(value, _path_of(name))
+
+
 def json_type(value) -> Column:
     """JSON type of a VARIANT: object, array, string, number, boolean or null."""
     schema = F.schema_of_variant(_col(value))

@@ -30,7 +30,9 @@ from .. import session
 from ..functions import documents as D
 from ..functions import payloads
 from ..sources import hub
+from ..functions import values as V
 from . import sinks
+from .keyed_index import KeyedIndex
 
 DOCUMENT_SCHEMA = StructType([
     StructField("hub", StringType()), StructField("partition", StringType()),
@@ -93,6 +95,11 @@ class Feed:
     # "random": a UUIDv4 per document.  A retried batch then gets new keys, but
     # it still replaces its own batch partition, so no copy is left behind.
     key_mode: str = "position"
+    # With an id field, the target is an index by that top-level field: later
+    # messages win per field, and an object without such an id is bad.
+    id_field: str | None = None
+    # Keep each partition's last position and counts after every written batch.
+    track: bool = False
 
     def validate(self) -> None:
         problems = [n for n, v in (("name", self.name), ("hub", self.hub), ("target", self.target)) if not v]
@@ -102,6 +109,8 @@ class Feed:
             problems.append(f"on_error {self.on_error!r}")
         if self.key_mode not in ("position", "random"):
             problems.append(f"key_mode {self.key_mode!r}")
+        if self.id_field and self.shape != payloads.OBJECT:
+            problems.append(f"id_field {self.id_field!r} for messages that aren't objects")
         if problems:
             raise ValueError(f"feed {self.name!r} is missing or has invalid settings: {', '.join(problems)}")
 
@@ -120,8 +129,9 @@ class FeedFolders:
     batches: str = field(init=False)
     snapshot: str = field(init=False)
     positions: str = field(init=False)
+    progress: str = field(init=False)
     # The named table behind ``collection``, once the feed has started, and whether earlier runs have read its source.
-    target: sinks.Target | None = field(init=False, default=None)
+    target: sinks.Target | KeyedIndex | None = field(init=False, default=None)
     repeats: bool = field(init=False, default=False)
     checkpoint: str = field(init=False)
 
@@ -131,6 +141,7 @@ class FeedFolders:
         self.batches = f"{self.root}/batches"
         self.snapshot = f"{self.root}/snapshot"
         self.positions = f"{self.root}/positions"
+        self.progress = f"{self.root}/progress"
         self.checkpoint = f"{self.root}/checkpoint"
 
     @property
@@ -172,7 +183,26 @@ def bad_rows(classified: DataFrame) -> DataFrame:
 
 
 def classify(batch: DataFrame, feed: Feed) -> DataFrame:
-    return payloads.with_classification(batch, body="body", shape=feed.shape)
+    rows = payloads.with_classification(batch, body="body", shape=feed.shape)
+    if feed.id_field:
+        rows = rows.withColumn("doc_id", V.as_string(V.top_field("doc", feed.id_field)))
+        unnamed = F.col("reason").isNull() & (F.coalesce("doc_id", F.lit("")) == "")
+        rows = rows.withColumn("reason", F.when(unnamed, payloads.MISSING_ID).otherwise(F.col("reason")))
+    return rows
+
+
+def keyed_documents(classified: DataFrame) -> DataFrame:
+    """Good objects by id, with the position that orders them: (doc_id, position, doc)."""
+    return payloads.keep_good(classified).select(
+        "doc_id", F.struct("enqueued_time", "partition", "sequence_number").alias("position"), "doc")
+
+
+def partition_progress(classified: DataFrame, feed: Feed) -> DataFrame:
+    """Per stream partition: the last position of a batch, and its messages, bad messages and documents."""
+    of_one = F.array_size(F.col("doc").try_cast("array<variant>")) if feed.shape == payloads.ARRAY else F.lit(1)
+    return classified.groupBy("hub", "partition").agg(
+        F.max("sequence_number").alias("last_sequence"), F.count(F.lit(1)).alias("messages"), F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        F.sum(F.when(F.col("reason").isNull(), of_one).otherwise(0)).cast("bigint").alias("documents"))
 
 
 def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFolders, after_write=None) -> None:
@@ -198,15 +228,22 @@ def process_batch(batch: DataFrame, batch_id: int, feed: Feed, folders: FeedFold
         c = cached.observe(seen, F.count(F.lit(1)).alias("n"), F.min("enqueued_time").alias("first"),
                            F.max("enqueued_time").alias("last"))
         writer = folders.writer
-        out = raw_rows(c) if feed.shape == payloads.RAW else documents(c, feed)
+        if feed.id_field:
+            out = keyed_documents(c)
+        else:
+            out = raw_rows(c) if feed.shape == payloads.RAW else documents(c, feed)
         out = out.observe(docs_n, F.count(F.lit(1)).alias("n"))
         if folders.target is None:
             sinks.write_batch_partition(out, folders.collection, writer, batch_id)
+        elif feed.id_field:
+            folders.target.upsert(out, batch_id)
         else:
             if folders.repeats:
                 out = folders.target.absent(out, hub.POSITION, writer, "sequence_number")
             folders.target.write_batch(out, writer, batch_id)
         remember(cached, folders.positions, batch_id)
+        if feed.track:
+            sinks.write_batch_partition(partition_progress(cached, feed), folders.progress, writer, batch_id)
         sinks.write_batch_partition(bad_rows(cached).observe(bad_n, F.count(F.lit(1)).alias("n")),
                                     folders.quarantine, writer, batch_id)
         got = seen.get
@@ -261,10 +298,13 @@ def start(stream: DataFrame, feed: Feed, folders: FeedFolders, after_write=None,
     session.prepare(spark)
     # A batch without new data would log an empty batch and blank the snapshot.
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    ddl = RAW_DDL if feed.shape == payloads.RAW else DOCUMENT_DDL
-    folders.target = sinks.Target(spark, feed.database, feed.target, folders.collection, ddl)
+    if feed.id_field:
+        folders.target = KeyedIndex(spark, feed.database, f"{feed.target}_by_id", folders.collection, folders.writer)
+    else:
+        ddl = RAW_DDL if feed.shape == payloads.RAW else DOCUMENT_DDL
+        folders.target = sinks.Target(spark, feed.database, feed.target, folders.collection, ddl)
+        folders.repeats = folders.target.has_earlier_runs(folders.writer)
     folders.collection = folders.target.location
-    folders.repeats = folders.target.has_earlier_runs(folders.writer)
     source = stream.filter(F.col("hub") == F.lit(feed.hub))
     writer = (source.writeStream.queryName(f"ingest_{feed.name}_{folders.writer}")
               .foreachBatch(lambda df, bid: process_batch(df, bid, feed, folders, after_write))

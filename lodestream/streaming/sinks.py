@@ -44,6 +44,12 @@ def write_batch_partition(df: DataFrame, path: str, writer: str, batch_id: int)
         .partitionBy("writer", "batch_id").parquet(path))
 
 
+def ensure_folder(spark: SparkSession, path: str, schema_ddl: str) -> None:
+    """Make a batch table readable before its first batch; an existing one keeps all its rows."""
+    nothing = spark.createDataFrame([], schema_ddl)
+    nothing.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
 def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog_name(database)}`")
 
@@ -62,6 +68,11 @@ def ensure_collection(spark: SparkSession, database: str, collection: str, locat
     return name
 
 
+def location_of(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()["data_type"]
+
+
 def writer_id(source: str, run: str) -> str:
     """The id under which one run over ``source`` writes; runs over the same source share its beginning."""
     return "-".join(hashlib.sha256(part.encode()).hexdigest()[:16] for part in (source, run))
@@ -77,8 +88,7 @@ class Target:
     def __init__(self, spark: SparkSession, database: str, name: str, location: str, schema_ddl: str):
         self.spark, self.schema = spark, schema_ddl
         self.name = ensure_collection(spark, database, name, location, schema_ddl)
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").filter(F.col("col_name") == "Location")
-        self.location = described.first()["data_type"]
+        self.location = location_of(spark, self.name)
 
     def write_batch(self, df: DataFrame, writer: str, batch_id: int) -> None:
         """Replace this writer's batch, and make its partition known to the table."""
