@@ -124,7 +124,8 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, support: int, most_known
     counts = _local_counts(docs, dict(known), least == 1, shards)
     # Frequent somewhere: the count in one shard, times the number of shards, reaches the support.
     local = [F.coalesce(F.sum(F.when(F.col("shard") == i, F.col("n"))), F.lit(0)) for i in range(shards)]
-    found = counts.groupBy("number", "lang", "phrase").agg(F.greatest(*local, F.lit(0)).alias("local"), F.sum("n").alias("n"))
+    # Tasks have added up their own rows already; dealing them out first spares Spark from trying that again.
+    found = counts.repartition("number", "lang", "phrase").groupBy("number", "lang", "phrase").agg(F.greatest(*local, F.lit(0)).alias("local"), F.sum("n").alias("n"))
     found = found.filter((F.col("local") * shards >= support) & (F.col("n") >= support))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
