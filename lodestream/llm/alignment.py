@@ -10,6 +10,7 @@ encoded alike wherever they stand.  A task encodes and aligns each distinct piec
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Callable, Iterator
 
@@ -27,6 +28,8 @@ SPACES = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in
 PIECE = re.compile(f"(?s:.)[^ ]*(?:(?<=[{SPACES}]) [^ ]*)*")
 #: Bytes of text whose distinct pieces are encoded together.
 RUN = 4_000_000
+#: Pieces that the second vocabulary reads as one text; it slows down on long ones.
+TOGETHER = 50
 #: Linked pairs whose counts are sent to every task at most, the commonest first; rarer ones are joined.
 SENT = 2_000_000
 #: Distinct pairs a task holds before it passes their counts on.
@@ -60,17 +63,18 @@ class Pieces:
 
     def __init__(self, aligner: Aligner, texts: list[str]):
         split = [PIECE.findall(" " + t) if t else [] for t in texts]
-        every = dict.fromkeys(p for pieces in split for p in pieces)
-        self.texts = list(every)
-        number = dict(zip(self.texts, range(len(every)))).__getitem__
+        every = dict.fromkeys(itertools.chain.from_iterable(split))
+        loose = [p for p in every if p[-1] in SPACES]  # what follows would change how these are cut
+        every = [*(p for p in every if p[-1] not in SPACES), *loose]
+        number = dict(zip(every, range(len(every)))).__getitem__
         self.of = [np.fromiter(map(number, pieces), np.int64, len(pieces)) for pieces in split]
-        a, b, differs = aligner.encode(self.texts)
-        self.n = len(every)
+        self.n, joined = len(every), len(every) - len(loose)
+        parts = aligner.encode_joined(every[:joined]), aligner.encode_each(every[joined:])
+        self.a, self.b, differs = (np.concatenate([x[i] for x in parts]) for i in (0, 2, 4))
+        self.a_piece, self.b_piece = (np.concatenate([parts[0][i], joined + parts[1][i]]) for i in (1, 3))
         # A text with a piece that a vocabulary changes has no tokens at all.
         self.of = [o if len(o) and not (differs.any() and differs[o].any()) else o[:0] for o in self.of]
-        self.a, self.b = np.concatenate([*a, aligner.none]), np.concatenate([*b, aligner.none])
-        self.a_piece = np.repeat(np.arange(self.n), [len(x) for x in a])
-        self.b_piece = np.repeat(np.arange(self.n), [len(x) for x in b])
+        self.names = aligner.names
         a_ends, b_ends = np.cumsum(aligner.a_size[self.a]), np.cumsum(aligner.b_size[self.b])
         self.a_group, self.b_group = groups(a_ends, b_ends)
         ends = np.union1d(a_ends, b_ends)  # between two cuts lies the overlap of one pair
@@ -95,10 +99,9 @@ class Pieces:
         order = np.empty(len(self.a) + len(self.b), np.int64)
         order[np.arange(len(self.a)) + (np.cumsum(b_in) - b_in)[self.a_group]] = np.arange(len(self.a))
         order[np.arange(len(self.b)) + np.cumsum(a_in)[self.b_group]] = len(self.a) + np.arange(len(self.b))
-        marks = np.full(len(order), ",", object)
-        marks[np.cumsum(a_in) - 1], marks[len(self.a) + np.cumsum(b_in) - 1] = "|", ";"
-        ids = np.concatenate([self.a, self.b])[order].tolist()
-        words = [f"{i}{m}" for i, m in zip(ids, marks[order].tolist())]
+        marks = np.zeros(len(order), np.int64)  # a comma, or what ends a group's A and B tokens
+        marks[np.cumsum(a_in) - 1], marks[len(self.a) + np.cumsum(b_in) - 1] = 1, 2
+        words = list(map(self.names.__getitem__, (3 * np.concatenate([self.a, self.b]) + marks)[order].tolist()))
         stops = np.cumsum(self.count(self.a_piece) + self.count(self.b_piece)).tolist()
         texts = ["".join(words[i:j]) for i, j in zip([0, *stops], stops)]
         return ["".join(map(texts.__getitem__, o.tolist()))[:-1] for o in self.of]
@@ -110,24 +113,40 @@ class Aligner:
     none = np.zeros(0, np.int64)
 
     def __init__(self, a: ByteTokens, b: SentencePieceProcessor):
-        self.first, self.second, self.space = a, b, np.array([b.piece_to_id("▁")])
+        self.first, self.second, self.space = a, b, [b.piece_to_id("▁")]
         names = [b.id_to_piece(i) for i in range(b.vocab_size())]
         if any(re.search(r"[^\s▁]▁", n) for n in names):
             raise ValueError("the second vocabulary has tokens that go on after a space")
         self.b_bytes = [bytes([int(n[3:5], 16)]) if b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.names = [f"{i}{mark}" for i in range(max(len(a.bytes), len(names))) for mark in ",|;"]
         self.a_size, self.b_size = (np.array(list(map(len, x)), np.int64) for x in (a.bytes, self.b_bytes))
 
-    def encode(self, pieces: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-        """The ids of each piece in both vocabularies, and whether one of them doesn't give back its bytes."""
-        a = [self.first.encode(p).astype(np.int64) for p in pieces]
-        b = [np.array(x, np.int64) for x in self.second.encode([p[1:] for p in pieces], num_threads=1)] if pieces else []
+    def encode_each(self, pieces: list[str]) -> tuple[np.ndarray, ...]:
+        """Both vocabularies' ids, each with its piece's number, and whether a piece differs from its tokens' bytes."""
+        a = [self.first.encode(p).tolist() for p in pieces]
+        b = self.second.encode([p[1:] for p in pieces], num_threads=1) if pieces else []
         b = [self.space if p == " " else x for p, x in zip(pieces, b)]  # an empty text gets no space
-        data = [p.encode() for p in pieces]
-        differs = np.array([b"".join(map(self.b_bytes.__getitem__, y.tolist())) != d or b"".join(map(self.first.bytes.__getitem__, x.tolist())) != d
-                            for x, y, d in zip(a, b, data)], bool)
-        for i in np.flatnonzero(differs).tolist():
-            a[i] = b[i] = self.none
-        return a, b, differs
+        differs = np.array([any(b"".join(map(of.__getitem__, x)) != p.encode() for of, x in ((self.first.bytes, x), (self.b_bytes, y)))
+                            for p, x, y in zip(pieces, a, b)], bool)
+        out = []
+        for ids in (a, b):
+            ids = [x if same else [] for x, same in zip(ids, ~differs)]
+            out += [np.array([i for x in ids for i in x], np.int64), np.repeat(np.arange(len(ids)), [len(x) for x in ids])]
+        return *out, differs
+
+    def encode_joined(self, pieces: list[str]) -> tuple[np.ndarray, ...]:
+        """The same for pieces that don't end in white space, which both vocabularies also cut where they are joined."""
+        text = "".join(pieces)
+        data, out = text.encode(), []
+        stops = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
+        some = ["".join(pieces[i:i + TOGETHER])[1:] for i in range(0, len(pieces), TOGETHER)]
+        second = np.fromiter(itertools.chain.from_iterable(self.second.encode(some, num_threads=1) if some else []), np.int64)
+        first = self.first.encode(text).astype(np.int64)
+        for ids, sizes, names in ((first, self.a_size, self.first.bytes), (second, self.b_size, self.b_bytes)):
+            if b"".join(map(names.__getitem__, ids.tolist())) != data:
+                return self.encode_each(pieces)
+            out += [ids, np.searchsorted(stops, np.cumsum(sizes[ids]))]
+        return *out, np.zeros(len(pieces), bool)
 
 
 def _texts(docs: DataFrame) -> DataFrame:
