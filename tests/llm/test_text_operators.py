@@ -6,6 +6,7 @@ The credentials below are invented for the tests and open nothing.
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -168,6 +169,36 @@ def test_a_head_ends_without_its_end_tag(start):
     assert page_text.runs(page) == [(page_text.OPEN, "Some text and more")]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='layout has-sidebar'><article>Real text", "Real text"),
+    ("<div class='no-ads'><main>Real text</main></div>", "Real text"),
+    ("<div class='layout sidebar-left'><div>Beside</div><article>Real text<div class=related><article>Teaser", "Real text"),
+    ("<form id=page><main>Real text<form>Your name</form></main></form>", "Real text"),
+    ("<article><p class=ad>Buy<p>Real text", "Real text"),
+    ("<article><ul><li class=ad>Buy<li>Real<ul><li>text</ul></ul>", "Real text"),
+    ("<article><table><tr><td class=ad>Buy<td>Real<tr><td>text</table>", "Real text"),
+    ("<article><div data-id='comment-1'><p>Real text", "Real text"),
+    ("<article>Real text<article class='comment'>reader</article><article id=comment-7>reader", "Real text"),
+    ("<article class='post comments-open'>Real text<div class=comment-list><article>reader", "Real text"),
+    ("<article>Re<!-- x -->al<!--> text<script>'</p>'</script>", "Real text"),
+    ("<article><p title=\"5\" screen\">Real text</p>", "Real text"),
+    ("<article><p title='a > b' data-x=class=ad>Real text</p>", "Real text"),
+    ("<article>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be", "Let x=1 be"),
+    ("<article>Real<span class=ad>Buy <span>now</span> or never</span> text</div></p></article>Other", "Real text"),
+    ("<article>1 < 2 &amp; 3</ >", "1 < 2 & 3"),
+])
+def test_articles_in_ordinary_markup(spark, page, text):
+    got = page_text.extract(spark.createDataFrame([(1, "http://a.org", page)], "page_id bigint, url string, html string"))
+    assert [tuple(r) for r in got.collect()] == [(1, "http://a.org", text, len(text))]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a href='", "<!--", "<title>", "<p>", "<div><p><span class=ad>", "</div>", "<li>x", "<td><p>", "<", "a=\" "])
+def test_time_grows_with_the_length_of_a_page_only(part):
+    start = time.perf_counter()
+    page_text.runs("<article>Text " + part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 20
+
+
 def test_shared_runs_match_brute_force():
     r = np.random.default_rng(2)
     words, page = r.integers(0, 2, 400), np.repeat(np.arange(10), 40)
