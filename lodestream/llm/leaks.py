@@ -32,6 +32,7 @@ REMEMBERED = 400_000
 _number = re.compile(rb"[^\w]*[+-]?[0-9][0-9.,:/]*[^\w]*$")
 _attached = re.compile(rb"([^\w]*[+-]?[0-9][0-9.,:/]*)(([a-zA-Z]+|[%$])[^\w]*)$")
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
+_digits = b"0123456789"
 PLAIN, NUMBER, UNIT, NAME = range(4)
 
 
@@ -46,23 +47,26 @@ class Templates:
         """(hash of the word without case and outer punctuation, what it may be, whether it ends a sentence)."""
         import xxhash
 
+        if word.isalpha() and word.islower():  # most words
+            return xxhash.xxh64_intdigest(word) >> 1, UNIT if word.decode() in UNITS else PLAIN, False
         text = word.decode("utf-8", "replace")
-        core = _edges.sub("", text)
+        core = text if text.isalnum() else _edges.sub("", text)
+        lower = (core or text).lower()
         kind = PLAIN
-        if _number.match(word):
+        if len(word.translate(None, _digits)) < len(word) and _number.match(word):
             kind = NUMBER
-        elif (core or text).lower() in UNITS:
+        elif lower in UNITS:
             kind = UNIT
         elif len(core) > 1 and core[0].isupper() and core[1:].islower():
             kind = NAME
-        value = xxhash.xxh64_intdigest((core or text).lower().encode("utf-8", "replace")) >> 1
+        value = xxhash.xxh64_intdigest(lower.encode("utf-8", "replace")) >> 1
         return value, kind, text.rstrip("\"')]»”’").endswith((".", "!", "?", ":"))
 
     def _add(self, words: set[bytes]) -> None:
         """A unit attached to its number is a word of its own, whose row comes next."""
         rows, first = [], len(self.table[0])
         for word in words:
-            parts = _attached.match(word)
+            parts = _attached.match(word) if len(word.translate(None, _digits)) < len(word) else None
             split = parts is not None and parts[3].decode().lower() in UNITS
             self.index[word] = first + len(rows)
             rows.append((*self._look(parts[1] if split else word), split))
@@ -96,6 +100,15 @@ class Templates:
         return sizes, np.where(slot, kind, value), np.where(slot, value, 0), (kind == NAME) & follows
 
 
+def _hashes(windows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of windows, given word by word; one without any plain word is known by the values in its slots."""
+    bare = (windows <= NAME).all(axis=0)
+    hashes = np.zeros(windows.shape[1], np.uint64)
+    for codes, own in zip(windows, values):
+        hashes = _mixed(hashes, np.where(bare, own, codes))
+    return hashes
+
+
 def _mixed(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The hashes with one more template word each."""
     hashes = (hashes ^ codes.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
@@ -118,7 +131,8 @@ def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None
     """One row per window of each text and reading of it: (key, n, at, hash, values).
 
     ``rows`` has key and text (binary); n is the text's number of windows, ``at`` the window's place.  With ``bits``,
-    windows whose place in that filter is empty are left out.  Texts shorter than a window have a single, shorter one.
+    windows whose place in that filter is empty are left out.  A window of numbers, names and units only has too little of its own
+    to be told by, so it matches one with the same values only.  Texts shorter than a window have a single, shorter one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = Templates()
@@ -141,15 +155,20 @@ def template_windows(rows: DataFrame, words: int, bits: np.ndarray | None = None
                 either |= names[i:i + size] << i
                 plain = _mixed(plain, codes[i:i + size])
             either = either[first]
+            slots_only = np.r_[0, np.cumsum(codes > NAME)]
+            bare = np.flatnonzero(slots_only[first + words] == slots_only[first])
+            places = first[bare] + np.arange(words)[:, None]
+            plain = plain[first]
+            plain[bare] = _hashes(codes[places], values[places])
             opening = np.flatnonzero(either)
             for reading in _readings(either[opening]):
                 if reading:
                     some = opening[(either[opening] & reading) == reading]
-                    hashes = np.zeros(len(some), np.uint64)
-                    for i in range(words):
-                        hashes = _mixed(hashes, np.int64(NAME) if reading >> i & 1 else codes[first[some] + i])
+                    places = first[some] + np.arange(words)[:, None]
+                    named = np.array([reading >> i & 1 for i in range(words)], bool)[:, None]
+                    hashes = _hashes(np.where(named, NAME, codes[places]), np.where(named, codes[places], values[places]))
                 else:
-                    some, hashes = np.arange(len(row)), plain[first]
+                    some, hashes = np.arange(len(row)), plain
                 hashes = hashes.view(np.int64)
                 if bits is not None:
                     hit = np.flatnonzero(bits[hashes & ((1 << FILTER_BITS) - 1)])

@@ -134,6 +134,17 @@ def test_benchmark_passages_with_other_openings_attached_units_and_one_odd_numbe
     assert got == {(1, 1): True, (2, 1): False, (3, 2): True}
 
 
+def test_tables_of_numbers_match_the_same_numbers_only(spark):
+    # Made-up tables of numbers; the second document holds those of the benchmark.
+    numbers = lambda start, n: " ".join(str(start + i) for i in range(n))
+    docs = spark.createDataFrame([(1, numbers(10_000, 100_000)), (2, "see " + numbers(5, 60) + " end")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, numbers(5, 60))], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id, r.matched) for r in leaks.leaked_passages(docs, items).collect()] == [(2, 7, 1.0)]
+    rows = lambda df, name: df.select(F.struct(name).alias("key"), F.col("text").cast("binary").alias("text"))
+    ours, theirs = leaks.template_windows(rows(docs, "doc_id"), 5), leaks.template_windows(rows(items, "item_id"), 5)
+    assert ours.join(theirs, "hash").count() == 56
+
+
 def test_page_text(spark):
     menu, note = "<div>" + " ".join(f"m{i}" for i in range(12)) + "</div>", "only here"
     article = "<body><nav>Menu</nav><div class='ad'>Buy</div><article><header><h1>T &amp; x</h1></header><p>a<b>b</b>\n c<br>d<p>e<div class=comments>no</div></article><footer>f</footer>"
