@@ -1,4 +1,4 @@
-"""The previous row of each row within ordered groups, without one task per group.
+"""Previous rows and stretches of equal rows within ordered groups, without one task per group.
 
 ``lag`` over a window partitioned by the group puts a whole group into one
 task; a group that holds a third of all rows (a hot stream partition's
@@ -27,6 +27,15 @@ from pyspark.sql import functions as F
 from .. import session
 
 
+def _sliced(df: DataFrame, keys: list[str], order: list[str], slices: int | None) -> DataFrame:
+    """``df`` cut into ranges of (keys, order), each row with the number of its range in ``_slice``."""
+    spark = df.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "")
+    n = slices or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
+    session.workspace(spark)
+    return df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+
+
 def previous_in_order(df: DataFrame, keys, order, value: str, out: str = "previous",
                       slices: int | None = None) -> DataFrame:
     """``df`` with ``out``: ``value`` of the row just before, per ``keys`` in ``order``.
@@ -36,11 +45,7 @@ def previous_in_order(df: DataFrame, keys, order, value: str, out: str = "previo
     parallelism when that is not a number).
     """
     keys, order = list(keys), list(order)
-    spark = df.sparkSession
-    configured = spark.conf.get("spark.sql.shuffle.partitions", "")
-    n = slices or (int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism)
-    session.workspace(spark)
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    ranged = _sliced(df, keys, order, slices)
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     local = (ranged.withColumn(out, F.lag(value).over(in_slice))
                    .withColumn("_first", F.row_number().over(in_slice) == 1))
@@ -51,3 +56,27 @@ def previous_in_order(df: DataFrame, keys, order, value: str, out: str = "previo
     joined = local.join(links, ["_slice", *keys], "left")
     filled = F.when(F.col("_first"), F.col("_before")).otherwise(F.col(out))
     return joined.withColumn(out, filled).drop("_slice", "_first", "_before")
+
+
+def equal_stretches(df: DataFrame, keys, order: str, flag: str, total: str, slices: int | None = None) -> DataFrame:
+    """The longest stretches of rows with the same ``flag``, per ``keys`` in ``order`` (unique within the keys).
+
+    One row per stretch: keys, ``flag``, first and last (its ends in ``order``), rows, and the sum of ``total``.  Stretches
+    are found in each slice; only a slice's first and last one of a group can go on in another, so only these are put in order
+    for the whole group.
+    """
+    keys = list(keys)
+    group = Window.partitionBy("_slice", *keys)
+    in_slice = group.orderBy(order)
+    changed = F.coalesce(F.col(flag) != F.lag(flag).over(in_slice), F.lit(False)).cast("int")
+    parts = _sliced(df, keys, [order], slices).withColumn("_changed", changed).withColumn("_run", F.sum("_changed").over(in_slice))
+    ends = (F.min("first").alias("first"), F.max("last").alias("last"), F.sum("rows").alias("rows"), F.sum(total).alias(total))
+    parts = parts.groupBy("_slice", *keys, "_run", flag).agg(
+        F.min(order).alias("first"), F.max(order).alias("last"), F.count(F.lit(1)).alias("rows"), F.sum(total).alias(total))
+    parts = parts.withColumn("_edge", (F.col("_run") == 0) | (F.col("_run") == F.max("_run").over(group)))
+    across = Window.partitionBy(*keys).orderBy("_slice", "_run")
+    goes_on = (F.lag("_slice").over(across) != F.col("_slice")) & (F.lag(flag).over(across) == F.col(flag))
+    edges = parts.filter("_edge").withColumn("_new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+    edges = edges.withColumn("_stretch", F.sum("_new").over(across)).groupBy(*keys, "_stretch", flag).agg(*ends)
+    columns = [*keys, flag, "first", "last", "rows", total]
+    return parts.filter("not _edge").select(*columns).unionByName(edges.select(*columns))
