@@ -74,10 +74,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("g.lang").alias("lang_pred"), F.col("g.score").alias("score")))
 
 
-def text_likelihood(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Every document's log10 probability under word counts and under an attention model, learned from six sevenths."""
+def text_likelihood(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Every document's log10 probability under word counts and under an attention model, learned from six sevenths.
+
+    ``folder`` holds the vocabulary files; by default the one that TOKENIZER_DIR names.
+    """
     return perplexity.score(common.table(spark, root, "documents"), lambda doc_id: common.held_out(doc_id, 7, 2),
-                            _word_vocabulary(vocabulary))
+                            ByteTokens(_tokenizer("byte_bpe_50k.json", folder), specials=False))
 
 
 def _word_vocabulary(path: str | None) -> bpe.Vocabulary:

@@ -17,3 +17,9 @@ def table(spark):
         docs = spark.createDataFrame(rows, "doc_id bigint, text string")
         return docs.withColumns({c: F.lit("own") for c in ("digest", "row", "score", "kept", "fp", "k")})
     return make
+
+
+@pytest.fixture(scope="session")
+def byte_tokens():
+    from lodestream.llm.byte_tokens import ByteTokens
+    return ByteTokens(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), specials=False)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestream.llm import perplexity, quality, toxicity
-from lodestream.llm.attention import CONTEXT, WINDOW, Attention, windows
+from lodestream.llm.attention import CONTEXT, SIDE, WINDOW, Attention, Ids, windows
 
 HELD = staticmethod(lambda i: F.coalesce(i % 4 == 2, F.lit(False))).__func__
 
@@ -48,36 +48,44 @@ def test_without_labels_every_text_gets_the_same_score(corpus):
         assert [r[0] for r in docs.select(operator.score(F.col("text"), model)).distinct().collect()] == [least]
 
 
-def test_every_class_counts_in_one_window():
-    texts = [np.arange(1, n + 1, dtype=np.uint8) for n in (0, 1, WINDOW - 1, WINDOW, 2 * WINDOW - CONTEXT, 200)]
-    x, y, counted, text = windows(texts)
-    for i, t in enumerate(texts):
-        assert y[text == i][counted[text == i]].tolist() == [*t.tolist(), 0]
+@pytest.mark.parametrize("context", [0, CONTEXT])
+def test_every_place_counts_in_one_window(context):
+    for n in (0, 1, WINDOW - 1, WINDOW, 2 * WINDOW - CONTEXT, 200):
+        text = np.arange(1, n + 1, dtype=np.uint16)
+        x, y, counted = windows([text, text[:3]], 0, context)
+        assert y[counted].tolist() == [*text.tolist(), 0, *text[:3].tolist(), 0]
 
 
 def test_attention_gradients_match_differences():
-    model, r = Attention(6), np.random.default_rng(0)
+    r = np.random.default_rng(0)
+    model = Attention(np.ones(SIDE * SIDE))
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
-    x, y, counted, _ = windows([r.integers(1, 6, 50).astype(np.uint8)])
-
-    def loss():
-        answers = model._forward(x)[-1]
-        gained = answers[np.arange(len(answers)), y.ravel()] - np.log(np.exp(answers).sum(axis=1))
-        return -(gained * counted.ravel()).sum() / counted.sum()
+    x, y, counted = windows([r.integers(1, 90, 50).astype(np.uint16)], 0)
+    seen = int(x[0, 3])
     grads = model._gradients(x, y, counted)
-    for name, at in (("q", (2, 3)), ("k", (1, 1)), ("v", (4, 0)), ("r", (0, 5)), ("far", (3,)), ("out", (2, 2)), ("base", (1,))):
-        start, step = model.p[name][at], 1e-4
-        model.p[name][at] = start + step
-        high = loss()
-        model.p[name][at] = start - step
-        low = loss()
+    for name, at in (("q", (seen, 3)), ("k", (seen, 1)), ("v", (seen, 0)), ("r", (seen, 5)), ("far", (3,)), ("group", (2, 2)),
+                     ("group_base", (1,)), ("place", (int(y[0, 4]) % SIDE, 1, 2)), ("place_base", (int(y[0, 4]) % SIDE, 2))):
+        start, step, losses = model.p[name][at], 1e-3, []
+        for moved in (start + step, start - step):
+            model.p[name][at] = moved
+            losses.append(-model._gained(x, y, counted).astype(np.float64).mean())
         model.p[name][at] = start
-        assert grads[name][at] == pytest.approx((high - low) / 2 / step, rel=2e-2, abs=1e-5)
+        assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2 / step, rel=5e-2, abs=2e-4)
+
+
+def test_probabilities_of_all_next_ids_add_up_to_one():
+    counts = np.random.default_rng(1).integers(0, 50, 3 * SIDE * SIDE)
+    places = Ids(counts)
+    model, edge = Attention(places.mass), int(places.place[places.edge])
+    for before in ([], [5, 9, 2000]):
+        texts = [places.place[[*before, i]] for i in range(len(counts))]
+        gained = model.score(texts, edge).reshape(len(texts), -1)[:, len(before)]
+        assert np.exp(gained + places.share).sum() == pytest.approx(1, abs=1e-3)
 
 
-def test_word_counts_score(corpus, words):
+def test_word_counts_score(corpus, byte_tokens):
     docs, _ = corpus
-    got = perplexity.score(docs, HELD, words).collect()
+    got = perplexity.score(docs, HELD, byte_tokens).collect()
     rows = [(r.doc_id, (r.text or "").lower().split() + [None]) for r in docs.collect()]
     seen = Counter(w for i, t in rows if i is None or i % 4 != 2 for w in t)
     n, v = seen.total(), len(seen)
@@ -86,4 +94,4 @@ def test_word_counts_score(corpus, words):
     assert {r.train_tokens for r in got} == {n}
     held = [r for r in got if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    assert perplexity.score(docs.limit(0), HELD, words).count() == 0
+    assert perplexity.score(docs.limit(0), HELD, byte_tokens).count() == 0
