@@ -83,6 +83,13 @@ def test_probabilities_of_all_next_ids_add_up_to_one():
         assert np.exp(gained + places.share).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_words_encoded_together_get_their_own_ids(byte_tokens):
+    plain = ["the", "été", "a.b!", "x" * 300, "1234", "don't", "😀"]
+    for words in (plain, [*plain, "odd\u00a0", "\u3000"], ["one"]):
+        got = perplexity.encoded([w.encode() for w in words], byte_tokens, "<u4")
+        assert [np.frombuffer(g, "<u4").tolist() for g in got] == [byte_tokens.encode(" " + w).tolist() for w in words]
+
+
 def test_word_counts_score(corpus, byte_tokens):
     docs, _ = corpus
     got = perplexity.score(docs, HELD, byte_tokens).collect()
