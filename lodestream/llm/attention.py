@@ -82,10 +82,10 @@ class Attention:
                       - np.log((np.exp(groups, out=groups) @ ones) * (np.exp(places, out=places) @ ones)))
         return out
 
-    def fit(self, texts: list[np.ndarray], edge: int, rate: float, every: int = 1) -> None:
-        """Learn from one in ``every`` windows of these texts, in random order.  Further calls carry on from there."""
+    def fit(self, texts: list[np.ndarray], edge: int, rate: float) -> None:
+        """Learn from every window of these texts, in random order.  Further calls carry on from there."""
         x, y, counted = windows(texts, edge, 0)
-        order, mean, square = np.random.default_rng(self.steps).permutation(len(x))[::every], self.mean, self.square
+        order, mean, square = np.random.default_rng(self.steps).permutation(len(x)), self.mean, self.square
         for at in range(0, len(order), BATCH):
             some = order[at:at + BATCH]
             self.steps += 1

@@ -1,10 +1,9 @@
 """How likely texts are under models learned from the corpus.
 
 Two scores: a plain one from the counts of whole words, and one from a self-attention model over the words' subword token
-ids.  Counts of words and ids cover the whole text of every document outside the test fold.  The attention model is trained
-where the text lies, on a fixed share of all context windows: in each round every task learns from its part of the
-documents, and the next round starts from the mean of all tasks' weights.  So training grows with the corpus, and what
-reaches the driver doesn't.
+ids.  Counts and weights are learned from the whole text of every document outside the test fold.  The attention model is
+trained where the text lies: in each round every task learns from its part of the documents, and the next round starts from
+the mean of all tasks' weights.  So training grows with the corpus, and what reaches the driver doesn't.
 """
 
 from __future__ import annotations
@@ -28,8 +27,6 @@ COMMON = 200_000
 HELD = 500_000
 #: Rounds of training, each over its own documents; step size of the first; tasks that add up the weights of all others.
 ROUNDS, RATE, SUMS = 4, 0.01, 8
-#: One in so many of the training texts' context windows is learned from.
-EVERY = 8
 #: Tokens that a task should read in a round, so that it gets somewhere before weights are averaged.
 TASK = 4_000_000
 #: Steps that a task makes in a round at least; it goes over its texts again if they are too few for that.
@@ -82,7 +79,10 @@ def token_counts(ids: DataFrame, size: int, kind: str) -> np.ndarray:
 
 
 def trained(rows: DataFrame, places: Ids, kind: str) -> Attention:
-    """An attention model that has learned from every text in ``rows`` (row.id, ids)."""
+    """An attention model that has learned from every context window of every text in ``rows`` (row.id, ids).
+
+    Its ``steps`` are those of all tasks together.
+    """
     model, edge = Attention(places.mass), int(places.place[places.edge])
     tasks = max(int(places.mass.sum() / ROUNDS / TASK), 1)
 
@@ -103,10 +103,10 @@ def trained(rows: DataFrame, places: Ids, kind: str) -> Attention:
             few = []
             for b in runs.small_batches(batches, 0):
                 texts = [places.place[np.frombuffer(t, kind)] for t in b.column(0).to_pylist()]
-                own.fit(texts, edge, rate, EVERY)
+                own.fit(texts, edge, rate)
                 few = few + texts if own.steps < STEPS else []
             while few and own.steps < STEPS:
-                own.fit(few, edge, rate, EVERY)
+                own.fit(few, edge, rate)
             if own.steps:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([own.steps]), pa.array([own.weights().astype(np.float64).tobytes()], pa.binary())], names=["n", "weights"])
@@ -114,6 +114,7 @@ def trained(rows: DataFrame, places: Ids, kind: str) -> Attention:
         some = rows.filter(F.pmod(F.xxhash64("row.id"), F.lit(ROUNDS)) == turn).select("ids")
         parts = some.coalesce(tasks).mapInArrow(learn, "n bigint, weights binary").repartition(SUMS).mapInArrow(add, "n bigint, weights binary").collect()
         if parts:
+            model.steps += sum(r.n for r in parts)
             model.take(np.average([np.frombuffer(r.weights) for r in parts], axis=0, weights=[r.n for r in parts]))
     return model
 

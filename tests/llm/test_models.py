@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestream.llm import perplexity, quality, toxicity
-from lodestream.llm.attention import CONTEXT, SIDE, WINDOW, Attention, Ids, windows
+from lodestream.llm.attention import BATCH, CONTEXT, SIDE, WINDOW, Attention, Ids, windows
 
 HELD = staticmethod(lambda i: F.coalesce(i % 4 == 2, F.lit(False))).__func__
 
@@ -83,6 +83,15 @@ def test_probabilities_of_all_next_ids_add_up_to_one():
         assert np.exp(gained + places.share).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_every_window_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "STEPS", 1)
+    r = np.random.default_rng(7)
+    texts = [r.integers(0, 50, 2 * BATCH * WINDOW - 1).astype("<u2") for _ in range(16)]  # two steps each, with the text's end
+    rows = spark.createDataFrame([((i,), t.tobytes()) for i, t in enumerate(texts)], "row struct<id: bigint>, ids binary")
+    places = Ids(np.r_[np.bincount(np.concatenate(texts), minlength=50), len(texts)])
+    assert perplexity.trained(rows, places, "<u2").steps == 2 * len(texts)
+
+
 def test_words_encoded_together_get_their_own_ids(byte_tokens):
     plain = ["the", "été", "a.b!", "x" * 300, "1234", "don't", "😀"]
     for words in (plain, [*plain, "odd\u00a0", "\u3000"], ["one"]):
