@@ -8,6 +8,7 @@ earlier one's, whose last line may have been half-written.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,21 +51,21 @@ class LandingFolder:
     def ingest(self, clock: str = RUN_CLOCK, max_files: int = MAX_FILES) -> int:
         """Store every new line of new and grown files once, as one stamped document; returns the number of files read.  Empty files count for nothing.
 
-        Lines that aren't one JSON object go to quarantine.  A batch is remembered after all of it is written, so one that
+        The folder is listed once, whatever the number of batches; what arrives meanwhile is left to the next run.  Lines that
+        aren't one JSON object go to quarantine.  A batch is remembered after all of it is written, so one that
         failed is read again and replaces what it had written.
         """
         run, batch = self.processed().agg(F.coalesce(F.max("run"), F.lit(0)) + 1, F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).first()
-        total = 0
-        while True:
-            known = self.processed().select("path", "modification_time", "length")
-            new = self._read(self.files).drop("content").join(known, ["path", "modification_time", "length"], "left_anti")
-            some = new.orderBy("modification_time", "path").limit(max_files).collect()
-            if not some:
-                return total
+        known = self.processed().select("path", "modification_time", "length")
+        session.workspace(self.spark)
+        new = self._read(self.files).drop("content").join(known, ["path", "modification_time", "length"], "left_anti")
+        names, total = new.orderBy("modification_time", "path").checkpoint().toLocalIterator(), 0
+        while some := list(islice(names, max_files)):
             self._store([re.sub(r"([\\*?\[\]{}])", r"\\\1", r.path) for r in some], run, batch, clock)  # names, not patterns
             listed = self.spark.createDataFrame(some, "path string, modification_time timestamp, length bigint")
             sinks.write_batch_partition(listed.withColumn("run", F.lit(run)), f"{self.work}/files", self.writer, batch)
             total, batch = total + len(some), batch + 1
+        return total
 
     def _store(self, paths: list[str], run: int, batch: int, clock: str) -> None:
         rows = _line_objects(L.lines(self._read(paths))).persist()
