@@ -36,3 +36,13 @@ def test_each_line_is_stored_once_while_files_grow_and_arrive(spark):
         ("a/y=1/[x].json", 1): (1, 1), ("a/y=1/[x].json", 3): (1, 2), ("a/y=1/[x].json", 4): (2, 3), ("d/e.json", 1): (2, 5)}
     assert all(rows[k]["_key"] == v for k, v in keys.items()) and "_key" not in json.loads(rows["a/y=1/[x].json", 3].document)
     assert [tuple(r)[:3] for r in again.bad_lines().collect()] == [("a/y=1/[x].json", 5, "[4]")]
+
+
+def test_the_folder_is_listed_once_for_all_batches(spark, monkeypatch):
+    folder, work = tempfile.mkdtemp(prefix="logs-"), tempfile.mkdtemp(prefix="work-")
+    for name in ("a.json", "b.json"):
+        put(folder, name, b'{"n":1}\n', 1_800_000_000)
+    asked, read = [], LandingFolder._read
+    monkeypatch.setattr(LandingFolder, "_read", lambda self, where: asked.append(where) or read(self, where))
+    assert LandingFolder(spark, folder, work, "listed_lines").ingest(max_files=1) == 2
+    assert asked.count(folder) == 1 and len(asked) == 3
