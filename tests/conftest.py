@@ -21,6 +21,16 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def default_shuffle(spark):
+    """The session as it is where nobody has set the number of shuffle partitions."""
+    name = "spark.sql.shuffle.partitions"
+    was = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield spark
+    spark.conf.set(name, was)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]

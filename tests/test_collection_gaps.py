@@ -40,6 +40,12 @@ def test_stretches_across_slices(spark, slices, share):
     assert sorted(got) == sorted(want)
 
 
+def test_stretches_without_a_set_number_of_partitions(default_shuffle):
+    df = default_shuffle.createDataFrame([("a", i, 1, i != 3) for i in range(6)], "k string, n bigint, total bigint, flag boolean")
+    got = equal_stretches(df, ["k"], "n", "flag", "total").filter("flag").collect()
+    assert sorted((x["first"], x["last"], x.rows, x.total) for x in got) == [(0, 2, 3, 3), (4, 5, 2, 2)]
+
+
 @pytest.mark.parametrize("name", ["small", "odd"])
 def test_gaps_are_found_and_filled_once(spark, request, tmp_path, name):
     root = request.getfixturevalue(name)
