@@ -1,6 +1,7 @@
 """Merging new documents: surplus copies, counts and the written collection."""
 
 import collections
+import datetime as dt
 import json
 
 import pyarrow.parquet as pq
@@ -102,3 +103,9 @@ def test_previous_in_order_matches_a_plain_lag(spark):
         assert len(got) == len(rows)
         for r in got:
             assert r.prev in want[(r.g, r.t, r.v)], (slices, r)
+
+
+def test_checkpoint_regressions_without_a_set_number_of_partitions(default_shuffle):
+    rows = [("wad", "g", "0", str(s), s, dt.datetime(2026, 3, 1, h)) for h, s in enumerate([5, 9, -1, 4])]
+    got = hub.checkpoint_regressions(default_shuffle.createDataFrame(rows, hub.CHECKPOINT_SCHEMA)).collect()
+    assert [(r.sequence_number, r.previous_sequence) for r in got] == [(-1, 9)]
