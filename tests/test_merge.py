@@ -12,6 +12,7 @@ import model
 from lodestream.operators.merge import surplus_copies
 from lodestream.plans import collections as C
 from lodestream.plans.common import object_documents
+from lodestream.plans.messages import FEED_SCHEMA
 from lodestream.sources import hub
 
 DROPPED = ("_key", "_id", "_rev", "processor", "date_processed")
@@ -109,3 +110,14 @@ def test_checkpoint_regressions_without_a_set_number_of_partitions(default_shuff
     rows = [("wad", "g", "0", str(s), s, dt.datetime(2026, 3, 1, h)) for h, s in enumerate([5, 9, -1, 4])]
     got = hub.checkpoint_regressions(default_shuffle.createDataFrame(rows, hub.CHECKPOINT_SCHEMA)).collect()
     assert [(r.sequence_number, r.previous_sequence) for r in got] == [(-1, 9)]
+
+
+def test_upsert_conflicts_without_a_set_number_of_partitions(default_shuffle, tmp_path):
+    # Made-up operations: the second message of id "a" changes its level.
+    bodies = ['{"correlationId":"a","level":"Info"}', '{"correlationId":"a","level":"Error"}', '{"correlationId":"b","level":"Info"}']
+    rows = [("aclog", "0", str(i), i, dt.datetime(2026, 3, 1, i), None, None, b.encode()) for i, b in enumerate(bodies)]
+    feeds = [{"feed": "aclog_ops", "hub": "aclog", "id_field": "correlationId"}]
+    default_shuffle.createDataFrame(rows, hub.MESSAGE_SCHEMA).write.parquet(str(tmp_path / "hub_messages.parquet"))
+    default_shuffle.createDataFrame(feeds, FEED_SCHEMA).write.parquet(str(tmp_path / "feed_config.parquet"))
+    got = C.upsert_conflicts_by_field(default_shuffle, str(tmp_path)).collect()
+    assert [(r.doc_id, r.field, r.versions, r.overwrites, r.final_value) for r in got] == [("a", "level", 2, 1, '"Error"')]
