@@ -6,8 +6,6 @@ but pandas to run it.
 
 from __future__ import annotations
 
-import bisect
-
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
@@ -16,18 +14,39 @@ from pyspark import cloudpickle
 # this much older.
 RESEND_WINDOW_SECONDS = 600
 OUTPUT_SCHEMA = "hub STRING, partition STRING, sequence_number BIGINT, enqueued_time TIMESTAMP"
-STATE_SCHEMA = "kept ARRAY<BIGINT>"
-# How far back kept times are remembered, and how long a body that isn't sent again is.
+# One entry per kept message: the 32 bytes of its body's digest, and its enqueue time in microseconds.
+STATE_SCHEMA = "digests BINARY, times BINARY"
+# How far back kept times are remembered, counted from the newest message of their key.
 MEMORY_SECONDS = 7 * 24 * 3600
+# Keys that the bodies of one hub are dealt to.  Calling the function costs about a millisecond a key, however few rows
+# the key has, so a key holds many bodies.
+BUCKETS = 1024
+
+
+def first_sends(body, times, known, window):
+    """Which rows are kept, for rows in order of (body, time, ``known`` ones first); ``known`` rows were kept before.
+
+    A row with no other of its body up to ``window`` before it is always kept.  Such rows and known ones begin stretches,
+    and only a stretch longer than ``window`` can hold further kept rows.  They are found in jumps, one for each.
+    """
+    begins = np.r_[True, (body[1:] != body[:-1]) | (times[1:] - times[:-1] > window)] | known
+    starts = np.flatnonzero(begins)
+    ends = np.r_[starts[1:], len(times)]
+    long = times[ends - 1] - times[starts] > window
+    for i, end in zip(starts[long].tolist(), ends[long].tolist()):
+        while (i := i + int(np.searchsorted(times[i:end], times[i] + window, side="right"))) < end:
+            begins[i] = True
+    return begins
 
 
 def keep_first_sends(key, chunks, state):
-    """Per (hub, body digest): keep a message unless a kept one is at most 10 minutes older.
+    """Per hub and body: keep a message unless a kept one is at most 10 minutes older.
 
-    Messages of one key within a micro-batch are taken in (enqueued_time,
+    A key holds the messages of many bodies, told apart by ``digest``; without that column they all have one body.
+    Messages of one body within a micro-batch are taken in (enqueued_time,
     partition, sequence_number) order; a micro-batch is bounded by the
-    source's rate limit.  The state is the enqueue times kept so far, in
-    microseconds.  A late message is judged by those at or before its own time.
+    source's rate limit.  The state is the enqueue times kept so far.  A late
+    message is judged by those at or before its own time.
     One that comes after its body was forgotten is kept, never lost.
     """
     if state.hasTimedOut:
@@ -36,25 +55,22 @@ def keep_first_sends(key, chunks, state):
     frames = [c for c in chunks if len(c)]
     if not frames:
         return
-    batch = pd.concat(frames).sort_values(["enqueued_time", "partition", "sequence_number"])
-    times = batch["enqueued_time"].to_numpy().astype("datetime64[us]").astype(np.int64)
-    window = RESEND_WINDOW_SECONDS * 1_000_000
-    kept = list(state.get[0]) if state.exists else []
-    keep = np.zeros(len(times), dtype=bool)
-    # Each kept message hides the ones up to `window` after it; jump straight to
-    # the first message past that, so the loop runs once per kept message.
-    i = 0
-    while i < len(times):
-        now = int(times[i])
-        before = bisect.bisect_right(kept, now)
-        if before and now - kept[before - 1] <= window:
-            i = int(np.searchsorted(times, kept[before - 1] + window, side="right"))
-        else:
-            keep[i] = True
-            kept.insert(before, now)
-    state.update(([t for t in kept if t >= kept[-1] - MEMORY_SECONDS * 1_000_000],))
+    batch = pd.concat(frames)
+    digests, times = (np.frombuffer(x, kind) for x, kind in zip(state.get if state.exists else (b"", b""), ("V32", np.int64)))
+    old = len(times)
+    new = b"".join(batch["digest"]) if "digest" in batch else bytes(32 * len(batch))
+    digests = np.concatenate([digests, np.frombuffer(new, "V32")])
+    times = np.concatenate([times, batch["enqueued_time"].to_numpy().astype("datetime64[us]").astype(np.int64)])
+    body = pd.factorize(np.array(digests.tolist(), object))[0]
+    partition = np.r_[np.zeros(old, np.int64), pd.factorize(batch["partition"], sort=True)[0]]
+    sequence = np.r_[np.zeros(old, np.int64), batch["sequence_number"].to_numpy()]
+    order = np.lexsort((sequence, partition, np.arange(len(times)) >= old, times, body))
+    keep = np.zeros(len(times), bool)
+    keep[order] = first_sends(body[order], times[order], order < old, RESEND_WINDOW_SECONDS * 1_000_000)
+    held = keep & (times >= times.max() - MEMORY_SECONDS * 1_000_000)
+    state.update((digests[held].tobytes(), times[held].tobytes()))
     state.setTimeoutDuration(MEMORY_SECONDS * 1000)
-    yield batch.loc[keep, ["hub", "partition", "sequence_number", "enqueued_time"]]
+    yield batch.loc[keep[old:], ["hub", "partition", "sequence_number", "enqueued_time"]]
 
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["keep_first_sends"]))

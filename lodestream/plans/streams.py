@@ -108,7 +108,8 @@ def windowed_record_counts_stream(spark: SparkSession, root: str, folder: str |
 def stream_drop_resent_bodies(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Drop messages a producer resent with the same body shortly after the original.
 
-    Grouping is by (hub, SHA-256 of the body), so the state key stays small.
+    Bodies are told apart by their SHA-256, and each hub's are dealt to a fixed
+    number of state keys by it, as every key has a cost of its own.
     State per key is the times kept in its last week.  A replayed message has the
     time of its original, so the same rule drops it.
     """
@@ -118,8 +119,9 @@ def stream_drop_resent_bodies(spark: SparkSession, root: str, folder: str | None
     session.prefer_disk_state(spark)
     stream = hub.message_stream(spark, root)
     with_body = stream.filter(F.col("body").isNotNull()).select(
-        *hub.POSITION, "enqueued_time", F.sha2("body", 256).alias("digest"))
-    kept = with_body.groupBy("hub", "digest").applyInPandasWithState(
+        *hub.POSITION, "enqueued_time", F.unhex(F.sha2("body", 256)).alias("digest"))
+    with_body = with_body.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(resends.BUCKETS)))
+    kept = with_body.groupBy("hub", "bucket").applyInPandasWithState(
         resends.keep_first_sends, resends.OUTPUT_SCHEMA, resends.STATE_SCHEMA, "append",
         GroupStateTimeout.ProcessingTimeTimeout)
     nulls = stream.filter(F.col("body").isNull()).select(*hub.POSITION, "enqueued_time").dropDuplicates(hub.POSITION)

@@ -65,6 +65,29 @@ def test_batches_in_a_row_match_one_pass():
         assert state.duration == MEMORY_SECONDS * 1000
 
 
+def test_many_bodies_of_one_key_are_told_apart():
+    rng = random.Random(4)
+    # Made-up send times of 40 bodies, some sent often and some once.
+    sent = [(bytes([rng.randrange(40) ** 2 // 40]) * 32, T0 + dt.timedelta(seconds=rng.randrange(20_000))) for _ in range(600)]
+    sent.sort(key=lambda x: x[1])
+    for cut in (1, 50, len(sent)):
+        state, kept = FakeState(), []
+        for at in range(0, len(sent), cut):
+            some = _frame([("wad", "0", at + i, t) for i, (_, t) in enumerate(sent[at:at + cut])])
+            some["digest"] = [d for d, _ in sent[at:at + cut]]
+            for out in keep_first_sends(("wad", 0), iter([some]), state):
+                kept += [sent[n] for n in out["sequence_number"]]
+        assert sorted(kept) == sorted((d, t) for d in {d for d, _ in sent} for t in _greedy([t for e, t in sent if e == d])), cut
+
+
+def test_state_is_bounded_by_enqueue_time():
+    state = FakeState()
+    for n in range(30):
+        some = _frame([("wad", "0", n, T0 + dt.timedelta(days=n))]).assign(digest=[bytes([n]) * 32])
+        assert [len(out) for out in keep_first_sends(("wad", 0), iter([some]), state)] == [1]
+    assert len(state.value[1]) == 8 * 8
+
+
 def test_late_messages_are_judged_by_earlier_ones_only():
     state, hours = FakeState(), lambda h, s=0: T0 + dt.timedelta(hours=h, seconds=s)
     batches = [[hours(9)], [hours(6), hours(6, 300), hours(9)], [hours(6, 601), hours(8, 3599)]]
