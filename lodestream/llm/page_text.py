@@ -1,8 +1,8 @@
 """The main text of web pages.
 
-Markup tells most: what lies in an article is content, and menus, footers, adverts and the like are not.  Where a page has
-no article, or only one in a wrapper whose class sounds like a menu, the other pages of its host judge its text.  The word streams of these pages are concatenated and
-indexed by a suffix array; long runs that distinct pages share are boilerplate, and unique runs stay.
+The word streams of a host's pages are concatenated and indexed by a suffix array; long runs that distinct pages share are
+boilerplate, and unique runs are main text.  Then markup is asked, as authors also repeat themselves and adverts differ from
+page to page: an article with unique text is kept whole, and menus, footers, adverts and the like go, unique or not.
 """
 
 from __future__ import annotations
@@ -22,15 +22,12 @@ from .runs import small_batches
 
 #: Words of a run that makes it boilerplate when another page has it too (a power of two).
 RUN = 8
-#: Pages of one host that are compared in one task at most; a larger host is split evenly, and runs that its parts share
-#: are found by their hashes.
-PAGES = 1024
-#: Large hosts whose sizes may be sent to every task; with more, they are joined instead.
+#: Pages of one host, and bytes of them, that are compared in one task, about; a larger host is split evenly, and runs that
+#: its parts share are found by their hashes.
+PAGES, BYTES = 4096, 12_000_000
+#: Such larger hosts whose sizes may be sent to every task; with more, they are joined instead.
 SENT = 100_000
 
-#: Bytes of text of one host that are compared in one task, about.
-BYTES = 32_000_000
-
 #: What the markup says of text: it is the article; nothing; it is an article in a wrapper whose class sounds like a menu or
 #: the like; it lies in such a wrapper outside any article; it isn't the article.
 CONTENT, OPEN, WRAPPED, BESIDE, CHROME = range(5)
@@ -106,11 +103,12 @@ def _inside(outer: int, own: int | None) -> int:
 
 
 def runs(page: str) -> list[tuple[int, str]]:
-    """A page's text: first that of its article as one run, if it has any, then the rest in order as runs of one kind.
+    """A page's text: first that of its articles, one run for each, then the rest in order as runs of one kind.
 
     Elements end where HTML lets authors leave out their end tags.  The time is linear in the page's length.
     """
     article: list[str] = []
+    articles = [article]
     rest: list[tuple[int, list[str]]] = []
     stack: list[tuple[str, int]] = []
     where: dict[str, list[int]] = {}  # the places of an element's name in the stack
@@ -169,10 +167,13 @@ def runs(page: str) -> list[tuple[int, str]]:
                 if name in WALLS:
                     walls.append(len(stack))
                 stack.append((name, _inside(outer, own)))
+                if outer != CONTENT and stack[-1][1] == CONTENT and name not in INLINE:
+                    article = []
+                    articles.append(article)
         kind = stack[-1][1] if stack else OPEN
     if at < len(page):
         add(html.unescape(page[at:]))
-    out = [(CONTENT, article), *rest]
+    out = [*((CONTENT, a) for a in articles), *rest]
     return [(k, t) for k, t in ((k, " ".join("".join(x).split())) for k, x in out) if t]
 
 
@@ -202,22 +203,26 @@ def shared_runs(words: np.ndarray, page: np.ndarray, run: int = RUN, more: np.nd
 
 
 class Streams:
-    """The words outside articles, of all pages of a host or a part of it.
+    """The words of all pages of a host or a part of it, one page after the other.
 
-    ``numbers`` has a number for each page; pages with one number are copies and count as one page.
+    ``numbers`` has a number for each page; pages with one number are copies and count as one page.  ``places`` tells where
+    each run of a page's text begins that may be main text: page, kind, place and words.
     """
 
     def __init__(self, pages: list[list[tuple[int, str]]], numbers: list[int]):
         index: dict[str, int] = {}
-        words, page, self.places = [], [], []
+        words, sizes, self.places, at = [], [], [], 0
         for p, parts in enumerate(pages):
+            first = at
             for kind, text in parts:
                 split = text.split(" ")
-                if kind in (OPEN, WRAPPED):
-                    self.places.append((p, len(words), split))
-                words += [index.setdefault(w, len(index)) for w in split] + [-1]
-                page += [numbers[p]] * (len(split) + 1)
-        self.words, self.page, self.names = np.array(words, np.int64), np.array(page, np.int64), list(index)
+                if kind in (CONTENT, OPEN, WRAPPED):
+                    self.places.append((p, kind, at, len(split), text))
+                words.append(np.array([*(index.setdefault(w, len(index)) for w in split), -1], np.int64))
+                at += len(split) + 1
+            sizes.append(at - first)
+        self.words, self.names = np.concatenate([np.empty(0, np.int64), *words]), list(index)
+        self.page = np.repeat(np.array(numbers, np.int64), sizes)
 
     def hashes(self, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
         """Where each run of so many words begins, and its hash, which is the same in every task."""
@@ -235,19 +240,26 @@ class Streams:
 
 
 def main_texts(pages: list[list[tuple[int, str]]], numbers: list[int], elsewhere: np.ndarray, run: int = RUN) -> list[str]:
-    """What other pages of the host leave of each page's text that the markup doesn't settle, given the pages' runs outside articles.
+    """The main text of each page of a host, given the pages' runs of text.
 
-    ``numbers`` is as for Streams; ``elsewhere`` has hashes of runs that are boilerplate by pages not given here.
+    An article of which other pages have every word is a notice or a teaser, if the page has another one.  On a page without
+    an article, what no other page has is kept.  ``numbers`` is as for Streams; ``elsewhere`` has hashes of runs that are
+    boilerplate by pages not given here.
     """
     streams, more = Streams(pages, numbers), None
     if len(elsewhere):
         begins, hashes = streams.hashes(run)
         more = begins[np.isin(hashes, elsewhere)]
     shared = shared_runs(streams.words, streams.page, run, more)
-    kept: list[list[str]] = [[] for _ in pages]
-    for p, at, split in streams.places:
-        kept[p] += [w for w, gone in zip(split, shared[at:at + len(split)].tolist()) if not gone]
-    return [" ".join(words) for words in kept]
+    articles: list[list[tuple[bool, str]]] = [[] for _ in pages]
+    others: list[list[str]] = [[] for _ in pages]
+    for p, kind, at, size, text in streams.places:
+        gone = shared[at:at + size]
+        if kind == CONTENT:
+            articles[p].append((not gone.all(), text))
+        elif not articles[p]:
+            others[p] += [w for w, g in zip(text.split(" "), gone.tolist()) if not g]
+    return [" ".join([t for own, t in a if own] or [t for _, t in a] or o) for a, o in zip(articles, others)]
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -255,63 +267,60 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Needs page_id, url and html; other columns are ignored.  A null or empty page gives an empty text, and pages without a
     host are compared with each other.  Pages of a host with equal text count as one page, so copies keep their text.
-    Repeated rows give repeated results.  The text of articles never leaves the task that reads it; only text outside
-    them is compared, on hosts that have a page without an article.
+    Repeated rows give repeated results.  Each page is read once and its text shuffled once, to the other pages of its host.
+    Parts of a large host exchange their runs if it has a page without an article or with several; no other page's text
+    depends on them.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.struct("page_id", "url").alias("key"), host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    key = rows.schema["key"].dataType.simpleString()
-
-    def articles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in small_batches(batches, 1):
-            found = [r[0][1] if r and r[0][0] == CONTENT else None for r in map(runs, b.column(1).to_pylist())]
-            out = pa.RecordBatch.from_arrays([b.column(0), pa.array(found, pa.string())], names=["key", "text"])
-            yield out.filter(out.column(1).is_valid())
+    size = F.greatest(F.count("*") / PAGES, F.sum(F.octet_length("html")) / BYTES)
+    large = common.saved(rows.groupBy(F.col("host").alias("of")).agg(F.ceil(size).alias("parts")).filter("parts > 1"))
+    few = F.broadcast if large.limit(SENT + 1).count() <= SENT else lambda some: some
+    rows = rows.join(few(large), F.col("host") == F.col("of"), "left")
+    rows = rows.select("key", "host", F.coalesce(F.pmod(F.xxhash64("key"), "parts"), F.lit(-1)).alias("part"), "html")
 
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
 
-        for b in small_batches(batches, 2):
-            found = [runs(t) for t in b.column(2).to_pylist()]
+        for b in small_batches(batches, 3):
+            found = [runs(t) for t in b.column(3).to_pylist()]
             numbers = [xxhash.xxh64_intdigest(" ".join(t for _, t in r).encode("utf-8", "replace")) >> 1 for r in found]
-            lacking = [not r or r[0][0] != CONTENT for r in found]
-            found = [[x for x in r if x[0] != CONTENT] for r in found]
             yield pa.RecordBatch.from_arrays(
-                [*b.columns[:2], pa.array(numbers, pa.int64()), pa.array(lacking, pa.bool_()),
-                 pa.array([[k for k, _ in r] for r in found], pa.list_(pa.int8())),
+                [*b.columns[:3], pa.array(numbers, pa.int64()), pa.array([[k for k, _ in r] for r in found], pa.list_(pa.int8())),
                  pa.array([[t for _, t in r] for r in found], pa.list_(pa.string()))],
-                names=["key", "host", "number", "lacking", "kinds", "texts"])
-
-    rest = common.saved(rows.mapInArrow(
-        others, f"key {key}, host string, number bigint, lacking boolean, kinds array<tinyint>, texts array<string>"))
-    size = F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda n, t: n + F.octet_length(t)))
-    hosts = rest.groupBy(F.col("host").alias("of")).agg(
-        F.ceil(F.greatest(F.count("*") / PAGES, size / BYTES)).alias("parts"), F.max("lacking").alias("lacks"))
-    hosts = hosts.filter("lacks").select("of", F.greatest("parts", F.lit(1)).alias("parts"))
-    few = F.broadcast if hosts.limit(SENT + 1).count() <= SENT else lambda some: some
-    rest = rest.join(few(hosts), F.col("host") == F.col("of"))
-    rest = rest.withColumn("part", F.pmod(F.xxhash64("key"), "parts")).drop("of")
+                names=["key", "host", "part", "number", "kinds", "texts"])
+
+    shape = f"key {rows.schema['key'].dataType.simpleString()}, host string, part bigint, number bigint, kinds array<tinyint>, texts array<string>"
     runs_of = lambda some: [list(zip(k, t)) for k, t in zip(some.kinds, some.texts)]
 
     def compare(some: pd.DataFrame, elsewhere: pd.DataFrame) -> pd.DataFrame:
         texts = main_texts(runs_of(some), some.number.tolist(), elsewhere.run.to_numpy())
-        out = pd.DataFrame({"page_id": [k["page_id"] for k in some.key], "url": [k["url"] for k in some.key], "text": texts})
-        return out[some.lacking.to_numpy(bool)]
+        return pd.DataFrame({"page_id": [k["page_id"] for k in some.key], "url": [k["url"] for k in some.key], "text": texts})
+
+    def open_pages(some: pd.DataFrame) -> pd.DataFrame:
+        """Whether a part of a host has a page without an article or with several."""
+        asks = any(list(k).count(CONTENT) != 1 for k in some.kinds)
+        return pd.DataFrame([(some.host.iloc[0], some.part.iloc[0], asks)], columns=["host", "part", "asks"])
 
-    def summed(some: pd.DataFrame) -> pd.DataFrame:
+    def summed(some: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         """Each distinct run of a part of a host, with the smallest and the largest number of the pages that have it."""
+        if asked.empty or some.empty:
+            return pd.DataFrame(columns=["run", "low", "high", "host", "part"], dtype=object)
         streams = Streams(runs_of(some), some.number.tolist())
         begins, hashes = streams.hashes()
         found = pd.DataFrame({"run": hashes, "page": streams.page[begins]}).groupby("run").page.agg(["min", "max"]).reset_index()
         return found.set_axis(["run", "low", "high"], axis=1).assign(host=some.host.iloc[0], part=some.part.iloc[0])
 
     kind = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
-    whole = rest.filter("parts = 1").groupBy("host", "part").applyInPandas(
+    done = rows.filter("part < 0").mapInArrow(read, shape).groupBy("host").applyInPandas(
         lambda some: compare(some, pd.DataFrame({"run": []})), kind)
-    split = rest.filter("parts > 1")
-    found = split.groupBy("host", "part").applyInPandas(summed, "run bigint, low bigint, high bigint, host string, part bigint")
-    both = found.groupBy("host", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("part").alias("in"))
-    both = both.filter((F.size("in") > 1) & (F.col("low") != F.col("high"))).select("host", F.explode("in").alias("part"), "run")
-    cut = split.groupBy("host", "part").cogroup(both.groupBy("host", "part")).applyInPandas(compare, kind)
-    done = rows.select("key", "html").mapInArrow(articles, f"key {key}, text string").select("key.page_id", "key.url", "text")
-    return done.union(whole).union(cut).withColumn("n_chars", F.length("text").cast("long"))
+    if large.limit(1).count():
+        split = rows.filter("part >= 0").mapInArrow(read, shape)
+        parts = split.groupBy("host", "part").applyInPandas(open_pages, "host string, part bigint, asks boolean")
+        asked = parts.join(parts.filter("asks").select("host").distinct(), "host")
+        found = split.groupBy("host", "part").cogroup(asked.groupBy("host", "part")).applyInPandas(
+            summed, "run bigint, low bigint, high bigint, host string, part bigint")
+        both = found.groupBy("host", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list("part").alias("in"))
+        both = both.filter((F.size("in") > 1) & (F.col("low") != F.col("high"))).select("host", F.explode("in").alias("part"), "run")
+        done = done.union(split.groupBy("host", "part").cogroup(both.groupBy("host", "part")).applyInPandas(compare, kind))
+    return done.withColumn("n_chars", F.length("text").cast("long"))

@@ -163,6 +163,18 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(1, own), (1, own), (2, own), (3, "other text")]
 
 
+def test_an_article_that_other_pages_repeat_is_a_notice(spark, monkeypatch):
+    # Made-up pages: each has an article of its own with a line that all have, and all but the last have a notice marked up as an article.
+    line = lambda name: " ".join(f"{name}{i}" for i in range(10))
+    rows = [(i, f"http://a.org/{i}", f"<article>{line(f'own{i}x')}<p>{line('all')}</article><article>{line('notice')}</article>") for i in range(9)]
+    rows += [(9, "http://a.org/9", f"<article>{line('notice')}</article>"), (10, "http://b.org", rows[0][2])]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    want = {i: f"{line(f'own{i}x')} {line('all')}" for i in range(9)} | {9: line("notice"), 10: f"{line('own0x')} {line('all')} {line('notice')}"}
+    for most in (1024, 4):
+        monkeypatch.setattr(page_text, "PAGES", most)
+        assert {r.page_id: r.text for r in page_text.extract(pages).collect()} == want
+
+
 def test_a_host_in_parts_gives_the_same_text(spark, monkeypatch):
     line = lambda name: " ".join(f"{name}{i}" for i in range(10))
     rows = [(i, f"http://a.org/{i}", f"<div>{line(f'pair{i // 2}x')}</div><div>{line('all')}</div><p>{line(f'own{i}x')}") for i in range(40)]
