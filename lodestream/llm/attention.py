@@ -10,6 +10,8 @@ WINDOW, CONTEXT = 32, 8
 WIDTH, BATCH, SCORED = 16, 64, 256
 #: Groups of ids, and places in a group.  All but the last place of a group hold one id each.
 SIDE = 32
+#: Bytes of freed memory that a process should keep for its next arrays.
+KEPT = 1 << 24
 
 
 class Ids:
@@ -44,31 +46,40 @@ class Attention:
                   "r": table(SIDE * SIDE, WIDTH), "far": np.zeros(WINDOW),
                   "group": table(WIDTH, SIDE) / 3, "group_base": np.log(places.sum(axis=1) / places.sum()),
                   "place": table(SIDE, WIDTH, SIDE) / 3, "place_base": np.log(places / places.sum(axis=1, keepdims=True))}
-        self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
-        self.mean, self.square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        self.all = self.weights().astype(np.float32)
+        self.mean, self.square, self.slope = (np.zeros_like(self.all) for _ in range(3))
+        ends = np.cumsum([v.size for v in self.p.values()])[:-1]
+        # Weights and their gradients by name are parts of the arrays that hold them all.
+        self.p, self.d = ({k: part.reshape(v.shape) for (k, v), part in zip(self.p.items(), np.split(a, ends))} for a in (self.all, self.slope))
         self.steps = 0
         self.back = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
         self.later = np.where(self.back < 0, np.float32(-1e9), np.float32(0))
 
     def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Masked attention over a batch of windows.  Exponentials are taken of bounded numbers, so none needs its row's maximum."""
+        """Masked attention over a batch of windows: queries, keys, values, weights, what they attend to, and its result.
+
+        The result has a one at the end, for what is answered without any input.  Exponentials are taken of bounded numbers,
+        so none needs its row's maximum.
+        """
         p = self.p
-        q, k, v = p["q"][x] / np.float32(WIDTH ** 0.5), p["k"][x], p["v"][x]
+        q, k, v, r = (p[name].take(x, axis=0) for name in "qkvr")
+        q *= np.float32(WIDTH ** -0.5)
         weights = q @ k.transpose(0, 2, 1)
         weights += p["far"][np.maximum(self.back, 0)] + self.later
         np.minimum(weights, 40, out=weights)
         np.exp(weights, out=weights)
-        weights /= weights.sum(axis=2, keepdims=True)
-        return q, k, v, weights, weights @ v + p["r"][x]
+        weights /= _sums(weights)
+        attended, hidden = weights @ v, np.ones((*x.shape, WIDTH + 1), v.dtype)
+        np.add(attended, r, out=hidden[..., :WIDTH])
+        return q, k, v, weights, attended, hidden
 
     def _answers(self, hidden: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
         """Answers for every group, and for every place in the target's group.  Rows must be in order of their targets' groups."""
-        p, ends = self.p, np.searchsorted(y % SIDE, np.arange(SIDE + 1))
-        groups, places = hidden @ p["group"] + p["group_base"], np.empty((len(y), SIDE), hidden.dtype)
-        for g, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
+        p, ends = self.p, np.searchsorted(y % SIDE, np.arange(SIDE + 1)).tolist()
+        groups, places = hidden @ np.vstack([p["group"], p["group_base"]]), np.empty((len(y), SIDE), hidden.dtype)
+        for table, a, b in zip(np.concatenate([p["place"], p["place_base"][:, None]], axis=1), ends, ends[1:]):
             if a < b:
-                np.matmul(hidden[a:b], p["place"][g], out=places[a:b])
-                places[a:b] += p["place_base"][g]
+                np.matmul(hidden[a:b], table, out=places[a:b])
         return np.minimum(groups, 40, out=groups), np.minimum(places, 40, out=places), ends
 
     def _gained(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> np.ndarray:
@@ -86,47 +97,62 @@ class Attention:
         """Learn from every window of these texts, in random order.  Further calls carry on from there."""
         x, y, counted = windows(texts, edge, 0)
         order, mean, square = np.random.default_rng(self.steps).permutation(len(x)), self.mean, self.square
+        g, change = self.slope, np.empty_like(self.all)
         for at in range(0, len(order), BATCH):
             some = order[at:at + BATCH]
             self.steps += 1
-            step = np.float32(rate / (1 - 0.9 ** self.steps))
-            known = np.float32(1 - 0.99 ** self.steps)
-            for k, g in self._gradients(x[some], y[some], counted[some]).items():
-                mean[k] += np.float32(0.1) * (g - mean[k])
-                square[k] += np.float32(0.01) * (g * g - square[k])
-                self.p[k] -= step * mean[k] / (np.sqrt(square[k] / known) + np.float32(1e-5))
+            self._gradients(x[some], y[some], counted[some])
+            np.subtract(g, mean, out=change)
+            change *= np.float32(0.1)
+            mean += change
+            g *= g
+            g -= square
+            g *= np.float32(0.01)
+            square += g
+            np.divide(square, np.float32(1 - 0.99 ** self.steps), out=g)
+            np.sqrt(g, out=g)
+            g += np.float32(1e-5)
+            np.divide(mean, g, out=change)
+            change *= np.float32(rate / (1 - 0.9 ** self.steps))
+            self.all -= change
 
     def _gradients(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
-        p = self.p
-        q, k, v, weights, hidden = self._hidden(x)
+        """Gradients of the counted targets' mean loss, which the next call overwrites."""
+        p, d = self.p, self.d
+        q, k, v, weights, attended, hidden = self._hidden(x)
         at = np.flatnonzero(counted)
         at = at[np.argsort(y.ravel()[at] % SIDE, kind="stable")]
-        h, y, rows = hidden.reshape(-1, WIDTH)[at], y.ravel()[at], np.arange(len(at))
+        h, y, rows = hidden.reshape(-1, WIDTH + 1).take(at, axis=0), y.ravel()[at], np.arange(len(at))
         groups, places, ends = self._answers(h, y)
         for miss, target in ((groups, y % SIDE), (places, y // SIDE)):
             np.exp(miss, out=miss)
-            miss /= miss.sum(axis=1, keepdims=True)
-            miss[rows, target] -= 1
-            miss /= len(at)
-        d_h, d_place, d_base = groups @ p["group"].T, np.zeros_like(p["place"]), np.zeros_like(p["place_base"])
-        for g, (a, b) in enumerate(zip(ends.tolist(), ends[1:].tolist())):
+            miss /= _sums(miss) * np.float32(len(at))
+            miss[rows, target] -= np.float32(1 / len(at))
+        d_group, d_place = h.T @ groups, np.zeros((SIDE, WIDTH + 1, SIDE), h.dtype)
+        d_h, back = np.empty((len(at), WIDTH), h.dtype), p["place"].transpose(0, 2, 1).copy()
+        for g, (a, b) in enumerate(zip(ends, ends[1:])):
             if a < b:
-                d_h[a:b] += places[a:b] @ p["place"][g].T
-                d_place[g], d_base[g] = h[a:b].T @ places[a:b], places[a:b].sum(axis=0)
-        d_hidden = np.zeros_like(hidden)
+                np.matmul(places[a:b], back[g], out=d_h[a:b])
+                np.matmul(h[a:b].T, places[a:b], out=d_place[g])
+        d_h += groups @ p["group"].T
+        d["group"][:], d["group_base"][:], d["place"][:], d["place_base"][:] = d_group[:-1], d_group[-1], d_place[:, :-1], d_place[:, -1]
+        d_hidden = np.zeros_like(v)
         d_hidden.reshape(-1, WIDTH)[at] = d_h
-        d_weights = d_hidden @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(axis=2, keepdims=True))
-        by_input = np.concatenate([d_scores @ k / np.float32(WIDTH ** 0.5), d_scores.transpose(0, 2, 1) @ q,
+        d_scores = d_hidden @ v.transpose(0, 2, 1)
+        d_scores -= np.einsum("bij,bij->bi", d_hidden, attended)[..., None]
+        d_scores *= weights
+        by_input = np.concatenate([d_scores @ k * np.float32(WIDTH ** -0.5), d_scores.transpose(0, 2, 1) @ q,
                                    weights.transpose(0, 2, 1) @ d_hidden, d_hidden], axis=2).reshape(-1, 4 * WIDTH)
         order = np.argsort(x, axis=None, kind="stable")
         used, firsts = np.unique(x.ravel()[order], return_index=True)
-        tables = np.zeros((SIDE * SIDE, 4 * WIDTH), hidden.dtype)
-        tables[used] = np.add.reduceat(by_input[order], firsts)
+        # Read as complex numbers, two columns are added up at once.
+        pairs = by_input.view(np.result_type(by_input, np.complex64)).take(order, axis=0)
+        for name, part in zip("qkvr", np.split(np.add.reduceat(pairs, firsts).view(by_input.dtype), 4, axis=1)):
+            d[name][:] = 0
+            d[name][used] = part
         causal = self.back >= 0
-        return {**dict(zip("qkvr", np.split(tables, 4, axis=1))),
-                "far": np.bincount(self.back[causal], d_scores.sum(axis=0)[causal], WINDOW).astype(hidden.dtype),
-                "group": h.T @ groups, "group_base": groups.sum(axis=0), "place": d_place, "place_base": d_base}
+        d["far"][:] = np.bincount(self.back[causal], d_scores.sum(axis=0)[causal], WINDOW)
+        return d
 
     def score(self, texts: list[np.ndarray], edge: int) -> np.ndarray:
         """Log probability of every place of every text, each text's end included, one text after the other."""
@@ -139,10 +165,12 @@ class Attention:
 
     def take(self, weights: np.ndarray) -> None:
         """Set all weights from one array, as ``weights`` gives it."""
-        at = 0
-        for k, v in self.p.items():
-            self.p[k] = weights[at:at + v.size].reshape(v.shape).astype(np.float32)
-            at += v.size
+        self.all[:] = weights
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays with length one."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
 
 
 def windows(texts: list[np.ndarray], edge: int, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,6 +178,8 @@ def windows(texts: list[np.ndarray], edge: int, context: int = CONTEXT) -> tuple
 
     ``edge`` stands before and after each text.  Every place of a text, and its end, counts in exactly one window.
     """
+    # Having freed a large array, the C library keeps memory of that size; else each step would get all its pages anew.
+    np.empty(KEPT, np.uint8)
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     n = np.maximum(-(-(sizes - context) // (WINDOW - context)), 1)
     one = np.full(1, edge, np.uint16)

@@ -1,6 +1,7 @@
 """Learned scores, judged on documents they didn't learn from.  All texts are made up for the tests."""
 
 import random
+import resource
 from collections import Counter
 from math import log10
 
@@ -73,6 +74,15 @@ def test_attention_gradients_match_differences():
         assert grads[name][at] == pytest.approx((losses[0] - losses[1]) / 2 / step, rel=5e-2, abs=2e-4)
 
 
+def test_training_steps_reuse_memory():
+    r = np.random.default_rng(3)
+    model, texts = Attention(np.ones(SIDE * SIDE)), [r.integers(1, 90, 500).astype(np.uint16) for _ in range(200)]
+    model.fit(texts, 0, 0.01)
+    steps, pages = model.steps, resource.getrusage(resource.RUSAGE_THREAD).ru_minflt
+    model.fit(texts, 0, 0.01)
+    assert resource.getrusage(resource.RUSAGE_THREAD).ru_minflt - pages < 100 * (model.steps - steps)
+
+
 def test_probabilities_of_all_next_ids_add_up_to_one():
     counts = np.random.default_rng(1).integers(0, 50, 3 * SIDE * SIDE)
     places = Ids(counts)
