@@ -54,111 +54,119 @@ class Attention:
         self.steps = 0
         self.back = np.subtract.outer(np.arange(WINDOW), np.arange(WINDOW))
         self.later = np.where(self.back < 0, np.float32(-1e9), np.float32(0))
+        self.back = np.maximum(self.back, 0)
+        # Gradients are added up by input two at a time, as complex numbers; these are the pairs' places for each input.
+        self.pairs = np.arange(SIDE * SIDE * WIDTH // 2).reshape(SIDE * SIDE, WIDTH // 2)
 
-    def _hidden(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Masked attention over a batch of windows: queries, keys, values, weights, what they attend to, and its result.
+    def _hidden(self, x: np.ndarray, since: int = 0) -> tuple[np.ndarray, ...]:
+        """Masked attention from each position after the first ``since`` of a batch of windows.
 
-        The result has a one at the end, for what is answered without any input.  Exponentials are taken of bounded numbers,
-        so none needs its row's maximum.
+        Gives queries, keys, values, weights, the weights' sums, what is attended to, and the result.
         """
         p = self.p
-        q, k, v, r = (p[name].take(x, axis=0) for name in "qkvr")
-        q *= np.float32(WIDTH ** -0.5)
-        weights = q @ k.transpose(0, 2, 1)
-        weights += p["far"][np.maximum(self.back, 0)] + self.later
-        np.minimum(weights, 40, out=weights)
-        np.exp(weights, out=weights)
-        weights /= _sums(weights)
-        attended, hidden = weights @ v, np.ones((*x.shape, WIDTH + 1), v.dtype)
-        np.add(attended, r, out=hidden[..., :WIDTH])
-        return q, k, v, weights, attended, hidden
+        q, r = (p["q"] * np.float32(WIDTH ** -0.5)).take(x[:, since:], axis=0), p["r"].take(x[:, since:], axis=0)
+        k, v = p["k"].take(x, axis=0), p["v"].take(x, axis=0)
+        weights = q @ _turned(k)
+        weights += (p["far"][self.back] + self.later)[since:]
+        np.exp(_bounded(weights), out=weights)
+        attended, sums = weights @ v, _sums(weights, WIDTH)
+        attended /= sums
+        r += attended
+        return q, k, v, weights, sums, attended, r
 
     def _answers(self, hidden: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Answers for every group, and for every place in the target's group.  Rows must be in order of their targets' groups."""
-        p, ends = self.p, np.searchsorted(y % SIDE, np.arange(SIDE + 1)).tolist()
-        groups, places = hidden @ np.vstack([p["group"], p["group_base"]]), np.empty((len(y), SIDE), hidden.dtype)
-        for table, a, b in zip(np.concatenate([p["place"], p["place_base"][:, None]], axis=1), ends, ends[1:]):
+        """Answers for every group, then for every place in the target's group; the weights used, and where each group's rows end.
+
+        Rows must be in order of their targets' groups, and end with a one for what is answered without any input.
+        """
+        p, ends = self.p, [0, *np.cumsum(np.bincount(y % SIDE, minlength=SIDE)).tolist()]
+        tables, out = np.empty((SIDE, WIDTH + 1, 2 * SIDE), hidden.dtype), np.empty((len(y), 2 * SIDE), hidden.dtype)
+        tables[:, :-1, :SIDE], tables[:, -1, :SIDE], tables[:, :-1, SIDE:], tables[:, -1, SIDE:] = p["group"], p["group_base"], p["place"], p["place_base"]
+        for table, a, b in zip(tables, ends, ends[1:]):
             if a < b:
-                np.matmul(hidden[a:b], table, out=places[a:b])
-        return np.minimum(groups, 40, out=groups), np.minimum(places, 40, out=places), ends
+                np.matmul(hidden[a:b], table, out=out[a:b])
+        _bounded(out.reshape(-1, SIDE))
+        return out, tables, ends
 
     def _gained(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Log probability of each counted target."""
-        hidden, y = self._hidden(x)[-1][counted], y[counted]
-        order, rows = np.argsort(y % SIDE, kind="stable"), np.arange(len(y))
+        since = int(counted.any(axis=0).argmax())  # what comes before is only attended to
+        at, y = np.flatnonzero(counted[:, since:]), y[counted]
+        order = _by_group(y)
         y = y[order]
-        groups, places, _ = self._answers(hidden[order], y)
-        out, ones = np.empty(len(y), np.float32), np.ones(SIDE, groups.dtype)
-        out[order] = (groups[rows, y % SIDE] + places[rows, y // SIDE]
-                      - np.log((np.exp(groups, out=groups) @ ones) * (np.exp(places, out=places) @ ones)))
+        answers = self._answers(_with_one(self._hidden(x, since)[-1], at[order]), y)[0]
+        right = answers.ravel()[_targets(y)].sum(axis=0)
+        sums = _sums(np.exp(answers, out=answers).reshape(-1, SIDE)).reshape(-1, 2)
+        out = np.empty(len(y), np.float32)
+        out[order] = right - np.log(sums[:, 0] * sums[:, 1])
         return out
 
     def fit(self, texts: list[np.ndarray], edge: int, rate: float) -> None:
         """Learn from every window of these texts, in random order.  Further calls carry on from there."""
         x, y, counted = windows(texts, edge, 0)
-        order, mean, square = np.random.default_rng(self.steps).permutation(len(x)), self.mean, self.square
-        g, change = self.slope, np.empty_like(self.all)
+        order, g = np.random.default_rng(self.steps).permutation(len(x)), self.slope
         for at in range(0, len(order), BATCH):
             some = order[at:at + BATCH]
             self.steps += 1
             self._gradients(x[some], y[some], counted[some])
-            np.subtract(g, mean, out=change)
-            change *= np.float32(0.1)
-            mean += change
+            # Means are kept as sums with falling weights: ten times the mean gradient, a hundred times the mean square.
+            self.mean *= np.float32(0.9)
+            self.mean += g
             g *= g
-            g -= square
-            g *= np.float32(0.01)
-            square += g
-            np.divide(square, np.float32(1 - 0.99 ** self.steps), out=g)
-            np.sqrt(g, out=g)
-            g += np.float32(1e-5)
-            np.divide(mean, g, out=change)
-            change *= np.float32(rate / (1 - 0.9 ** self.steps))
-            self.all -= change
+            self.square *= np.float32(0.99)
+            self.square += g
+            unit = (0.01 / (1 - 0.99 ** self.steps)) ** 0.5
+            np.sqrt(self.square, out=g)
+            g += np.float32(1e-5 / unit)
+            np.divide(self.mean, g, out=g)
+            g *= np.float32(rate * 0.1 / (1 - 0.9 ** self.steps) / unit)
+            self.all -= g
 
     def _gradients(self, x: np.ndarray, y: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the counted targets' mean loss, which the next call overwrites."""
-        p, d = self.p, self.d
-        q, k, v, weights, attended, hidden = self._hidden(x)
-        at = np.flatnonzero(counted)
-        at = at[np.argsort(y.ravel()[at] % SIDE, kind="stable")]
-        h, y, rows = hidden.reshape(-1, WIDTH + 1).take(at, axis=0), y.ravel()[at], np.arange(len(at))
-        groups, places, ends = self._answers(h, y)
-        for miss, target in ((groups, y % SIDE), (places, y // SIDE)):
-            np.exp(miss, out=miss)
-            miss /= _sums(miss) * np.float32(len(at))
-            miss[rows, target] -= np.float32(1 / len(at))
-        d_group, d_place = h.T @ groups, np.zeros((SIDE, WIDTH + 1, SIDE), h.dtype)
-        d_h, back = np.empty((len(at), WIDTH), h.dtype), p["place"].transpose(0, 2, 1).copy()
+        d = self.d
+        q, k, v, weights, sums, attended, hidden = self._hidden(x)
+        order, part = _by_group(y.ravel()), counted.ravel() / np.float32(counted.sum())
+        h, y, part = _with_one(hidden, order), y.ravel()[order], part[order]
+        miss, tables, ends = self._answers(h, y)
+        halves = np.exp(miss, out=miss).reshape(-1, SIDE)
+        halves *= np.repeat(part, 2)[:, None] / _sums(halves)
+        for right in _targets(y):
+            miss.reshape(-1)[right] -= part
+        d_h, d_tables, back = np.empty((len(y), WIDTH), h.dtype), np.zeros_like(tables), _turned(tables[:, :-1])
         for g, (a, b) in enumerate(zip(ends, ends[1:])):
             if a < b:
-                np.matmul(places[a:b], back[g], out=d_h[a:b])
-                np.matmul(h[a:b].T, places[a:b], out=d_place[g])
-        d_h += groups @ p["group"].T
-        d["group"][:], d["group_base"][:], d["place"][:], d["place_base"][:] = d_group[:-1], d_group[-1], d_place[:, :-1], d_place[:, -1]
-        d_hidden = np.zeros_like(v)
-        d_hidden.reshape(-1, WIDTH)[at] = d_h
-        d_scores = d_hidden @ v.transpose(0, 2, 1)
-        d_scores -= np.einsum("bij,bij->bi", d_hidden, attended)[..., None]
+                np.matmul(miss[a:b], back[g], out=d_h[a:b])
+                np.matmul(h[a:b].T, miss[a:b], out=d_tables[g])
+        d_group = d_tables[..., :SIDE].sum(axis=0)
+        d["group"][:], d["group_base"][:], d["place"][:], d["place_base"][:] = d_group[:-1], d_group[-1], d_tables[:, :-1, SIDE:], d_tables[:, -1, SIDE:]
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        d_hidden = d_h.take(back, axis=0).reshape(v.shape)
+        shared = d_hidden / sums
+        d_scores = shared @ _turned(v)
+        d_scores -= _sums(shared * attended, WINDOW)
         d_scores *= weights
-        by_input = np.concatenate([d_scores @ k * np.float32(WIDTH ** -0.5), d_scores.transpose(0, 2, 1) @ q,
-                                   weights.transpose(0, 2, 1) @ d_hidden, d_hidden], axis=2).reshape(-1, 4 * WIDTH)
-        order = np.argsort(x, axis=None, kind="stable")
-        used, firsts = np.unique(x.ravel()[order], return_index=True)
-        # Read as complex numbers, two columns are added up at once.
-        pairs = by_input.view(np.result_type(by_input, np.complex64)).take(order, axis=0)
-        for name, part in zip("qkvr", np.split(np.add.reduceat(pairs, firsts).view(by_input.dtype), 4, axis=1)):
-            d[name][:] = 0
-            d[name][used] = part
-        causal = self.back >= 0
-        d["far"][:] = np.bincount(self.back[causal], d_scores.sum(axis=0)[causal], WINDOW)
+        pairs, at = np.result_type(v, np.complex64), self.pairs.take(x.ravel(), axis=0).ravel()
+        for name, by_input in (("q", d_scores @ k), ("k", d_scores.transpose(0, 2, 1) @ q), ("v", weights.transpose(0, 2, 1) @ shared), ("r", d_hidden)):
+            total = np.zeros(self.pairs.size, pairs)
+            np.add.at(total, at, by_input.ravel().view(pairs))
+            d[name][:] = total.view(v.dtype).reshape(-1, WIDTH)
+        d["q"] *= np.float32(WIDTH ** -0.5)
+        d["far"][:] = np.bincount(self.back.ravel(), d_scores.sum(axis=0).ravel(), WINDOW)  # later keys have no weight
         return d
 
     def score(self, texts: list[np.ndarray], edge: int) -> np.ndarray:
         """Log probability of every place of every text, each text's end included, one text after the other."""
         x, y, counted = windows(texts, edge)
-        return np.concatenate([np.empty(0, np.float32), *(
-            self._gained(x[i:i + SCORED], y[i:i + SCORED], counted[i:i + SCORED]) for i in range(0, len(x), SCORED))])
+        out = np.empty(x.shape, np.float32)
+        order = np.argsort(counted[:, 0], kind="stable")  # windows that begin a text count from their first place
+        for some in np.split(order, range(SCORED, len(order), SCORED)):
+            gained = np.zeros((len(some), WINDOW), np.float32)
+            if len(some):
+                gained[counted[some]] = self._gained(x[some], y[some], counted[some])
+            out[some] = gained
+        return out[counted]
 
     def weights(self) -> np.ndarray:
         return np.concatenate([v.ravel() for v in self.p.values()])
@@ -168,9 +176,36 @@ class Attention:
         self.all[:] = weights
 
 
-def _sums(x: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, which stays with length one."""
-    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
+def _sums(x: np.ndarray, width: int = 1) -> np.ndarray:
+    """Sums over the last axis, which stays with this length: every place of a row holds its sum."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], width), x.dtype)).reshape(*x.shape[:-1], width)
+
+
+def _with_one(hidden: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """These rows of all positions' results, with a one at each end."""
+    return np.concatenate([hidden.reshape(-1, WIDTH).take(rows, axis=0), np.ones((len(rows), 1), hidden.dtype)], axis=1)
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    """The last two axes exchanged, in memory too: products of small matrices are several times as fast then."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+def _bounded(x: np.ndarray) -> np.ndarray:
+    """Shift each row, in place, if exponentials of some number in ``x`` could be too large; their shares stay the same."""
+    if x.size and x.max() > 40:
+        x -= x.max(axis=-1, keepdims=True)
+    return x
+
+
+def _by_group(y: np.ndarray) -> np.ndarray:
+    return np.argsort((y % SIDE).astype(np.uint8), kind="stable")
+
+
+def _targets(y: np.ndarray) -> np.ndarray:
+    """Where the answers for each target's group, and for its place there, lie in an array of all answers."""
+    at = np.arange(0, len(y) * 2 * SIDE, 2 * SIDE)
+    return np.stack([at + y % SIDE, at + SIDE + y // SIDE])
 
 
 def windows(texts: list[np.ndarray], edge: int, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,12 +8,11 @@ the mean of all tasks' weights.  So training grows with the corpus, and what rea
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from .byte_tokens import ByteTokens
 COMMON = 200_000
 #: Distinct words a task holds before it passes their counts on or forgets their ids.
 HELD = 500_000
+#: Bytes of text that are cut into words at once; each distinct word among them is looked at once.
+READ = 4_000_000
 #: Rounds of training, each over its own documents; step size of the first; tasks that add up the weights of all others.
 ROUNDS, RATE, SUMS = 4, 0.01, 8
 #: Tokens that a task should read in a round, so that it gets somewhere before weights are averaged.
@@ -33,19 +34,37 @@ TASK = 4_000_000
 STEPS = 200
 
 
+def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of these texts, one text after the other, and how many each text has.
+
+    Words are the bytes between ASCII white space, with ASCII letters in lower case.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    words, text = lists.flatten().view(pa.binary()), pc.list_parent_indices(lists).to_numpy()
+    full = pc.greater(pc.binary_length(words), 0)  # white space around a text leaves empty ones
+    return words.filter(full), np.bincount(text[full.to_numpy(zero_copy_only=False)], minlength=len(texts))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n) over all texts: bytes between ASCII white space, ASCII letters in lower case."""
+    """(word, n) over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-        give = lambda: pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())],
-                                                  names=["word", "n"])
-        for b in batches:
-            for t in b.column(0).to_pylist():
-                held.update(t.lower().split())
-                if len(held) > HELD:
-                    yield give()
-                    held.clear()
-        yield give()
+        held, rows = [], 0
+
+        def added_up() -> pa.Table:
+            sums = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+            return pa.table([sums["word"], sums["n_sum"]], names=["word", "n"])
+
+        for b in runs.small_batches(batches, 0, READ):
+            held.append(pa.table(cut_words(b.column(0))[0].value_counts().flatten(), names=["word", "n"]))
+            rows += len(held[-1])
+            if rows > 2 * HELD:
+                held = [added_up()]
+                rows = len(held[0])
+                if rows > HELD:
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+        if held:
+            yield from added_up().to_batches()
 
     parts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text")).mapInArrow(count, "word binary, n bigint")
     return parts.groupBy("word").agg(F.sum("n").alias("n"))
@@ -53,14 +72,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def encoded(words: list[bytes], tokens: ByteTokens, kind: str) -> list[bytes]:
     """Ids of each word after a space, as numbers of the numpy type ``kind``."""
-    texts = [" " + w.decode("utf-8", "replace") for w in words]
-    # A line feed before a space is a token of its own, so one call can encode many words.
-    flat, line = tokens.encode("\n".join(texts)), tokens.encode("\n")[0]
-    cuts = np.flatnonzero(flat == line)
-    if len(cuts) != len(words) - 1:  # other white space at a word's end joined a line feed
-        return [tokens.encode(t).astype(kind).tobytes() for t in texts]
-    data, width = flat.astype(kind).tobytes(), np.dtype(kind).itemsize
-    return [data[a:b] for a, b in zip([0, *((cuts + 1) * width).tolist()], [*(cuts * width).tolist(), len(data)])]
+    # A space before a word begins a token, so one call can encode many words.
+    text = (b" " + b" ".join(words)).decode("utf-8", "replace")
+    flat, width = tokens.encode(text), np.dtype(kind).itemsize
+    ends = np.cumsum(np.fromiter(map(len, tokens.bytes), np.int64)[flat])
+    wanted = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+    last = np.minimum(np.searchsorted(ends, wanted), len(ends) - 1)
+    if ends[-1] != wanted[-1] or (ends[last] != wanted).any():  # broken characters, or other white space that joined a space
+        return [tokens.encode(" " + w.decode("utf-8", "replace")).astype(kind).tobytes() for w in words]
+    data, cuts = flat.astype(kind).tobytes(), ((last + 1) * width).tolist()
+    return [data[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
 def token_counts(ids: DataFrame, size: int, kind: str) -> np.ndarray:
@@ -133,27 +154,36 @@ def score(docs: DataFrame, held_out, tokens: ByteTokens) -> DataFrame:
     train_texts = train.count()
     seen = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).first()
     n_train, distinct = (seen.n or 0) + train_texts, seen.v + bool(train_texts)
-    often = {r.word: r.n for r in counts.filter(F.col("n") * COMMON >= n_train).collect()} if n_train else {}
-    often = {bytes(w): float(np.log10(n + 1)) for w, n in often.items()}
+    often = counts.filter(F.col("n") * COMMON >= n_train).collect() if n_train else []
+    # The last place is for all other words.
+    often, logs = pa.array([bytes(r.word) for r in often], pa.binary()), np.array([*(np.log10(r.n + 1) for r in often), 0.0])
     end, size = float(np.log10(train_texts + 1)), len(tokens.bytes)
     kind = "<u2" if size <= 1 << 16 else "<u4"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: dict[bytes, bytes] = {}
-        zeros = repeat(0.0)
-        for b in runs.small_batches(batches, 1):
-            words = [t.lower().split() for t in b.column(1).to_pylist()]
-            new = set().union(*words).difference(ids)
-            if len(ids) + len(new) > HELD:
-                ids, new = {}, set().union(*words)
-            if new:
-                new = list(new)
-                ids.update(zip(new, encoded(new, tokens, kind)))
-            rare = [[w for w in t if w not in often] for t in words]
+        known, ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        for b in runs.small_batches(batches, 1, READ):
+            words, sizes = cut_words(b.column(1))
+            coded = words.dictionary_encode()
+            distinct, text = coded.dictionary, np.repeat(np.arange(len(sizes)), sizes)
+            at = pc.fill_null(pc.index_in(distinct, value_set=known), -1).to_numpy().copy()
+            if len(known) + np.count_nonzero(at < 0) > HELD:
+                known, ids, at = known[:0], ids[:0], np.full(len(distinct), -1)
+            new = at < 0
+            if new.any():
+                at[new] = len(known) + np.arange(np.count_nonzero(new))
+                new = distinct.filter(pa.array(new))
+                known = pa.concat_arrays([known, new])
+                ids = pa.concat_arrays([ids, pa.array(encoded(new.to_numpy(zero_copy_only=False).tolist(), tokens, kind), pa.binary())])
+            place = pc.fill_null(pc.index_in(distinct, value_set=often), len(often)).take(coded.indices).to_numpy()
+            rare = place == len(often)
+            # The ids of all words in a row are those of all texts in a row, with fewer cuts.
+            flat = ids.take(pa.array(at).take(coded.indices))
+            cuts = np.r_[0, np.cumsum(pc.binary_length(flat).to_numpy())][np.r_[0, np.cumsum(sizes)]].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([len(t) + 1 for t in words]),
-                 pa.array([sum(map(often.get, t, zeros), end) for t in words], pa.float64()), pa.array(rare, pa.list_(pa.binary())),
-                 pa.array([b"".join(map(ids.__getitem__, t)) for t in words], pa.binary())],
+                [b.column(0), pa.array(sizes + 1), pa.array(np.bincount(text, logs[place], len(sizes)) + end),
+                 pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.bincount(text[rare], minlength=len(sizes)))].astype(np.int32), words.filter(pa.array(rare))),
+                 pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(cuts), flat.buffers()[2]])],
                 names=["row", "tokens", "often", "rare", "ids"])
 
     rows = docs.withColumn("row", F.struct(F.monotonically_increasing_id().alias("id"), "doc_id", "test"))

@@ -6,6 +6,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +94,14 @@ def test_probabilities_of_all_next_ids_add_up_to_one():
         assert np.exp(gained + places.share).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_large_answers_keep_their_shares():
+    model = Attention(np.ones(SIDE * SIDE))
+    model.p["group"][:], model.p["group_base"][:] = 0, np.arange(SIDE) + 100
+    model.p["place"][:] = 0
+    gained = model.score([np.array([i], np.uint16) for i in range(SIDE)], 0)[::2]  # the first place of each group
+    assert np.diff(gained) == pytest.approx(np.ones(SIDE - 1), abs=1e-3)
+
+
 def test_every_window_is_learned_from(spark, monkeypatch):
     monkeypatch.setattr(perplexity, "STEPS", 1)
     r = np.random.default_rng(7)
@@ -102,6 +111,13 @@ def test_every_window_is_learned_from(spark, monkeypatch):
     assert perplexity.trained(rows, places, "<u2").steps == 2 * len(texts)
 
 
+def test_words_lie_between_ascii_white_space():
+    texts = [b"", b" ", b"One", b"\tA  b\r\n", "É\u00a0x\x0bY\x0c\x1cz\x85 ".encode(), b"\xff \xc3", b"last"]
+    words, sizes = perplexity.cut_words(pa.array(texts, pa.binary()))
+    want = [t.lower().split() for t in texts]
+    assert words.to_pylist() == [w for t in want for w in t] and sizes.tolist() == [len(t) for t in want]
+
+
 def test_words_encoded_together_get_their_own_ids(byte_tokens):
     plain = ["the", "été", "a.b!", "x" * 300, "1234", "don't", "😀"]
     for words in (plain, [*plain, "odd\u00a0", "\u3000"], ["one"]):
